@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 
 from tidemark.functions.dates import parse_date, parse_timestamp_fraction
 from tidemark.functions.numeric import PRICE_TYPE, parse_decimal, parse_int
-from tidemark.functions.text import field, split_fields
 from tidemark.operators.temporal import asof_join, latest_per_key, time_moving_avg
 from tidemark.session import stable_token, work_dir
 from tidemark.sources.sinks import keyed_json, keyed_json_sink, partitioned_parquet_sink
@@ -65,134 +64,127 @@ JSON_TICK_SCHEMA = T.StructType([
     T.StructField("_corrupt", T.StringType()),
 ])
 
-_MS_30 = 30 * 60 * 1_000_000
-_HOUR_US = 60 * 60 * 1_000_000
-
-
 def _present(text: Column) -> Column:
     return F.when(text != F.lit(""), text)
 
 
-def _first_error(checks: list[tuple[Column, str]]) -> Column:
-    """Reason of the first failing check, null when all pass."""
-    return F.coalesce(*[F.when(bad, F.lit(reason)) for bad, reason in checks])
-
-
-def _typed(tag: Column, trade_dt: Column, arrival: Column, symbol: Column,
-           event_tm: Column, seq: Column, exchange: Column, trade_pr: Column,
-           trade_size: Column, bid_pr: Column, bid_size: Column, ask_pr: Column,
-           ask_size: Column, pre_checks: list[tuple[Column, str]]) -> Column:
-    is_t = tag == F.lit("T")
-    is_q = tag == F.lit("Q")
-    checks = pre_checks + [
-        (tag.isNull() | ~tag.isin("T", "Q"), "unknown record type"),
-        (trade_dt.isNull(), "bad trade_dt"),
-        (arrival.isNull(), "bad arrival_tm"),
-        (symbol.isNull(), "missing symbol"),
-        (event_tm.isNull(), "bad event_tm"),
-        (seq.isNull(), "bad event_seq_nb"),
-        (exchange.isNull(), "missing exchange"),
-        (is_t & trade_pr.isNull(), "bad trade_pr"),
-        (is_t & trade_size.isNull(), "bad trade_size"),
-        (is_q & bid_pr.isNull(), "bad bid_pr"),
-        (is_q & bid_size.isNull(), "bad bid_size"),
-        (is_q & ask_pr.isNull(), "bad ask_pr"),
-        (is_q & ask_size.isNull(), "bad ask_size"),
-    ]
-    return F.struct(
-        tag.alias("rec_type"), trade_dt.alias("trade_dt"), arrival.alias("arrival_tm"),
-        symbol.alias("symbol"), event_tm.alias("event_tm"), seq.alias("event_seq_nb"),
-        exchange.alias("exchange"),
-        F.when(is_t, trade_pr).alias("trade_pr"), F.when(is_t, trade_size).alias("trade_size"),
-        F.when(is_q, bid_pr).alias("bid_pr"), F.when(is_q, bid_size).alias("bid_size"),
-        F.when(is_q, ask_pr).alias("ask_pr"), F.when(is_q, ask_size).alias("ask_size"),
-        _first_error(checks).alias("error"),
-    )
-
-
-def _csv_record(line: Column) -> Column:
-    f = split_fields(line, ",")
-    n = F.size(f)
-    tag = field(f, 2)
-    is_t = tag == F.lit("T")
-    is_q = tag == F.lit("Q")
-    return _typed(
-        tag=tag,
-        trade_dt=parse_date(field(f, 0)),
-        arrival=parse_timestamp_fraction(field(f, 1)),
-        symbol=_present(field(f, 3)),
-        event_tm=parse_timestamp_fraction(field(f, 4)),
-        seq=parse_int(field(f, 5)),
-        exchange=_present(field(f, 6)),
-        trade_pr=parse_decimal(field(f, 7), PRICE_TYPE),
-        trade_size=parse_int(field(f, 8)),
-        bid_pr=parse_decimal(field(f, 7), PRICE_TYPE),
-        bid_size=parse_int(field(f, 8)),
-        ask_pr=parse_decimal(field(f, 9), PRICE_TYPE),
-        ask_size=parse_int(field(f, 10)),
-        pre_checks=[
-            (F.trim(line) == F.lit(""), "blank line"),
-            (n < 3, "too few fields"),
-            (tag.isNull() | ~tag.isin("T", "Q"), "unknown record type"),
-            ((is_t & (n < 9)) | (is_q & (n < 11)), "too few fields"),
-        ],
-    )
-
-
-def _json_record(line: Column) -> Column:
-    j = F.from_json(line, JSON_TICK_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    tag = j["event_type"]
-    return _typed(
-        tag=tag,
-        trade_dt=parse_date(j["trade_dt"]),
-        arrival=parse_timestamp_fraction(j["file_tm"]),
-        symbol=_present(j["symbol"]),
-        event_tm=parse_timestamp_fraction(j["event_tm"]),
-        seq=j["event_seq_nb"],
-        exchange=_present(j["exchange"]),
-        trade_pr=j["price"], trade_size=j["size"],
-        bid_pr=j["bid_pr"], bid_size=j["bid_size"],
-        ask_pr=j["ask_pr"], ask_size=j["ask_size"],
-        pre_checks=[
-            (F.trim(line) == F.lit(""), "blank line"),
-            (j.isNull() | (j["_corrupt"].isNotNull() & tag.isNull()), "broken json"),
-        ],
-    )
-
-
 def is_json_line(path: Column, line: Column) -> Column:
     """Format of a landed line: by its landing folder, else by its first character."""
     folder = F.regexp_extract(path, r"/(csv|json)/", 1)
-    return F.when(folder == F.lit("json"), F.lit(True)) \
-            .when(folder == F.lit("csv"), F.lit(False)) \
-            .otherwise(F.ltrim(line).startswith("{"))
+    return (F.when(folder == F.lit("json"), F.lit(True))
+             .when(folder == F.lit("csv"), F.lit(False))
+             .otherwise(F.ltrim(line).startswith("{")))
 
 
 def parse_tick_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed tick rows from landed ``(path, line)`` rows, one row per line.
 
-    A line is a T or Q row only if every field its tag requires is present
-    and parses (timestamps need a 1-6 digit fraction; prices are exact
-    decimals). Everything else is a B row with ``raw_line`` and ``error``.
-    ``keep`` names input columns to carry along (such as ``path``).
+    CSV lines are split on commas (no quoting, fields trimmed of spaces, the
+    third field is the tag, extra fields ignored); JSON lines are decoded
+    with one fixed schema. A line is a T or Q row only if every field its
+    tag requires is present and parses (timestamps need a 1-6 digit
+    fraction; prices are exact decimals). Everything else is a B row with
+    ``raw_line`` and the first failed check in ``error``. ``keep`` names
+    input columns to carry along (such as ``path``).
+
+    The work is staged in successive projections so that the split and the
+    JSON decode run once per line and every step stays in generated code.
     """
-    rec = F.when(is_json_line(F.col("path"), F.col("line")), _json_record(F.col("line"))) \
-           .otherwise(_csv_record(F.col("line")))
-    parsed = lines.select(*keep, F.col("line"), rec.alias("r"))
-    ok = F.col("r.error").isNull()
+    is_json = F.col("_json")
+    # 1. decode once: the field array for CSV, the struct for JSON
+    s1 = lines.select(
+        *keep, "line",
+        is_json_line(F.col("path"), F.col("line")).alias("_json"),
+    ).select(
+        *keep, "line", "_json",
+        F.when(~is_json, F.split(F.col("line"), ",", -1)).alias("_f"),
+        F.when(is_json, F.from_json(F.col("line"), JSON_TICK_SCHEMA,
+                                    {"mode": "PERMISSIVE",
+                                     "columnNameOfCorruptRecord": "_corrupt"})).alias("_j"),
+    )
+
+    def csv(i: int) -> Column:
+        return F.trim(F.get(F.col("_f"), i))
+
+    def pick(json_field: str, csv_value: Column) -> Column:
+        return F.when(is_json, F.col("_j")[json_field]).otherwise(csv_value)
+
+    # 2. one raw value per logical field, whatever the format
+    s2 = s1.select(
+        *keep, "line", "_json",
+        F.when(is_json, F.lit(None).cast("int")).otherwise(F.size(F.col("_f"))).alias("_n"),
+        (F.col("_json") & (F.col("_j").isNull()
+                           | (F.col("_j._corrupt").isNotNull()
+                              & F.col("_j.event_type").isNull()))).alias("_broken"),
+        pick("event_type", csv(2)).alias("_tag"),
+        pick("trade_dt", csv(0)).alias("_s_dt"),
+        pick("file_tm", csv(1)).alias("_s_arr"),
+        pick("symbol", csv(3)).alias("_s_sym"),
+        pick("event_tm", csv(4)).alias("_s_etm"),
+        pick("event_seq_nb", parse_int(csv(5))).alias("_seq"),
+        pick("exchange", csv(6)).alias("_s_exch"),
+        pick("price", parse_decimal(csv(7), PRICE_TYPE)).alias("_px"),
+        pick("size", parse_int(csv(8))).alias("_sz"),
+        pick("bid_pr", parse_decimal(csv(7), PRICE_TYPE)).alias("_bid"),
+        pick("bid_size", parse_int(csv(8))).alias("_bsz"),
+        pick("ask_pr", parse_decimal(csv(9), PRICE_TYPE)).alias("_ask"),
+        pick("ask_size", parse_int(csv(10))).alias("_asz"),
+    )
+    tag = F.col("_tag")
+    is_t = tag == F.lit("T")
+    is_q = tag == F.lit("Q")
+    n = F.col("_n")
+    # 3. typed values
+    s3 = s2.select(
+        *keep, "line", "_json", "_broken", "_n", "_tag",
+        parse_date(F.col("_s_dt")).alias("trade_dt"),
+        parse_timestamp_fraction(F.col("_s_arr")).alias("arrival_tm"),
+        _present(F.col("_s_sym")).alias("symbol"),
+        parse_timestamp_fraction(F.col("_s_etm")).alias("event_tm"),
+        F.col("_seq").alias("event_seq_nb"),
+        _present(F.col("_s_exch")).alias("exchange"),
+        F.when(is_t, F.col("_px")).alias("trade_pr"),
+        F.when(is_t, F.col("_sz")).alias("trade_size"),
+        F.when(is_q, F.col("_bid")).alias("bid_pr"),
+        F.when(is_q, F.col("_bsz")).alias("bid_size"),
+        F.when(is_q, F.col("_ask")).alias("ask_pr"),
+        F.when(is_q, F.col("_asz")).alias("ask_size"),
+    )
+    c = F.col
+    checks = [
+        (F.trim(c("line")) == F.lit(""), "blank line"),
+        (c("_broken"), "broken json"),
+        (n < 3, "too few fields"),
+        (tag.isNull() | ~tag.isin("T", "Q"), "unknown record type"),
+        ((is_t & (n < 9)) | (is_q & (n < 11)), "too few fields"),
+        (c("trade_dt").isNull(), "bad trade_dt"),
+        (c("arrival_tm").isNull(), "bad arrival_tm"),
+        (c("symbol").isNull(), "missing symbol"),
+        (c("event_tm").isNull(), "bad event_tm"),
+        (c("event_seq_nb").isNull(), "bad event_seq_nb"),
+        (c("exchange").isNull(), "missing exchange"),
+        (is_t & c("trade_pr").isNull(), "bad trade_pr"),
+        (is_t & c("trade_size").isNull(), "bad trade_size"),
+        (is_q & c("bid_pr").isNull(), "bad bid_pr"),
+        (is_q & c("bid_size").isNull(), "bad bid_size"),
+        (is_q & c("ask_pr").isNull(), "bad ask_pr"),
+        (is_q & c("ask_size").isNull(), "bad ask_size"),
+    ]
+    s4 = s3.withColumn("error", F.coalesce(*[F.when(bad, F.lit(why)) for bad, why in checks]))
+    ok = F.col("error").isNull()
 
     def v(name: str) -> Column:
-        return F.when(ok, F.col(f"r.{name}")).alias(name)
+        return F.when(ok, F.col(name)).alias(name)
 
-    return parsed.select(
+    # 4. valid rows keep typed values; bad rows keep only the raw line and reason
+    return s4.select(
         *keep,
         v("trade_dt"),
-        F.when(ok, F.col("r.rec_type")).otherwise(F.lit("B")).alias("rec_type"),
+        F.when(ok, tag).otherwise(F.lit("B")).alias("rec_type"),
         v("symbol"), v("exchange"), v("event_tm"), v("event_seq_nb"), v("arrival_tm"),
         v("trade_pr"), v("trade_size"), v("bid_pr"), v("bid_size"), v("ask_pr"), v("ask_size"),
         F.when(~ok, F.col("line")).alias("raw_line"),
-        F.col("r.error").alias("error"),
+        F.col("error"),
     )
 
 
@@ -313,8 +305,22 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "tick_lines").select("path", "line")
 
 
-def _corrected_lazy(spark: SparkSession, root: str) -> DataFrame:
-    return correct_end_of_day(parse_tick_lines(_lines(spark, root)))
+def _landed_typed(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the landed lines once, land them by rec_type, and read back the
+    T and Q partitions (partition pruning skips B).
+
+    Downstream steps read typed Parquet instead of re-parsing: a filter on
+    the parsed record type would otherwise be pushed into the scan with the
+    whole parse inlined.
+    """
+    path = _tick_dir(spark, root, "landed")
+    land_ticks(parse_tick_lines(_lines(spark, root)), path)
+    return (spark.read.parquet(path).where(F.col("rec_type").isin("T", "Q"))
+                 .select(*TICK_COLUMNS))
+
+
+def _corrected(spark: SparkSession, root: str) -> DataFrame:
+    return correct_end_of_day(_landed_typed(spark, root))
 
 
 def land_ticks(ticks: DataFrame, path: str) -> None:
@@ -350,31 +356,34 @@ def tick_line_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tick_eod_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """Corrected trades and quotes, landed by trade date."""
+    """Corrected trades and quotes, landed by rec_type and trade date."""
     out = _tick_dir(spark, root, "corrected")
-    land_corrections(_corrected_lazy(spark, root), out)
+    land_corrections(_corrected(spark, root), out)
     return _read_landed(spark, out, CORRECTED_COLUMNS)
 
 
 def trade_moving_avg(spark: SparkSession, root: str, span_minutes: float = 30) -> DataFrame:
     """30-minute trailing mean price of each corrected trade."""
-    trades = _corrected_lazy(spark, root).where(F.col("rec_type") == "T")
+    trades = _corrected(spark, root).where(F.col("rec_type") == "T")
     return moving_average_trades(trades, span_minutes).select(
         "trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr", "mov_avg_pr")
 
 
 def prior_close(spark: SparkSession, root: str) -> DataFrame:
     """Each day's closing trade per symbol and exchange, keyed by the next day."""
-    trades = _corrected_lazy(spark, root).where(F.col("rec_type") == "T")
+    trades = _corrected(spark, root).where(F.col("rec_type") == "T")
     return prior_day_close(trades)
 
 
 def quote_report(spark: SparkSession, root: str, trade_date: str | None = None) -> DataFrame:
     """Corrected quotes enriched with last trade, its average and moves from
-    the prior close; the report is landed by trade_dt."""
-    corrected = _corrected_lazy(spark, root)
-    trades = corrected.where(F.col("rec_type") == "T")
-    quotes = corrected.where(F.col("rec_type") == "Q")
+    the prior close; the report is landed by trade_dt and read back from the
+    corrected files."""
+    fixed_path = _tick_dir(spark, root, "corrected")
+    land_corrections(_corrected(spark, root), fixed_path)
+    fixed = spark.read.parquet(fixed_path)
+    trades = fixed.where(F.col("rec_type") == "T")
+    quotes = fixed.where(F.col("rec_type") == "Q")
     out = _tick_dir(spark, root, "report")
     land_report(enrich_quotes(trades, quotes, trade_date), out)
     report = _read_landed(spark, out, REPORT_COLUMNS)
@@ -386,7 +395,7 @@ def quote_report(spark: SparkSession, root: str, trade_date: str | None = None)
 def daily_bar_summary(spark: SparkSession, root: str) -> DataFrame:
     """Low, high and volume per day and symbol; one keyed JSON object per day
     is published alongside."""
-    trades = _corrected_lazy(spark, root).where(F.col("rec_type") == "T")
+    trades = _corrected(spark, root).where(F.col("rec_type") == "T")
     summary = summarize_daily_bars(trades)
     keyed_json_sink(daily_summary_json(summary), _tick_dir(spark, root, "daily_summary"),
                     "trade_dt")

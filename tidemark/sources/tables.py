@@ -6,6 +6,8 @@ column pruning and filter pushdown reach the Parquet scan through Catalyst.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import use_utc
@@ -21,6 +23,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str, schema, files_per_batch: int = 1):
+    """A stored table read as a stream of its files, with a declared schema.
+
+    A table stored as a folder is watched as that folder; a table stored as a
+    single file is picked out of its folder by name.
+    """
+    use_utc(spark)
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
+    return reader.parquet(path)
+
+
 class Tables:
     """Lazy accessor for the tables of one folder: ``Tables(spark, root).companies``."""
 

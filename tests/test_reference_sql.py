@@ -69,3 +69,11 @@ def test_matches_reference_sql(spark, name, scale):
     got = spark_rows(job(spark, root))
     want = sql_rows(duckdb_over(root), sql)
     assert compare_rows(got, want, rel=1e-6) is None
+
+
+def test_quote_report_for_one_day(spark):
+    root = data_dir("sf0.01")
+    got = spark_rows(ticks.tick_daily_run(spark, root, trade_date="2024-03-05"))
+    sql = f"SELECT * FROM ({ticks_sql.QUOTE_REPORT_SQL}) WHERE trade_dt = DATE '2024-03-05'"
+    want = sql_rows(duckdb_over(root), sql)
+    assert want and compare_rows(got, want, rel=1e-6) is None

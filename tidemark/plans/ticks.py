@@ -246,10 +246,15 @@ def prior_day_close(trades: DataFrame) -> DataFrame:
 
 
 def enrich_quotes(trades: DataFrame, quotes: DataFrame, trade_date: dt.date | str | None = None,
-                  span_minutes: float = 30, bucket_minutes: float | None = 60) -> DataFrame:
+                  span_minutes: float = 30, bucket_minutes: float | None = 60,
+                  moving_averages: DataFrame | None = None) -> DataFrame:
     """The quote report: each corrected quote with the last trade at or before it
     (same day and symbol, any exchange), that trade's moving average, and bid
     and ask minus the prior day's close on the quote's exchange.
+
+    The as-of join reads the trade side twice (the merged stream and a
+    per-bucket summary); pass ``moving_averages`` read from storage (as the
+    jobs do) so the trailing-average window is not computed twice.
     """
     if trade_date is not None:
         day = F.lit(str(trade_date)).cast("date")
@@ -258,7 +263,11 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, trade_date: dt.date | st
         quotes = quotes.where(F.col("trade_dt") == day)
     else:
         closes_from = trades
-    ma = moving_average_trades(trades, span_minutes, bucket_minutes)
+    ma = moving_averages
+    if ma is None:
+        ma = moving_average_trades(trades, span_minutes, bucket_minutes)
+    elif trade_date is not None:
+        ma = ma.where(F.col("trade_dt") == day)
     q = quotes.select("trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
                       "bid_pr", "bid_size", "ask_pr", "ask_size")
     bucket_us = int(bucket_minutes * 60 * 1_000_000) if bucket_minutes else None
@@ -335,6 +344,20 @@ def land_corrections(corrected: DataFrame, path: str) -> None:
                              ["rec_type", "trade_dt"])
 
 
+MA_COLUMNS = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr",
+              "mov_avg_pr"]
+
+
+def land_moving_averages(spark: SparkSession, trades: DataFrame, path: str,
+                         trade_date: str | None = None) -> DataFrame:
+    """Land the trailing averages by trade_dt and read them back."""
+    if trade_date is not None:
+        trades = trades.where(F.col("trade_dt") == F.lit(str(trade_date)).cast("date"))
+    partitioned_parquet_sink(moving_average_trades(trades).select(*MA_COLUMNS), path,
+                             ["trade_dt"])
+    return spark.read.parquet(path).select(*MA_COLUMNS)
+
+
 def land_report(report: DataFrame, path: str) -> None:
     partitioned_parquet_sink(report.select(*REPORT_COLUMNS), path, ["trade_dt"])
 
@@ -384,8 +407,9 @@ def quote_report(spark: SparkSession, root: str, trade_date: str | None = None)
     fixed = spark.read.parquet(fixed_path)
     trades = fixed.where(F.col("rec_type") == "T")
     quotes = fixed.where(F.col("rec_type") == "Q")
+    ma = land_moving_averages(spark, trades, _tick_dir(spark, root, "moving_avg"), trade_date)
     out = _tick_dir(spark, root, "report")
-    land_report(enrich_quotes(trades, quotes, trade_date), out)
+    land_report(enrich_quotes(trades, quotes, trade_date, moving_averages=ma), out)
     report = _read_landed(spark, out, REPORT_COLUMNS)
     if trade_date is not None:
         report = report.where(F.col("trade_dt") == F.lit(str(trade_date)).cast("date"))
@@ -404,7 +428,8 @@ def daily_bar_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def tick_daily_run(spark: SparkSession, root: str, trade_date: str | None = None) -> DataFrame:
     """The whole daily job, each step reading the files the previous one wrote:
-    land typed lines, land corrections, land the report, return the report."""
+    land typed lines, land corrections, land trailing averages, land the
+    report, return the report."""
     landed = _tick_dir(spark, root, "run", "landed")
     corrected = _tick_dir(spark, root, "run", "corrected")
     report = _tick_dir(spark, root, "run", "report")
@@ -414,7 +439,9 @@ def tick_daily_run(spark: SparkSession, root: str, trade_date: str | None = None
     fixed = spark.read.parquet(corrected)
     trades = fixed.where(F.col("rec_type") == "T")
     quotes = fixed.where(F.col("rec_type") == "Q")
-    land_report(enrich_quotes(trades, quotes, trade_date), report)
+    ma = land_moving_averages(spark, trades, _tick_dir(spark, root, "run", "moving_avg"),
+                              trade_date)
+    land_report(enrich_quotes(trades, quotes, trade_date, moving_averages=ma), report)
     out = _read_landed(spark, report, REPORT_COLUMNS)
     if trade_date is not None:
         out = out.where(F.col("trade_dt") == F.lit(str(trade_date)).cast("date"))

@@ -57,13 +57,18 @@ def test_range_join_keeps_every_event_once(spark):
     days = [dt.datetime(2020, 1, 1) + dt.timedelta(days=i) for i in range(0, 200, 3)]
     se = spark.createDataFrame([(1, d, float(i)) for i, d in enumerate(days)],
                                "k long, sd timestamp, v double")
-    out = range_join(ev, se, ["k"], "d", "sd", 42, 42, ["k", "d", "f"]).collect()
+    out = range_join(ev, se, ["k"], "d", "sd", 42, 42).collect()
     for f in ("Q", "S"):
         got = sorted(r.sd for r in out if r.k == 1 and r.f == f)
         want = [d for d in days if abs((d - dt.datetime(2020, 3, 1)).days) <= 42]
         assert got == want
     lonely = [r for r in out if r.k == 2]
     assert len(lonely) == 1 and lonely[0].sd is None
+    for width in (None, 85, 400):
+        rows = range_join(ev, se, ["k"], "d", "sd", 10, 3, bucket_days=width).collect()
+        got = sorted(r.sd for r in rows if r.k == 1 and r.f == "Q")
+        want = [d for d in days if -10 <= (d - dt.datetime(2020, 3, 1)).days <= 3]
+        assert got == want
 
 
 def test_latest_per_key_breaks_ties_by_order(spark):

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.dates import to_micros
 
-_US_PER_DAY = 86_400_000_000
-
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -108,7 +106,6 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], time: str,
     """
     t_us = to_micros(F.col(time))
     vals = F.struct(*[F.col(v).alias(v) for v in values])
-    order_right = F.struct(F.col("_aj_t"), *[F.col(c) for c in tiebreak])
     r = right.select(*by, t_us.alias("_aj_t"),
                      *[F.col(c).alias(f"_aj_tb{i}") for i, c in enumerate(tiebreak)],
                      vals.alias("_aj_v"))
@@ -152,31 +149,32 @@ def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], time: str,
 
 def range_join(events: DataFrame, series: DataFrame, by: Sequence[str],
                event_day: str, series_day: str, before_days: int, after_days: int,
-               event_keys: Sequence[str]) -> DataFrame:
+               bucket_days: int | None = None) -> DataFrame:
     """Left join of each event to the same-key series rows whose day lies in
     [event_day - before_days, event_day + after_days], both ends inclusive.
 
-    Instead of comparing every event with every series row of its key, both
-    sides are cut into day buckets as wide as the range; an event is copied
-    to the (at most two) buckets its range touches and equi-joined on
-    (key, bucket). Events with no series row in range appear once with null
-    series columns. ``event_keys`` must identify an event; series columns
+    Instead of comparing every event with every series row of its key, days
+    are cut into buckets at least as wide as the range. Each event sits in
+    one bucket; each series row is copied to the (at most two) buckets whose
+    events can reach it. One left join on (key, bucket) with the range test
+    in its condition then gives every match once, and exactly one row with
+    null series columns for an event that matches nothing. Series columns
     must not clash with event columns apart from ``by``.
     """
     width = before_days + after_days + 1
-    ev_day = F.datediff(F.col(event_day).cast("date"), F.lit("1970-01-01").cast("date"))
-    se_day = F.datediff(F.col(series_day).cast("date"), F.lit("1970-01-01").cast("date"))
-    lo_b = F.floor((ev_day - F.lit(before_days)) / F.lit(width))
-    hi_b = F.floor((ev_day + F.lit(after_days)) / F.lit(width))
-    ev = (events.withColumn("_rj_d", ev_day)
-                .withColumn("_rj_b", F.explode(F.array_distinct(F.array(lo_b, hi_b)))))
-    se = (series.withColumn("_rj_sd", se_day)
-                .withColumn("_rj_b", F.floor(F.col("_rj_sd") / F.lit(width))))
-    cond = [*by, "_rj_b"]
-    matched = (ev.join(se, on=cond, how="inner")
-                 .where(F.col("_rj_sd").between(F.col("_rj_d") - F.lit(before_days),
-                                                F.col("_rj_d") + F.lit(after_days))))
-    matched = matched.drop("_rj_b", "_rj_d", "_rj_sd")
-    hits = matched.select(*event_keys).distinct()
-    unmatched = events.join(hits, on=list(event_keys), how="left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    bucket = max(bucket_days or 2 * width, width)
+    epoch = F.lit("1970-01-01").cast("date")
+    ev = (events.withColumn("_rj_d", F.datediff(F.col(event_day).cast("date"), epoch))
+                .withColumn("_rj_b", F.floor(F.col("_rj_d") / F.lit(bucket))))
+    sd = F.datediff(F.col(series_day).cast("date"), epoch)
+    reach = F.array_distinct(F.array(F.floor((sd - F.lit(after_days)) / F.lit(bucket)),
+                                     F.floor((sd + F.lit(before_days)) / F.lit(bucket))))
+    se = (series.withColumn("_rj_sd", sd)
+                .withColumn("_rj_b", F.explode(reach))
+                .withColumnsRenamed({c: f"_rj_k_{c}" for c in by}))
+    cond = [ev[c] == se[f"_rj_k_{c}"] for c in by] + [
+        ev["_rj_b"] == se["_rj_b"],
+        se["_rj_sd"].between(ev["_rj_d"] - F.lit(before_days), ev["_rj_d"] + F.lit(after_days)),
+    ]
+    joined = ev.join(se, on=cond, how="left")
+    return joined.drop("_rj_b", "_rj_d", "_rj_sd", *[f"_rj_k_{c}" for c in by])

@@ -322,7 +322,7 @@ def event_price_panel(companies: DataFrame, dividends: DataFrame, prices: DataFr
                            four_price_mean(F.col("open"), F.col("high"), F.col("low"),
                                            F.col("close")).alias("avg_price"))
     joined = range_join(events, series, ["company_id"], "ex_div_date", "price_date",
-                        width, width, ["company_id", "ex_div_date", "freq_type"])
+                        width, width)
     no_divs = payers.join(divs.select("company_id").distinct(), on="company_id", how="left_anti")
     joined = joined.unionByName(no_divs, allowMissingColumns=True)
     if benchmark_id is None:

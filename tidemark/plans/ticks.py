@@ -311,7 +311,13 @@ def _tick_dir(spark: SparkSession, root: str, *parts: str) -> str:
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "tick_lines").select("path", "line")
+    """Landed lines, spread over every core when the stored table has fewer
+    splits than the cluster has cores (a large table already has many)."""
+    lines = read_table(spark, root, "tick_lines").select("path", "line")
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        lines = lines.repartition(cores)
+    return lines
 
 
 def _landed_typed(spark: SparkSession, root: str) -> DataFrame:

@@ -97,6 +97,13 @@ def describe_prices(bars: DataFrame) -> DataFrame:
     return wide.select("company_id", F.inline(entries))
 
 
+def minute_bar_summary(bars: DataFrame) -> DataFrame:
+    """Per ticker, lowest low, highest high and total volume of a day's
+    minute bars (publish with ``sources.sinks.keyed_json``)."""
+    return bars.groupBy("ticker").agg(F.min("low").alias("low"), F.max("high").alias("high"),
+                                      F.sum("volume").alias("volume"))
+
+
 # Jobs over a table folder -------------------------------------------------
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.numeric import safe_ratio
+from tidemark.operators.relational import conditional_share, pearson_corr
 from tidemark.sources.tables import read_table
 
 PRICE_FIELDS = ["open", "high", "low", "close", "volume"]
@@ -47,21 +48,16 @@ def count_days_close_below(bars: DataFrame, limit: float = 60.0) -> DataFrame:
 
 def share_days_high_above(bars: DataFrame, limit: float = 80.0) -> DataFrame:
     """100 * days with high above ``limit`` / days with a date."""
-    return bars.groupBy("company_id").agg(
-        F.try_divide(F.lit(100.0) * F.count_if(F.col("high") > F.lit(limit)),
-                     F.count("date").cast("double")).alias("pct_above"))
-
-
-def pearson(x: str, y: str):
-    """Sample Pearson correlation; null for fewer than two rows or a constant side."""
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    share = conditional_share(bars, F.col("high") > F.lit(limit), ["company_id"],
+                              denominator=F.col("date"))
+    return share.select("company_id", F.col("pct").alias("pct_above"))
 
 
 def high_volume_correlation(bars: DataFrame) -> DataFrame:
     pairs = bars.where(F.col("high").isNotNull() & F.col("volume").isNotNull()) \
                 .select("company_id", "high", F.col("volume").cast("double").alias("volume"))
     present = bars.select("company_id").distinct()
-    corr = pairs.groupBy("company_id").agg(pearson("high", "volume").alias("corr_high_volume"))
+    corr = pairs.groupBy("company_id").agg(pearson_corr("high", "volume").alias("corr_high_volume"))
     return present.join(corr, on="company_id", how="left")
 
 

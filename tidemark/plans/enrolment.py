@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.relational import not_in_join, relational_division
+
 
 def student_by_id(students: DataFrame, student_id: int) -> DataFrame:
     """Point lookup; the equality reaches the Parquet scan as a pushed filter."""
@@ -63,12 +65,8 @@ def students_not_in_dept_strict(students: DataFrame, transcript: DataFrame, cour
                                 a: str, b: str) -> DataFrame:
     """As ``students_in_dept_not_other`` but with SQL NOT IN semantics: one
     null id in department ``b``'s list empties the result."""
-    excluded = _dept_takers(transcript, courses, b)
-    has_null = excluded.where(F.col("id").isNull()).exists()
-    return (students.join(_dept_takers(transcript, courses, a), on="id", how="left_semi")
-                    .join(excluded.where(F.col("id").isNotNull()), on="id", how="left_anti")
-                    .where(~has_null)
-                    .select("id", "name"))
+    takers = students.join(_dept_takers(transcript, courses, a), on="id", how="left_semi")
+    return not_in_join(takers, _dept_takers(transcript, courses, b), "id").select("id", "name")
 
 
 def students_with_all_courses(students: DataFrame, transcript: DataFrame, courses: DataFrame,
@@ -76,12 +74,9 @@ def students_with_all_courses(students: DataFrame, transcript: DataFrame, course
     """Relational division: students whose distinct courses include every
     taught course of ``dept``. Retakes do not count twice; an empty
     requirement gives no rows."""
-    required = (teaching.select("crs_code").distinct()
+    required = (teaching.select("crs_code")
                         .join(courses.where(F.col("dept_id") == F.lit(dept)).select("crs_code"),
                               on="crs_code", how="left_semi"))
-    n_required = required.agg(F.count(F.lit(1))).scalar()
-    taken = transcript.select(F.col("stud_id").alias("id"), "crs_code").distinct() \
-                      .join(required, on="crs_code", how="left_semi")
-    complete = taken.groupBy("id").agg(F.count(F.lit(1)).alias("n")) \
-                    .where(F.col("n") == n_required).select("id")
+    pairs = transcript.select(F.col("stud_id").alias("id"), "crs_code")
+    complete = relational_division(pairs, required, "id", "crs_code")
     return students.join(complete, on="id", how="left_semi").select("id", "name")

@@ -175,24 +175,36 @@ def rates(accounts: DataFrame) -> DataFrame:
     return accounts.select("account_id", "account_type", "term_months", rate.alias("rate_pct"))
 
 
-def running_balances(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+def running_balances(accounts: DataFrame, ledger: DataFrame, chunk: str = "day") -> DataFrame:
     """Balance after each ledger entry: opening balance plus deposits minus
     withdrawals and payments, in (posted_at, entry_id, kind, amount) order.
 
-    The running sum is a window per account; an account's entries are
-    ordered within its own task.
+    A distributed prefix sum, so one account with a very long ledger is not
+    summed in one task: entries are cut into time chunks (``chunk``, a
+    ``date_trunc`` unit) that follow the entry order; each chunk is summed
+    on its own, the small table of chunk totals gives every chunk its
+    starting balance, and that offset is added back.
     """
-    sign = F.when(F.col("kind") == F.lit("deposit"), F.lit(1)).otherwise(F.lit(-1))
-    w = (Window.partitionBy("account_id")
-         .orderBy("posted_at", "entry_id", "kind", "amount")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    entries = ledger.join(accounts.select("account_id", "opening_balance"), on="account_id",
-                          how="inner")
-    running = F.sum((sign * F.col("amount")).cast("decimal(18,2)")).over(w)
-    return entries.select(
+    signed = (F.when(F.col("kind") == F.lit("deposit"), F.col("amount"))
+               .otherwise(-F.col("amount"))).cast("decimal(18,2)")
+    entries = (ledger.join(accounts.select("account_id", "opening_balance"), on="account_id",
+                           how="inner")
+                     .withColumn("_chunk", F.date_trunc(chunk, F.col("posted_at")))
+                     .withColumn("_signed", signed))
+    within = (Window.partitionBy("account_id", "_chunk")
+              .orderBy("posted_at", "entry_id", "kind", "amount")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = entries.groupBy("account_id", "_chunk").agg(F.sum("_signed").alias("_total"))
+    before = (Window.partitionBy("account_id").orderBy("_chunk")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("account_id", "_chunk",
+                            F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    running = entries.withColumn("_run", F.sum("_signed").over(within))
+    return running.join(offsets, on=["account_id", "_chunk"], how="inner").select(
         "entry_id", "account_id", "posted_at", "kind",
         F.col("amount").cast("decimal(18,2)").alias("amount"),
-        (F.col("opening_balance") + running).cast("decimal(18,2)").alias("balance"))
+        (F.col("opening_balance") + F.col("_offset") + F.col("_run"))
+        .cast("decimal(18,2)").alias("balance"))
 
 
 # Jobs over a table folder ----------------------------------------------------------

@@ -30,6 +30,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.relational import rows_tied_at_top
+
 
 @dataclass
 class Tournament:
@@ -152,8 +154,7 @@ def bookings_by_referee(t: Tournament, count_unmatched: bool = False) -> DataFra
 
 def top_booking_referees(t: Tournament) -> DataFrame:
     """Every referee tied for the most bookings."""
-    per = bookings_by_referee(t)
-    return per.where(F.col("bookings") == per.agg(F.max("bookings")).scalar())
+    return rows_tied_at_top(bookings_by_referee(t), "bookings")
 
 
 def referee_venue_matches(t: Tournament) -> DataFrame:

@@ -30,7 +30,7 @@ from tidemark.functions.text import empty_to_null, leading_token, normalize_symb
 from tidemark.operators.maintenance import assign_surrogate_keys, delete_by_key, upsert
 from tidemark.operators.temporal import latest_per_key, range_join
 from tidemark.session import stable_token, work_dir
-from tidemark.sources.sinks import partitioned_parquet_sink, read_versioned, write_versioned
+from tidemark.sources.sinks import partitioned_parquet_sink, write_versioned
 from tidemark.sources.tables import read_table
 
 COMPANY_COLUMNS = ["company_id", "name", "description", "ticker", "sector", "industry",
@@ -446,8 +446,8 @@ def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def _publish(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
-    write_versioned(spark, df, table_dir)
-    return read_versioned(spark, table_dir)
+    """Write ``df`` as the table's new version and read that version back."""
+    return spark.read.parquet(write_versioned(spark, df, table_dir))
 
 
 def dividend_event_panel(spark: SparkSession, root: str, width: int = 42) -> DataFrame:

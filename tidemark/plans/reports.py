@@ -234,8 +234,8 @@ def ticket_sales_load(spark: SparkSession, root: str) -> DataFrame:
     stored = read_versioned(spark, table)
     if stored is None:
         stored = _empty_sales(spark, batches)
-    write_versioned(spark, load_sales(stored, batches), table)
-    return read_versioned(spark, table).select(*SALE_COLUMNS)
+    return spark.read.parquet(write_versioned(spark, load_sales(stored, batches), table)).select(
+        *SALE_COLUMNS)
 
 
 def popular_events(spark: SparkSession, root: str, k: int = 3, since: str | None = None

@@ -15,6 +15,8 @@ CASES = {
     "tick_eod_corrections": (ticks.tick_eod_corrections, ticks_sql.TICK_EOD_CORRECTIONS_SQL),
     "trade_moving_avg": (ticks.trade_moving_avg, ticks_sql.TRADE_MOVING_AVG_SQL),
     "prior_close": (ticks.prior_close, ticks_sql.PRIOR_CLOSE_SQL),
+    "prior_close_trading_day": (ticks.prior_close_trading_day,
+                                ticks_sql.PRIOR_CLOSE_TRADING_DAY_SQL),
     "quote_report": (ticks.quote_report, ticks_sql.QUOTE_REPORT_SQL),
     "daily_bar_summary": (ticks.daily_bar_summary, ticks_sql.DAILY_BAR_SUMMARY_SQL),
     "tick_daily_run": (ticks.tick_daily_run, ticks_sql.QUOTE_REPORT_SQL),

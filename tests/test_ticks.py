@@ -46,3 +46,24 @@ def test_latest_arrival_wins(spark):
     trades = [r for r in fixed if r.rec_type == "T"]
     assert len(trades) == 1
     assert trades[0].arrival_tm == dt.datetime(2024, 3, 4, 17, 5, 0, 200000)
+
+
+def test_monday_quote_moves_against_friday_close(spark):
+    from tidemark.plans.ticks import enrich_quotes
+
+    fri, mon = dt.date(2024, 3, 8), dt.date(2024, 3, 11)
+    trades = spark.createDataFrame(
+        [(fri, "T", "ZQH", "EXA", dt.datetime(2024, 3, 8, 15, 59), 1, Decimal("10.0")),
+         (mon, "T", "ZQH", "EXA", dt.datetime(2024, 3, 11, 9, 31), 2, Decimal("11.0"))],
+        "trade_dt date, rec_type string, symbol string, exchange string, event_tm timestamp, "
+        "event_seq_nb int, trade_pr decimal(30,15)")
+    quotes = spark.createDataFrame(
+        [(mon, "ZQH", dt.datetime(2024, 3, 11, 9, 30), 3, "EXA", Decimal("10.5"), 1,
+          Decimal("10.7"), 1)],
+        "trade_dt date, symbol string, event_tm timestamp, event_seq_nb int, exchange string, "
+        "bid_pr decimal(30,15), bid_size int, ask_pr decimal(30,15), ask_size int")
+    cal = enrich_quotes(trades, quotes).first()
+    assert cal.bid_pr_mv is None and cal.last_trade_pr is None
+    for day in (None, "2024-03-11"):
+        row = enrich_quotes(trades, quotes, trade_date=day, close_day="trading").first()
+        assert row.bid_pr_mv == Decimal("0.5") and row.ask_pr_mv == Decimal("0.7")

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -231,23 +231,42 @@ def moving_average_trades(trades: DataFrame, span_minutes: float = 30,
                            span_us, out="mov_avg_pr", bucket_us=bucket_us)
 
 
-def prior_day_close(trades: DataFrame) -> DataFrame:
-    """Last trade price per (day, symbol, exchange), keyed by the next calendar day.
+def trading_days(trades: DataFrame) -> DataFrame:
+    """Each day with at least one trade and the next such day (null for the
+    last). One row per trading day, so the ordering window is small."""
+    days = trades.select("trade_dt").distinct()
+    return days.withColumn("next_dt", F.lead("trade_dt").over(Window.orderBy("trade_dt")))
+
+
+def prior_day_close(trades: DataFrame, next_day: str = "calendar") -> DataFrame:
+    """Last trade price per (day, symbol, exchange), keyed by the next day.
+
+    ``next_day`` "calendar" moves a close to the following calendar day (a
+    Friday close lands on Saturday); "trading" moves it to the next day that
+    has any trade, and drops the closes of the last trading day.
 
     An aggregate rather than a window: each task reduces its rows to one per
     group before the shuffle, so a hot symbol costs no more than any other.
     """
-    return (trades.groupBy("trade_dt", "symbol", "exchange")
-                  .agg(F.max_by(F.col("trade_pr"),
-                                F.struct(F.col("event_tm"), F.col("event_seq_nb")))
-                       .alias("close_pr"))
-                  .select(F.date_add(F.col("trade_dt"), 1).alias("trade_dt"),
-                          "symbol", "exchange", "close_pr"))
+    closes = (trades.groupBy("trade_dt", "symbol", "exchange")
+                    .agg(F.max_by(F.col("trade_pr"),
+                                  F.struct(F.col("event_tm"), F.col("event_seq_nb")))
+                         .alias("close_pr")))
+    if next_day == "calendar":
+        return closes.select(F.date_add(F.col("trade_dt"), 1).alias("trade_dt"),
+                             "symbol", "exchange", "close_pr")
+    if next_day != "trading":
+        raise ValueError("next_day must be 'calendar' or 'trading'")
+    # The calendar table holds one row per trading day, which bounds the broadcast.
+    calendar = F.broadcast(trading_days(trades).where(F.col("next_dt").isNotNull()))
+    return closes.join(calendar, on="trade_dt", how="inner").select(
+        F.col("next_dt").alias("trade_dt"), "symbol", "exchange", "close_pr")
 
 
 def enrich_quotes(trades: DataFrame, quotes: DataFrame, trade_date: dt.date | str | None = None,
                   span_minutes: float = 30, bucket_minutes: float | None = 60,
-                  moving_averages: DataFrame | None = None) -> DataFrame:
+                  moving_averages: DataFrame | None = None,
+                  close_day: str = "calendar") -> DataFrame:
     """The quote report: each corrected quote with the last trade at or before it
     (same day and symbol, any exchange), that trade's moving average, and bid
     and ask minus the prior day's close on the quote's exchange.
@@ -255,14 +274,20 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, trade_date: dt.date | st
     The as-of join reads the trade side twice (the merged stream and a
     per-bucket summary); pass ``moving_averages`` read from storage (as the
     jobs do) so the trailing-average window is not computed twice.
+    ``close_day`` chooses the prior close: the previous calendar day
+    ("calendar") or the previous day with trades ("trading").
     """
     if trade_date is not None:
         day = F.lit(str(trade_date)).cast("date")
-        closes_from = trades.where(F.col("trade_dt") == F.date_sub(day, 1))
+        if close_day == "calendar":
+            closes = prior_day_close(trades.where(F.col("trade_dt") == F.date_sub(day, 1)))
+        else:
+            closes = prior_day_close(trades.where(F.col("trade_dt") <= day), close_day)
+            closes = closes.where(F.col("trade_dt") == day)
         trades = trades.where(F.col("trade_dt") == day)
         quotes = quotes.where(F.col("trade_dt") == day)
     else:
-        closes_from = trades
+        closes = prior_day_close(trades, close_day)
     ma = moving_averages
     if ma is None:
         ma = moving_average_trades(trades, span_minutes, bucket_minutes)
@@ -275,7 +300,6 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, trade_date: dt.date | st
                        values=["trade_pr", "mov_avg_pr"],
                        tiebreak=["event_seq_nb", "exchange"], bucket_us=bucket_us,
                        prefix="last_")
-    closes = prior_day_close(closes_from)
     out = joined.join(closes, on=["trade_dt", "symbol", "exchange"], how="left")
     return out.select(
         "trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
@@ -404,6 +428,13 @@ def prior_close(spark: SparkSession, root: str) -> DataFrame:
     return prior_day_close(trades)
 
 
+def prior_close_trading_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's closing trade per symbol and exchange, keyed by the next
+    day that has trades (weekends and holidays are skipped)."""
+    trades = _corrected(spark, root).where(F.col("rec_type") == "T")
+    return prior_day_close(trades, "trading")
+
+
 def quote_report(spark: SparkSession, root: str, trade_date: str | None = None) -> DataFrame:
     """Corrected quotes enriched with last trade, its average and moves from
     the prior close; the report is landed by trade_dt and read back from the

@@ -199,3 +199,19 @@ SELECT trade_dt, symbol, min(trade_pr) AS low, max(trade_pr) AS high,
   sum(trade_size)::BIGINT AS volume
 FROM trades GROUP BY trade_dt, symbol
 """
+
+PRIOR_CLOSE_TRADING_DAY_SQL = "WITH " + PARSED_TICKS_CTE + """,
+days AS (
+  SELECT trade_dt, lead(trade_dt) OVER (ORDER BY trade_dt) AS next_dt
+  FROM (SELECT DISTINCT trade_dt FROM trades)
+),
+last_trade AS (
+  SELECT trade_dt, symbol, exchange, trade_pr AS close_pr FROM (
+    SELECT *, row_number() OVER (PARTITION BY trade_dt, symbol, exchange
+                                 ORDER BY event_tm DESC, event_seq_nb DESC) AS rn
+    FROM trades) WHERE rn = 1
+)
+SELECT d.next_dt AS trade_dt, l.symbol, l.exchange, l.close_pr
+FROM last_trade l JOIN days d ON d.trade_dt = l.trade_dt
+WHERE d.next_dt IS NOT NULL
+"""

@@ -344,7 +344,7 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return lines
 
 
-def _landed_typed(spark: SparkSession, root: str) -> DataFrame:
+def _landed_typed(spark: SparkSession, root: str, job: str) -> DataFrame:
     """Parse the landed lines once, land them by rec_type, and read back the
     T and Q partitions (partition pruning skips B).
 
@@ -352,14 +352,16 @@ def _landed_typed(spark: SparkSession, root: str) -> DataFrame:
     the parsed record type would otherwise be pushed into the scan with the
     whole parse inlined.
     """
-    path = _tick_dir(spark, root, "landed")
+    path = _tick_dir(spark, root, job, "landed")
     land_ticks(parse_tick_lines(_lines(spark, root)), path)
     return (spark.read.parquet(path).where(F.col("rec_type").isin("T", "Q"))
                  .select(*TICK_COLUMNS))
 
 
-def _corrected(spark: SparkSession, root: str) -> DataFrame:
-    return correct_end_of_day(_landed_typed(spark, root))
+def _corrected(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """Corrected trades and quotes; each job lands its parse in its own folder
+    so jobs over the same tables can run at the same time."""
+    return correct_end_of_day(_landed_typed(spark, root, job))
 
 
 def land_ticks(ticks: DataFrame, path: str) -> None:
@@ -398,7 +400,7 @@ def _read_landed(spark: SparkSession, path: str, columns: list[str]) -> DataFram
 
 def tick_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parse every landed line and land T, Q and B rows by rec_type."""
-    out = _tick_dir(spark, root, "landed")
+    out = _tick_dir(spark, root, "ingest", "landed")
     land_ticks(parse_tick_lines(_lines(spark, root)), out)
     return _read_landed(spark, out, TICK_COLUMNS)
 
@@ -410,28 +412,28 @@ def tick_line_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def tick_eod_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Corrected trades and quotes, landed by rec_type and trade date."""
-    out = _tick_dir(spark, root, "corrected")
-    land_corrections(_corrected(spark, root), out)
+    out = _tick_dir(spark, root, "eod", "corrected")
+    land_corrections(_corrected(spark, root, "eod"), out)
     return _read_landed(spark, out, CORRECTED_COLUMNS)
 
 
 def trade_moving_avg(spark: SparkSession, root: str, span_minutes: float = 30) -> DataFrame:
     """30-minute trailing mean price of each corrected trade."""
-    trades = _corrected(spark, root).where(F.col("rec_type") == "T")
+    trades = _corrected(spark, root, "moving_avg").where(F.col("rec_type") == "T")
     return moving_average_trades(trades, span_minutes).select(
         "trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr", "mov_avg_pr")
 
 
 def prior_close(spark: SparkSession, root: str) -> DataFrame:
     """Each day's closing trade per symbol and exchange, keyed by the next day."""
-    trades = _corrected(spark, root).where(F.col("rec_type") == "T")
+    trades = _corrected(spark, root, "prior_close").where(F.col("rec_type") == "T")
     return prior_day_close(trades)
 
 
 def prior_close_trading_day(spark: SparkSession, root: str) -> DataFrame:
     """Each day's closing trade per symbol and exchange, keyed by the next
     day that has trades (weekends and holidays are skipped)."""
-    trades = _corrected(spark, root).where(F.col("rec_type") == "T")
+    trades = _corrected(spark, root, "prior_close_trading").where(F.col("rec_type") == "T")
     return prior_day_close(trades, "trading")
 
 
@@ -439,13 +441,14 @@ def quote_report(spark: SparkSession, root: str, trade_date: str | None = None)
     """Corrected quotes enriched with last trade, its average and moves from
     the prior close; the report is landed by trade_dt and read back from the
     corrected files."""
-    fixed_path = _tick_dir(spark, root, "corrected")
-    land_corrections(_corrected(spark, root), fixed_path)
+    fixed_path = _tick_dir(spark, root, "quote_report", "corrected")
+    land_corrections(_corrected(spark, root, "quote_report"), fixed_path)
     fixed = spark.read.parquet(fixed_path)
     trades = fixed.where(F.col("rec_type") == "T")
     quotes = fixed.where(F.col("rec_type") == "Q")
-    ma = land_moving_averages(spark, trades, _tick_dir(spark, root, "moving_avg"), trade_date)
-    out = _tick_dir(spark, root, "report")
+    ma = land_moving_averages(spark, trades, _tick_dir(spark, root, "quote_report", "moving_avg"),
+                              trade_date)
+    out = _tick_dir(spark, root, "quote_report", "report")
     land_report(enrich_quotes(trades, quotes, trade_date, moving_averages=ma), out)
     report = _read_landed(spark, out, REPORT_COLUMNS)
     if trade_date is not None:
@@ -456,7 +459,7 @@ def quote_report(spark: SparkSession, root: str, trade_date: str | None = None)
 def daily_bar_summary(spark: SparkSession, root: str) -> DataFrame:
     """Low, high and volume per day and symbol; one keyed JSON object per day
     is published alongside."""
-    trades = _corrected(spark, root).where(F.col("rec_type") == "T")
+    trades = _corrected(spark, root, "daily_bars").where(F.col("rec_type") == "T")
     summary = summarize_daily_bars(trades)
     keyed_json_sink(daily_summary_json(summary), _tick_dir(spark, root, "daily_summary"),
                     "trade_dt")

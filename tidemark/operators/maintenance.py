@@ -50,16 +50,15 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     and nulls elsewhere; other target rows are unchanged.
 
     A source of at most ``broadcast_limit`` rows is broadcast, so the target
-    is only scanned; beyond that both sides are shuffled on the key.
+    is only scanned; beyond that one full outer join on the key shuffles
+    both sides once.
     """
     stamp = stamp or {}
     cols = target.columns
+    types = dict(target.dtypes)
     src_cols = [c for c in source.columns if c in set(update_cols)]
     src = source.select(*keys, *[F.col(c).alias(f"_up_{c}") for c in src_cols],
                         F.lit(True).alias("_up_m"))
-    small = rows_at_most(source, broadcast_limit)
-    if small:
-        src = F.broadcast(src)
     matched = F.col("_up_m").isNotNull()
 
     def merged_value(c: str) -> Column:
@@ -69,15 +68,31 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
             return F.when(matched, F.col(f"_up_{c}")).otherwise(F.col(c)).alias(c)
         return F.col(c)
 
-    updated = target.join(src, on=list(keys), how="left").select(*[merged_value(c) for c in cols])
-    src_keys = source.select(*keys)
-    if small:
-        src_keys = F.broadcast(src_keys)
-    hit = target.select(*keys).join(src_keys, on=list(keys), how="left_semi")
-    new = source.join(F.broadcast(hit) if small else hit, on=list(keys), how="left_anti")
+    if not rows_at_most(source, broadcast_limit):
+        joined = target.withColumn("_up_t", F.lit(True)).join(src, on=list(keys), how="full")
+        is_new = F.col("_up_t").isNull()
+
+        def value(c: str) -> Column:
+            if c in keys:
+                return F.col(c)
+            if c in stamp:
+                return F.when(matched, stamp[c]).otherwise(F.col(c)).cast(types[c]).alias(c)
+            if c in src_cols:
+                return F.when(matched, F.col(f"_up_{c}")).otherwise(F.col(c)).alias(c)
+            return F.when(is_new, F.lit(None).cast(types[c])).otherwise(F.col(c)).alias(c)
+
+        out = joined.select(*[value(c) for c in cols], is_new.alias("_up_new"))
+        if insert_when is not None:
+            out = out.where(~F.col("_up_new") | insert_when(out))
+        return out.drop("_up_new")
+
+    updated = target.join(F.broadcast(src), on=list(keys), how="left").select(
+        *[merged_value(c) for c in cols])
+    hit = target.select(*keys).join(F.broadcast(source.select(*keys)), on=list(keys),
+                                    how="left_semi")
+    new = source.join(F.broadcast(hit), on=list(keys), how="left_anti")
     if insert_when is not None:
         new = new.where(insert_when(new))
-    types = dict(target.dtypes)
     inserted = new.select(*[
         (stamp[c] if c in stamp else (F.col(c) if c in new.columns else F.lit(None)))
         .cast(types[c]).alias(c) for c in cols])

@@ -27,7 +27,8 @@ from pyspark.sql import types as T
 from tidemark.functions.dates import as_timestamp_literal, midnight, minus_days, week_bucket
 from tidemark.functions.numeric import four_price_mean, simple_return
 from tidemark.functions.text import empty_to_null, leading_token, normalize_symbol
-from tidemark.operators.maintenance import assign_surrogate_keys, delete_by_key, upsert
+from tidemark.operators.maintenance import (BROADCAST_ROW_LIMIT, assign_surrogate_keys,
+                                             delete_by_key, upsert)
 from tidemark.operators.temporal import latest_per_key, range_join
 from tidemark.session import stable_token, work_dir
 from tidemark.sources.sinks import partitioned_parquet_sink, write_versioned
@@ -221,7 +222,8 @@ def _company_of(staged: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def refresh_prices(prices: DataFrame, staged: DataFrame, companies: DataFrame,
-                   as_of: str | dt.datetime) -> DataFrame:
+                   as_of: str | dt.datetime,
+                   broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Upsert staged bars on (company_id, date).
 
     Per key the latest fetch wins, then the greatest close. Matches take the
@@ -239,7 +241,7 @@ def refresh_prices(prices: DataFrame, staged: DataFrame, companies: DataFrame,
         prices.select(*PRICE_COLUMNS), batch, ["company_id", "date"],
         ["open", "high", "low", "close", "volume"], stamp={"updated_at": stamp},
         insert_when=lambda d: (d["date"] >= F.lit(dt.datetime(1980, 1, 1)).cast("timestamp_ntz"))
-        & (d["date"].cast("date") < day))
+        & (d["date"].cast("date") < day), broadcast_limit=broadcast_limit)
 
 
 def flag_dividend_payers(companies: DataFrame, staged: DataFrame,
@@ -278,7 +280,8 @@ def invalid_dividend_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def refresh_dividends(dividends: DataFrame, payloads: DataFrame, companies: DataFrame,
-                      as_of: str | dt.datetime) -> DataFrame:
+                      as_of: str | dt.datetime,
+                      broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Upsert dividend records from raw payloads on (company_id, ex_div_date,
     freq_type); the latest fetch, then the greatest id, wins per key."""
     stamp = _ts(as_of)
@@ -299,7 +302,8 @@ def refresh_dividends(dividends: DataFrame, payloads: DataFrame, companies: Data
     return upsert(dividends.select(*DIVIDEND_COLUMNS), recs.drop("fetched_at", "id"),
                   ["company_id", "ex_div_date", "freq_type"],
                   ["declare_date", "record_date", "pay_date", "amount", "adj_amount",
-                   "split_adj_factor"], stamp={"updated_at": stamp})
+                   "split_adj_factor"], stamp={"updated_at": stamp},
+                  broadcast_limit=broadcast_limit)
 
 
 # Event study -------------------------------------------------------------------

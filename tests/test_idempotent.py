@@ -43,3 +43,13 @@ def test_broadcast_and_shuffled_merges_agree(spark):
                  investing.refresh_prices(prices, staged, comp, AS_OF, broadcast_limit=0))
     assert _same(investing.refresh_dividends(divs, payloads, comp, AS_OF),
                  investing.refresh_dividends(divs, payloads, comp, AS_OF, broadcast_limit=0))
+
+
+def test_rerunning_whole_jobs_gives_same_rows(spark):
+    from tidemark.plans import ticks
+
+    root = data_dir("odd")
+    first = spark_rows(ticks.tick_daily_run(spark, root))
+    assert compare_rows(spark_rows(ticks.tick_daily_run(spark, root)), first) is None
+    grid = spark_rows(investing.investing_full_refresh(spark, root))
+    assert compare_rows(spark_rows(investing.investing_full_refresh(spark, root)), grid) is None

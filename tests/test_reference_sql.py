@@ -42,6 +42,8 @@ CASES = {
     "dividend_payload_flatten": (investing.dividend_payload_flatten,
                                  investing_sql.DIVIDEND_PAYLOAD_FLATTEN_SQL),
     "dividend_refresh": (investing.dividend_refresh, investing_sql.DIVIDEND_REFRESH_SQL),
+    "investing_full_refresh": (investing.investing_full_refresh,
+                               investing_sql.INVESTING_FULL_REFRESH_SQL),
     "high_volume_ratio": (bars.high_volume_ratio, bars_sql.HIGH_VOLUME_RATIO_SQL),
     "peak_high_day": (bars.peak_high_day, bars_sql.PEAK_HIGH_DAY_SQL),
     "close_volume_stats": (bars.close_volume_stats, bars_sql.CLOSE_VOLUME_STATS_SQL),

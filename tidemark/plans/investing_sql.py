@@ -290,3 +290,32 @@ FROM recs r
 WHERE NOT EXISTS (SELECT 1 FROM dividends d WHERE d.company_id = r.company_id
                   AND d.ex_div_date = r.ex_div_date AND d.freq_type = r.freq_type)
 """
+
+
+def _on(sql: str, **tables: str) -> str:
+    """``sql`` with whole-word table names replaced, e.g. companies -> c_final."""
+    import re
+
+    for old, new in tables.items():
+        sql = re.sub(rf"\b{old}\b", new, sql)
+    return sql
+
+
+# The whole refresh: each step's statement runs on the previous step's result.
+INVESTING_FULL_REFRESH_SQL = f"""
+WITH c_step1 AS (WITH {COMPANY_REFRESH_CTE} SELECT * FROM refreshed),
+c_final AS (
+  SELECT c.company_id, c.name, c.description, c.ticker, c.sector, c.industry, c.founded,
+    c.index_add_date, c.index_remove_date, c.is_index,
+    CASE WHEN p.company_id IS NOT NULL THEN true ELSE c.has_dividend END AS has_dividend,
+    CASE WHEN p.company_id IS NOT NULL THEN {AS_OF} ELSE c.updated_at END AS updated_at
+  FROM c_step1 c LEFT JOIN (
+    SELECT DISTINCT s.company_id FROM c_step1 s
+    JOIN price_batches b ON b.ticker = replace(s.ticker, '.', '-') WHERE b.dividends > 0) p
+  ON p.company_id = c.company_id
+),
+p_final AS ({_on(PRICE_REFRESH_SQL, companies="c_step1")}),
+d_final AS ({_on(DIVIDEND_REFRESH_SQL, companies="c_final")}),
+{_on(PANEL_CTE, companies="c_final", dividends="d_final", daily_prices="p_final")}
+SELECT * FROM grid
+"""

@@ -67,3 +67,24 @@ def test_monday_quote_moves_against_friday_close(spark):
     for day in (None, "2024-03-11"):
         row = enrich_quotes(trades, quotes, trade_date=day, close_day="trading").first()
         assert row.bid_pr_mv == Decimal("0.5") and row.ask_pr_mv == Decimal("0.7")
+
+
+def test_report_is_the_same_for_any_bucketing_and_partitioning(spark):
+    import os
+
+    from compare import compare_rows, spark_rows
+    from tidemark.plans.ticks import correct_end_of_day, enrich_quotes, parse_tick_lines
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    lines = spark.read.parquet(os.path.join(root, "tick_lines.parquet"))
+    fixed = correct_end_of_day(parse_tick_lines(lines)).cache()
+    trades = fixed.where("rec_type = 'T'")
+    quotes = fixed.where("rec_type = 'Q'")
+    base = spark_rows(enrich_quotes(trades, quotes, bucket_minutes=None))
+    for bucket, parts in ((60, 3), (30, 11)):
+        got = spark_rows(enrich_quotes(trades.repartition(parts), quotes.repartition(parts),
+                                       bucket_minutes=bucket))
+        assert compare_rows(got, base, rel=1e-12) is None
+    plan = enrich_quotes(trades, quotes)._jdf.queryExecution().executedPlan().toString()
+    assert "_aj_b" in plan and "_ma_b" in plan
+    fixed.unpersist()

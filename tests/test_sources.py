@@ -85,3 +85,18 @@ def test_html_table_rows(spark):
     t1 = files.html_table_rows(pages, 1).orderBy("row_no").collect()
     assert [r.is_header for r in t1] == [True, True, False]
     assert t1[2].cells == ["March 4, 2019", ""]
+
+
+def test_csv_sink_and_update_matched(spark, scratch):
+    from tidemark.operators.maintenance import update_matched
+
+    df = spark.createDataFrame([("d1", "AAA", 1.5), ("d1", "BBB", 2.0), ("d2", "AAA", 3.0)],
+                               "day string, ticker string, low double")
+    sinks.csv_sink(df, f"{scratch}/csv", by=["day", "ticker"])
+    back = files.csv_scan_positional(spark, f"{scratch}/csv", "low double")
+    assert sorted((r.day, r.ticker, r.low) for r in back.collect()) == [
+        ("d1", "AAA", 1.5), ("d1", "BBB", 2.0), ("d2", "AAA", 3.0)]
+    target = spark.createDataFrame([(1, False), (2, None), (3, True)], "k int, flag boolean")
+    changes = spark.createDataFrame([(2,), (2,), (9,)], "k int")
+    out = update_matched(target, changes, ["k"], {"flag": F.lit(True)})
+    assert sorted(tuple(r) for r in out.collect()) == [(1, False), (2, True), (3, True)]

@@ -81,7 +81,8 @@ def start_file_routing(messages: DataFrame, sink: str, checkpoint: str,
 def payment_fraud_routing(spark: SparkSession, root: str) -> DataFrame:
     """Route the stored payment topic as a stream and return the sink's rows."""
     base = work_dir(spark, "payments", stable_token(root))
-    source = stream_table(spark, root, "payment_messages", MESSAGE_SCHEMA)
+    # Routing is per message, so micro-batch boundaries do not change the result.
+    source = stream_table(spark, root, "payment_messages", MESSAGE_SCHEMA, files_per_batch=64)
     query = start_file_routing(source, f"{base}/routes", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/routes").select("msg_offset", "route", "value")

@@ -53,3 +53,18 @@ def test_point_lookup_pushes_filter_and_prunes(spark):
     plan = _plan(student_by_id(students, 7))
     assert "PushedFilters: [IsNotNull(c_custkey), EqualTo(c_custkey,7)]" in plan
     assert "ReadSchema: struct<c_custkey:bigint,c_name:string>" in plan
+
+
+def test_payment_fields_of_the_wrong_type_are_null(spark):
+    from tidemark.plans.reports import flag_payments
+
+    # Made-up messages: numbers where text is expected, text where a number is.
+    msgs = spark.createDataFrame(
+        [(0, '{"source": 7, "target": "B", "amount": "950", "currency": "EUR"}'),
+         (1, '{"source": "A", "target": "B", "amount": 950, "currency": ["EUR"]}'),
+         (2, '{"source": "A", "target": "B", "amount": 900.00, "currency": "EUR"}')],
+        "msg_offset long, value string")
+    rows = {r.msg_offset: r for r in flag_payments(msgs).collect()}
+    assert rows[0].source is None and rows[0].amount is None and rows[0].is_suspicious is None
+    assert rows[1].amount == 950.0 and rows[1].currency is None and rows[1].is_suspicious
+    assert rows[2].amount == 900.0 and rows[2].is_suspicious

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.dates import as_timestamp_literal
 from tidemark.operators.maintenance import insert_if_absent
@@ -95,13 +94,6 @@ def answers_by_question_month(questions: DataFrame, answers: DataFrame) -> DataF
 
 # Payments --------------------------------------------------------------------------
 
-PAYMENT_SCHEMA = T.StructType([
-    T.StructField("source", T.StringType()),
-    T.StructField("target", T.StringType()),
-    T.StructField("amount", T.DoubleType()),
-    T.StructField("currency", T.StringType()),
-])
-
 SUSPICIOUS_AMOUNT = 900.0
 
 
@@ -111,10 +103,31 @@ def is_suspicious(amount: Column, threshold: float = SUSPICIOUS_AMOUNT) -> Colum
     return amount >= F.lit(threshold)
 
 
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
+
+
+def _json_field(doc: Column, name: str, kinds: tuple[str, ...], to: str) -> Column:
+    """Field ``name`` of a parsed JSON document, only when its JSON type is
+    one of ``kinds`` (so a number where text is expected reads as null)."""
+    raw = F.try_variant_get(doc, f"$.{name}", "variant")
+    kind = F.schema_of_variant(raw)
+    ok = kind.isin(*kinds) | F.lit(False)
+    for k in kinds:
+        ok = ok | kind.startswith(k + "(")
+    return F.when(ok, F.try_variant_get(doc, f"$.{name}", to))
+
+
 def decode_payment(value: Column) -> Column:
-    """The payment fields of a JSON message; all null unless it is an object."""
-    is_object = F.json_object_keys(value).isNotNull()
-    return F.when(is_object, F.from_json(value, PAYMENT_SCHEMA))
+    """The payment fields of a JSON message: all null unless the message is a
+    JSON object; a field is null when absent, null or of the wrong type."""
+    doc = F.try_parse_json(value)
+    is_object = F.schema_of_variant(doc).startswith("OBJECT")
+    fields = F.struct(
+        _json_field(doc, "source", ("STRING",), "string").alias("source"),
+        _json_field(doc, "target", ("STRING",), "string").alias("target"),
+        _json_field(doc, "amount", _NUMBER_TYPES, "double").alias("amount"),
+        _json_field(doc, "currency", ("STRING",), "string").alias("currency"))
+    return F.when(is_object, fields)
 
 
 def flag_payments(messages: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from tidemark.operators.maintenance import (BROADCAST_ROW_LIMIT, assign_surrogat
                                              delete_by_key, upsert)
 from tidemark.operators.temporal import latest_per_key, range_join
 from tidemark.session import stable_token, work_dir
+from tidemark.sources.json_records import flatten_json_records, invalid_json_records
 from tidemark.sources.sinks import partitioned_parquet_sink, write_versioned
 from tidemark.sources.tables import read_table
 
@@ -71,7 +72,6 @@ DIVIDEND_PAYLOAD_SCHEMA = T.StructType([
             T.StructField("split_adj_factor", T.DoubleType()),
         ])),
     ]))),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 FLAT_DIVIDEND_COLUMNS = ["ticker", "fetched_at", "id", "type", "year", "amount", "ex_date",
@@ -261,22 +261,14 @@ def flag_dividend_payers(companies: DataFrame, staged: DataFrame,
 
 def flatten_dividend_payloads(payloads: DataFrame) -> DataFrame:
     """One row per element of each valid payload's ``data`` array."""
-    parsed = payloads.select(
-        "ticker", "fetched_at",
-        F.from_json("payload", DIVIDEND_PAYLOAD_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}).alias("p"))
-    valid = parsed.where(F.col("p").isNotNull() & F.col("p._corrupt").isNull())
-    items = valid.select("ticker", "fetched_at", F.explode("p.data").alias("e"))
-    return items.select("ticker", "fetched_at", "e.id", "e.type", "e.attributes.*").select(
+    return flatten_json_records(payloads, "payload", DIVIDEND_PAYLOAD_SCHEMA, "data",
+                                keep=("ticker", "fetched_at"), nested="attributes").select(
         *FLAT_DIVIDEND_COLUMNS)
 
 
 def invalid_dividend_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads that are not valid JSON of the documented shape."""
-    parsed = payloads.withColumn(
-        "p", F.from_json("payload", DIVIDEND_PAYLOAD_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}))
-    return parsed.where(F.col("p").isNull() | F.col("p._corrupt").isNotNull()).drop("p")
+    return invalid_json_records(payloads, "payload", DIVIDEND_PAYLOAD_SCHEMA)
 
 
 def refresh_dividends(dividends: DataFrame, payloads: DataFrame, companies: DataFrame,

@@ -97,3 +97,19 @@ def test_insert_if_absent_and_delete(spark):
     assert sorted(tuple(r) for r in out.collect()) == [(1, "old"), (2, "a")]
     doomed = spark.createDataFrame([(2,), (None,)], "k int")
     assert [tuple(r) for r in delete_by_key(out, doomed, ["k"]).collect()] == [(1, "old")]
+
+
+def test_trailing_mean_any_bucket_matches_brute_force(spark):
+    from tidemark.operators.temporal import trailing_mean
+
+    rows = _ticks(300, 4)
+    df = spark.createDataFrame(rows, "sym string, t timestamp, seq int, px decimal(30,15)")
+    span = 30 * 60 * 1_000_000
+    for bucket in (60 * 1_000_000, 7 * 60 * 1_000_000, 2 * span):
+        got = {(r.sym, r.seq): r.ma for r in
+               trailing_mean(df, ["sym"], "t", "px", span, bucket, out="ma").collect()}
+        assert len(got) == len(rows)
+        for sym, t, seq, _ in rows:
+            frame = [float(p) for s, u, _, p in rows
+                     if s == sym and t - dt.timedelta(minutes=30) <= u <= t]
+            assert abs(got[(sym, seq)] - sum(frame) / len(frame)) < 1e-9

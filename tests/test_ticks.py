@@ -81,10 +81,19 @@ def test_report_is_the_same_for_any_bucketing_and_partitioning(spark):
     trades = fixed.where("rec_type = 'T'")
     quotes = fixed.where("rec_type = 'Q'")
     base = spark_rows(enrich_quotes(trades, quotes, bucket_minutes=None))
-    for bucket, parts in ((60, 3), (30, 11)):
+    for bucket, parts in ((60, 3), (30, 11), (5, 4), ("auto", 8)):
         got = spark_rows(enrich_quotes(trades.repartition(parts), quotes.repartition(parts),
                                        bucket_minutes=bucket))
         assert compare_rows(got, base, rel=1e-12) is None
-    plan = enrich_quotes(trades, quotes)._jdf.queryExecution().executedPlan().toString()
+    plan = enrich_quotes(trades, quotes, bucket_minutes=60)._jdf.queryExecution() \
+        .executedPlan().toString()
     assert "_aj_b" in plan and "_ma_b" in plan
     fixed.unpersist()
+
+
+def test_bucket_size_follows_the_hottest_group():
+    from tidemark.plans.ticks import bucket_for
+
+    assert bucket_for(1000) is None
+    assert bucket_for(4_000_001) == 86_400_000_000 // 2
+    assert bucket_for(10**12) == 60_000_000

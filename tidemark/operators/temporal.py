@@ -178,3 +178,47 @@ def range_join(events: DataFrame, series: DataFrame, by: Sequence[str],
     ]
     joined = ev.join(se, on=cond, how="left")
     return joined.drop("_rj_b", "_rj_d", "_rj_sd", *[f"_rj_k_{c}" for c in by])
+
+
+def trailing_mean(df: DataFrame, by: Sequence[str], time: str, value: str, span_us: int,
+                  bucket_us: int, out: str = "mov_avg") -> DataFrame:
+    """Mean of ``value`` over [t - span, t] per ``by`` group, for any bucket
+    size (unlike ``time_moving_avg``, buckets may be far shorter than the
+    span, so one very hot group is split as finely as needed).
+
+    1. Cumulative sum and count up to each row's instant (ties included)
+       as a distributed prefix sum: within each time bucket, plus the
+       totals of all earlier buckets of the group (a small window over one
+       row per bucket).
+    2. The cumulative values just before the frame (at t - span - 1us) are
+       found with the bucketed as-of join against the same cumulative series.
+    3. Frame sum and count are the differences; the mean is their ratio.
+    """
+    us = to_micros(F.col(time))
+    v = F.col(value)
+    data = (df.withColumn("_tm_t", us)
+              .withColumn("_tm_b", F.floor(F.col("_tm_t") / F.lit(bucket_us))))
+    within = (Window.partitionBy(*by, "_tm_b").orderBy("_tm_t")
+              .rangeBetween(Window.unboundedPreceding, 0))
+    data = (data.withColumn("_tm_s", F.sum(v).over(within))
+                .withColumn("_tm_c", F.count(v).over(within)))
+    totals = data.groupBy(*by, "_tm_b").agg(F.sum(v).alias("_tm_ts"), F.count(v).alias("_tm_tc"))
+    earlier = (Window.partitionBy(*by).orderBy("_tm_b")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(
+        *by, "_tm_b",
+        F.coalesce(F.sum("_tm_ts").over(earlier), F.lit(0)).alias("_tm_os"),
+        F.coalesce(F.sum("_tm_tc").over(earlier), F.lit(0)).alias("_tm_oc"))
+    cum = (data.join(offsets, on=[*by, "_tm_b"], how="inner")
+               .withColumn("_tm_sum_to", F.col("_tm_os") + F.col("_tm_s"))
+               .withColumn("_tm_n_to", F.col("_tm_oc") + F.col("_tm_c"))
+               .drop("_tm_b", "_tm_s", "_tm_c", "_tm_os", "_tm_oc"))
+    series = cum.select(*by, F.timestamp_micros(F.col("_tm_t")).alias("_tm_at"),
+                        "_tm_sum_to", "_tm_n_to")
+    probe = cum.withColumn("_tm_at", F.timestamp_micros(F.col("_tm_t") - F.lit(span_us + 1)))
+    joined = asof_join(probe, series, by, "_tm_at", ["_tm_sum_to", "_tm_n_to"], bucket_us=bucket_us,
+                       prefix="_before")
+    total = F.col("_tm_sum_to") - F.coalesce(F.col("_before_tm_sum_to"), F.lit(0))
+    n = F.col("_tm_n_to") - F.coalesce(F.col("_before_tm_n_to"), F.lit(0))
+    return (joined.withColumn(out, F.try_divide(total.cast("double"), n.cast("double")))
+                  .drop("_tm_t", "_tm_sum_to", "_tm_n_to", "_tm_at", "_before_tm_sum_to", "_before_tm_n_to"))

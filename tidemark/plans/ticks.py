@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 
 from tidemark.functions.dates import parse_date, parse_timestamp_fraction
 from tidemark.functions.numeric import PRICE_TYPE, parse_decimal, parse_int
-from tidemark.operators.temporal import asof_join, latest_per_key, time_moving_avg
+from tidemark.operators.temporal import (asof_join, latest_per_key, time_moving_avg,
+                                         trailing_mean)
 from tidemark.session import stable_token, work_dir
 from tidemark.sources.sinks import keyed_json, keyed_json_sink, partitioned_parquet_sink
 from tidemark.sources.tables import read_table
@@ -214,19 +215,53 @@ def correct_end_of_day(ticks: DataFrame) -> DataFrame:
     return latest.select(*CORRECTED_COLUMNS)
 
 
+# Rows one window task should sort at most; hotter symbol-days are split
+# into time buckets just small enough to stay under it.
+ROWS_PER_TASK = 4_000_000
+_DAY_US = 86_400_000_000
+_MIN_BUCKET_US = 60_000_000
+
+
+def hottest_group_rows(df: DataFrame, by: list[str]) -> int:
+    """Row count of the largest ``by`` group (one small aggregate job)."""
+    top = df.groupBy(*by).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def bucket_for(rows: int, rows_per_task: int = ROWS_PER_TASK) -> int | None:
+    """Time bucket (microseconds) that splits a day holding ``rows`` rows into
+    pieces of about ``rows_per_task``; None when no split is needed."""
+    if rows <= rows_per_task:
+        return None
+    pieces = -(-rows // rows_per_task)
+    return max(_MIN_BUCKET_US, _DAY_US // pieces)
+
+
+def _bucket_us(bucket_minutes: float | str | None, sample: DataFrame) -> int | None:
+    if bucket_minutes == "auto":
+        return bucket_for(hottest_group_rows(sample, ["trade_dt", "symbol"]))
+    if bucket_minutes:
+        return int(round(float(bucket_minutes) * 60 * 1_000_000))
+    return None
+
+
 def moving_average_trades(trades: DataFrame, span_minutes: float = 30,
-                          bucket_minutes: float | None = 60) -> DataFrame:
+                          bucket_minutes: float | str | None = "auto") -> DataFrame:
     """Mean trade price per (trade_dt, symbol) over [event_tm - span, event_tm].
 
     Trades of every exchange count and ties at the same instant are included.
-    ``bucket_minutes`` (at least the span) splits each symbol-day into time
-    buckets so a hot symbol runs in several tasks; None keeps one group.
+    ``bucket_minutes`` splits each symbol-day into time buckets so a hot
+    symbol runs in several tasks: "auto" sizes them from the hottest
+    symbol-day (no split when it is small), a number fixes them, None keeps
+    one group. Buckets at least as long as the span copy the preceding span
+    in; shorter buckets use distributed prefix sums. All give equal results.
     """
     span_us = int(round(span_minutes * 60 * 1_000_000))
-    bucket_us = None
-    if bucket_minutes:
-        bucket_us = max(int(round(bucket_minutes * 60 * 1_000_000)), span_us)
     t = trades.select("trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr")
+    bucket_us = _bucket_us(bucket_minutes, t)
+    if bucket_us is not None and bucket_us < span_us:
+        return trailing_mean(t, ["trade_dt", "symbol"], "event_tm", "trade_pr", span_us,
+                             bucket_us, out="mov_avg_pr")
     return time_moving_avg(t, ["trade_dt", "symbol"], "event_tm", "trade_pr",
                            span_us, out="mov_avg_pr", bucket_us=bucket_us)
 
@@ -264,7 +299,7 @@ def prior_day_close(trades: DataFrame, next_day: str = "calendar") -> DataFrame:
 
 
 def enrich_quotes(trades: DataFrame, quotes: DataFrame, trade_date: dt.date | str | None = None,
-                  span_minutes: float = 30, bucket_minutes: float | None = 60,
+                  span_minutes: float = 30, bucket_minutes: float | str | None = "auto",
                   moving_averages: DataFrame | None = None,
                   close_day: str = "calendar") -> DataFrame:
     """The quote report: each corrected quote with the last trade at or before it
@@ -295,7 +330,8 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, trade_date: dt.date | st
         ma = ma.where(F.col("trade_dt") == day)
     q = quotes.select("trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
                       "bid_pr", "bid_size", "ask_pr", "ask_size")
-    bucket_us = int(bucket_minutes * 60 * 1_000_000) if bucket_minutes else None
+    keys = ["trade_dt", "symbol"]
+    bucket_us = _bucket_us(bucket_minutes, trades.select(*keys).unionByName(q.select(*keys)))
     joined = asof_join(q, ma, by=["trade_dt", "symbol"], time="event_tm",
                        values=["trade_pr", "mov_avg_pr"],
                        tiebreak=["event_seq_nb", "exchange"], bucket_us=bucket_us,

@@ -117,10 +117,15 @@ def _json_field(doc: Column, name: str, kinds: tuple[str, ...], to: str) -> Colu
     return F.when(ok, F.try_variant_get(doc, f"$.{name}", to))
 
 
-def decode_payment(value: Column) -> Column:
-    """The payment fields of a JSON message: all null unless the message is a
-    JSON object; a field is null when absent, null or of the wrong type."""
-    doc = F.try_parse_json(value)
+def parse_payments(messages: DataFrame) -> DataFrame:
+    """``messages`` with each value parsed once into ``_doc`` (a VARIANT,
+    null when the text is not JSON), so later fields reuse one parse."""
+    return messages.withColumn("_doc", F.try_parse_json(F.col("value")))
+
+
+def payment_fields(doc: Column) -> Column:
+    """The payment fields of a parsed message: all null unless it is a JSON
+    object; a field is null when absent, null or of the wrong type."""
     is_object = F.schema_of_variant(doc).startswith("OBJECT")
     fields = F.struct(
         _json_field(doc, "source", ("STRING",), "string").alias("source"),
@@ -131,7 +136,7 @@ def decode_payment(value: Column) -> Column:
 
 
 def flag_payments(messages: DataFrame) -> DataFrame:
-    p = messages.select("msg_offset", decode_payment(F.col("value")).alias("p"))
+    p = parse_payments(messages).select("msg_offset", payment_fields(F.col("_doc")).alias("p"))
     return p.select("msg_offset", "p.source", "p.target", "p.amount", "p.currency",
                     is_suspicious(F.col("p.amount")).alias("is_suspicious"))
 

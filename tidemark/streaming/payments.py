@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.plans.reports import decode_payment, is_suspicious
+from tidemark.plans.reports import is_suspicious, parse_payments, payment_fields
 from tidemark.session import stable_token, work_dir
 from tidemark.sources.tables import stream_table
 
@@ -28,8 +28,9 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 
-def route_of(value: Column) -> Column:
-    amount = decode_payment(value)["amount"]
+def route_of(doc: Column) -> Column:
+    """Route of a parsed message (see ``plans.reports.parse_payments``)."""
+    amount = payment_fields(doc)["amount"]
     return (F.when(amount.isNull(), F.lit("dead"))
              .when(is_suspicious(amount), F.lit("fraud"))
              .otherwise(F.lit("legit")))
@@ -42,7 +43,8 @@ def topic_of(route: Column) -> Column:
 
 def route_messages(messages: DataFrame) -> DataFrame:
     """msg_offset, route and the unchanged value of each message (batch or stream)."""
-    return messages.select("msg_offset", route_of(F.col("value")).alias("route"), "value")
+    return parse_payments(messages).select("msg_offset", route_of(F.col("_doc")).alias("route"),
+                                           "value")
 
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:

@@ -237,6 +237,18 @@ def bucket_for(rows: int, rows_per_task: int = ROWS_PER_TASK) -> int | None:
     return max(_MIN_BUCKET_US, _DAY_US // pieces)
 
 
+def report_bucket_minutes(trades: DataFrame, quotes: DataFrame,
+                          trade_date: str | None = None) -> float | None:
+    """Bucket length for one quote report run, sized once from the hottest
+    symbol-day of trades and quotes together."""
+    keys = ["trade_dt", "symbol"]
+    rows = trades.select(*keys).unionByName(quotes.select(*keys))
+    if trade_date is not None:
+        rows = rows.where(F.col("trade_dt") == F.lit(str(trade_date)).cast("date"))
+    bucket_us = bucket_for(hottest_group_rows(rows, keys))
+    return None if bucket_us is None else bucket_us / 60_000_000
+
+
 def _bucket_us(bucket_minutes: float | str | None, sample: DataFrame) -> int | None:
     if bucket_minutes == "auto":
         return bucket_for(hottest_group_rows(sample, ["trade_dt", "symbol"]))
@@ -417,12 +429,14 @@ MA_COLUMNS = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "tra
 
 
 def land_moving_averages(spark: SparkSession, trades: DataFrame, path: str,
-                         trade_date: str | None = None) -> DataFrame:
+                         trade_date: str | None = None,
+                         bucket_minutes: float | str | None = "auto") -> DataFrame:
     """Land the trailing averages by trade_dt and read them back."""
     if trade_date is not None:
         trades = trades.where(F.col("trade_dt") == F.lit(str(trade_date)).cast("date"))
-    partitioned_parquet_sink(moving_average_trades(trades).select(*MA_COLUMNS), path,
-                             ["trade_dt"])
+    partitioned_parquet_sink(
+        moving_average_trades(trades, bucket_minutes=bucket_minutes).select(*MA_COLUMNS), path,
+        ["trade_dt"])
     return spark.read.parquet(path).select(*MA_COLUMNS)
 
 
@@ -482,10 +496,12 @@ def quote_report(spark: SparkSession, root: str, trade_date: str | None = None)
     fixed = spark.read.parquet(fixed_path)
     trades = fixed.where(F.col("rec_type") == "T")
     quotes = fixed.where(F.col("rec_type") == "Q")
+    bucket = report_bucket_minutes(trades, quotes, trade_date)
     ma = land_moving_averages(spark, trades, _tick_dir(spark, root, "quote_report", "moving_avg"),
-                              trade_date)
+                              trade_date, bucket)
     out = _tick_dir(spark, root, "quote_report", "report")
-    land_report(enrich_quotes(trades, quotes, trade_date, moving_averages=ma), out)
+    land_report(enrich_quotes(trades, quotes, trade_date, bucket_minutes=bucket,
+                              moving_averages=ma), out)
     report = _read_landed(spark, out, REPORT_COLUMNS)
     if trade_date is not None:
         report = report.where(F.col("trade_dt") == F.lit(str(trade_date)).cast("date"))
@@ -515,9 +531,11 @@ def tick_daily_run(spark: SparkSession, root: str, trade_date: str | None = None
     fixed = spark.read.parquet(corrected)
     trades = fixed.where(F.col("rec_type") == "T")
     quotes = fixed.where(F.col("rec_type") == "Q")
+    bucket = report_bucket_minutes(trades, quotes, trade_date)
     ma = land_moving_averages(spark, trades, _tick_dir(spark, root, "run", "moving_avg"),
-                              trade_date)
-    land_report(enrich_quotes(trades, quotes, trade_date, moving_averages=ma), report)
+                              trade_date, bucket)
+    land_report(enrich_quotes(trades, quotes, trade_date, bucket_minutes=bucket,
+                              moving_averages=ma), report)
     out = _read_landed(spark, report, REPORT_COLUMNS)
     if trade_date is not None:
         out = out.where(F.col("trade_dt") == F.lit(str(trade_date)).cast("date"))

@@ -97,3 +97,19 @@ def test_bucket_size_follows_the_hottest_group():
     assert bucket_for(1000) is None
     assert bucket_for(4_000_001) == 86_400_000_000 // 2
     assert bucket_for(10**12) == 60_000_000
+
+
+def test_land_feed_files(spark, scratch):
+    import os
+
+    from tidemark.plans.ticks import land_feed_files
+
+    # Made-up feed files in the landing layout, one CSV and one JSON.
+    for path, line in LINES[:2] + LINES[7:]:
+        folder = os.path.join(scratch, "landing", os.path.dirname(path).split("landing/")[1])
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, "feed_0.txt"), "a") as fh:
+            fh.write(line + "\n")
+    rows = land_feed_files(spark, os.path.join(scratch, "landing"),
+                           os.path.join(scratch, "out")).collect()
+    assert sorted(r.rec_type for r in rows) == ["B", "Q", "T", "T"]

@@ -31,6 +31,7 @@ from tidemark.functions.numeric import PRICE_TYPE, parse_decimal, parse_int
 from tidemark.operators.temporal import (asof_join, latest_per_key, time_moving_avg,
                                          trailing_mean)
 from tidemark.session import stable_token, work_dir
+from tidemark.sources.files import text_scan
 from tidemark.sources.sinks import keyed_json, keyed_json_sink, partitioned_parquet_sink
 from tidemark.sources.tables import read_table
 
@@ -448,6 +449,15 @@ def _read_landed(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return spark.read.parquet(path).select(*columns)
 
 
+def land_feed_files(spark: SparkSession, landing_root: str, out: str,
+                    glob: str = "*.txt") -> DataFrame:
+    """Read every landed feed file below ``landing_root`` in one distributed
+    scan (CSV or JSON told apart by each file's folder), land the typed rows
+    by rec_type under ``out``, and return them."""
+    land_ticks(parse_tick_lines(text_scan(spark, landing_root, glob)), out)
+    return _read_landed(spark, out, TICK_COLUMNS)
+
+
 def tick_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parse every landed line and land T, Q and B rows by rec_type."""
     out = _tick_dir(spark, root, "ingest", "landed")

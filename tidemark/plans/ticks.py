@@ -478,10 +478,14 @@ def tick_eod_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_moving_avg(spark: SparkSession, root: str, span_minutes: float = 30) -> DataFrame:
-    """30-minute trailing mean price of each corrected trade."""
-    trades = _corrected(spark, root, "moving_avg").where(F.col("rec_type") == "T")
-    return moving_average_trades(trades, span_minutes).select(
-        "trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr", "mov_avg_pr")
+    """30-minute trailing mean price of each corrected trade. Buckets are
+    sized from the landed trade rows (an upper bound of the corrected ones),
+    so sizing is a plain scan rather than a second pass over corrections."""
+    landed = _landed_typed(spark, root, "moving_avg").where(F.col("rec_type") == "T")
+    bucket_us = bucket_for(hottest_group_rows(landed, ["trade_dt", "symbol"]))
+    bucket = None if bucket_us is None else bucket_us / 60_000_000
+    trades = correct_end_of_day(landed)
+    return moving_average_trades(trades, span_minutes, bucket).select(*MA_COLUMNS)
 
 
 def prior_close(spark: SparkSession, root: str) -> DataFrame:

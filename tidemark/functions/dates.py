@@ -21,10 +21,11 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_timestamp_fraction(text: Column) -> Column:
-    """A timestamp that must carry a 1 to 6 digit fraction of a second."""
+    """A zone-less timestamp that must carry a 1 to 6 digit fraction of a
+    second (parsed in the session's UTC zone, so the wall-clock text is kept)."""
     return F.when(
         text.rlike(TIMESTAMP_FRACTION_PATTERN),
-        F.try_to_timestamp(text, F.lit("yyyy-M-d H:m:s.SSSSSS")),
+        F.try_to_timestamp(text, F.lit("yyyy-M-d H:m:s.SSSSSS")).cast("timestamp_ntz"),
     )
 
 

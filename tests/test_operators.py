@@ -113,3 +113,15 @@ def test_trailing_mean_any_bucket_matches_brute_force(spark):
             frame = [float(p) for s, u, _, p in rows
                      if s == sym and t - dt.timedelta(minutes=30) <= u <= t]
             assert abs(got[(sym, seq)] - sum(frame) / len(frame)) < 1e-9
+
+
+def test_timestamp_literals_ignore_zones(spark):
+    from tidemark.functions.dates import as_timestamp_literal
+
+    got = spark.range(1).select(
+        as_timestamp_literal("2025-01-08 00:00:00").alias("a"),
+        as_timestamp_literal(dt.datetime(1980, 1, 1, 12, 30)).alias("b"),
+        as_timestamp_literal(dt.date(2024, 2, 29)).alias("c")).first()
+    assert got.a == dt.datetime(2025, 1, 8)
+    assert got.b == dt.datetime(1980, 1, 1, 12, 30)
+    assert got.c == dt.datetime(2024, 2, 29)

@@ -66,8 +66,13 @@ def week_bucket(days: Column) -> Column:
     return F.floor(days / F.lit(7))
 
 
-def as_timestamp_literal(value: dt.datetime | str) -> Column:
-    """A zone-less timestamp literal from a datetime or ISO text."""
+def as_timestamp_literal(value: dt.datetime | dt.date | str) -> Column:
+    """A zone-less timestamp literal from a naive datetime, a date or ISO text.
+
+    Built from text, so neither the Python process's zone nor the session's
+    shifts it."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    elif not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

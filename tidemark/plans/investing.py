@@ -240,7 +240,7 @@ def refresh_prices(prices: DataFrame, staged: DataFrame, companies: DataFrame,
     return upsert(
         prices.select(*PRICE_COLUMNS), batch, ["company_id", "date"],
         ["open", "high", "low", "close", "volume"], stamp={"updated_at": stamp},
-        insert_when=lambda d: (d["date"] >= F.lit(dt.datetime(1980, 1, 1)).cast("timestamp_ntz"))
+        insert_when=lambda d: (d["date"] >= as_timestamp_literal("1980-01-01 00:00:00"))
         & (d["date"].cast("date") < day), broadcast_limit=broadcast_limit)
 
 

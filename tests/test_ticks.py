@@ -96,6 +96,8 @@ def test_bucket_size_follows_the_hottest_group():
 
     assert bucket_for(1000) is None
     assert bucket_for(4_000_001) == 86_400_000_000 // 2
+    six_and_half_hours = 23_400_000_000
+    assert bucket_for(40_000_000, six_and_half_hours) == six_and_half_hours // 10
     assert bucket_for(10**12) == 60_000_000
 
 

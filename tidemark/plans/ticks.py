@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.dates import parse_date, parse_timestamp_fraction
+from tidemark.functions.dates import parse_date, parse_timestamp_fraction, to_micros
 from tidemark.functions.numeric import PRICE_TYPE, parse_decimal, parse_int
 from tidemark.operators.temporal import (asof_join, latest_per_key, time_moving_avg,
                                          trailing_mean)
@@ -223,19 +223,25 @@ _DAY_US = 86_400_000_000
 _MIN_BUCKET_US = 60_000_000
 
 
-def hottest_group_rows(df: DataFrame, by: list[str]) -> int:
-    """Row count of the largest ``by`` group (one small aggregate job)."""
-    top = df.groupBy(*by).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
+def hottest_group(df: DataFrame, by: list[str], time: str = "event_tm") -> tuple[int, int]:
+    """Row count and time span (microseconds) of the largest ``by`` group,
+    from one small aggregate job (one row per group, then the top one)."""
+    us = to_micros(F.col(time))
+    groups = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
+                                 (F.max(us) - F.min(us)).alias("span"))
+    top = groups.orderBy(F.col("n").desc()).limit(1).first()
+    return (int(top["n"]), int(top["span"] or 0)) if top else (0, 0)
 
 
-def bucket_for(rows: int, rows_per_task: int = ROWS_PER_TASK) -> int | None:
-    """Time bucket (microseconds) that splits a day holding ``rows`` rows into
-    pieces of about ``rows_per_task``; None when no split is needed."""
+def bucket_for(rows: int, span_us: int = _DAY_US,
+               rows_per_task: int = ROWS_PER_TASK) -> int | None:
+    """Time bucket (microseconds) that splits a group of ``rows`` rows over
+    ``span_us`` into pieces of about ``rows_per_task``; None when no split
+    is needed."""
     if rows <= rows_per_task:
         return None
     pieces = -(-rows // rows_per_task)
-    return max(_MIN_BUCKET_US, _DAY_US // pieces)
+    return max(_MIN_BUCKET_US, max(span_us, _MIN_BUCKET_US) // pieces)
 
 
 def report_bucket_minutes(trades: DataFrame, quotes: DataFrame,
@@ -243,16 +249,16 @@ def report_bucket_minutes(trades: DataFrame, quotes: DataFrame,
     """Bucket length for one quote report run, sized once from the hottest
     symbol-day of trades and quotes together."""
     keys = ["trade_dt", "symbol"]
-    rows = trades.select(*keys).unionByName(quotes.select(*keys))
+    rows = trades.select(*keys, "event_tm").unionByName(quotes.select(*keys, "event_tm"))
     if trade_date is not None:
         rows = rows.where(F.col("trade_dt") == F.lit(str(trade_date)).cast("date"))
-    bucket_us = bucket_for(hottest_group_rows(rows, keys))
+    bucket_us = bucket_for(*hottest_group(rows, keys))
     return None if bucket_us is None else bucket_us / 60_000_000
 
 
 def _bucket_us(bucket_minutes: float | str | None, sample: DataFrame) -> int | None:
     if bucket_minutes == "auto":
-        return bucket_for(hottest_group_rows(sample, ["trade_dt", "symbol"]))
+        return bucket_for(*hottest_group(sample, ["trade_dt", "symbol"]))
     if bucket_minutes:
         return int(round(float(bucket_minutes) * 60 * 1_000_000))
     return None
@@ -344,7 +350,8 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, trade_date: dt.date | st
     q = quotes.select("trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
                       "bid_pr", "bid_size", "ask_pr", "ask_size")
     keys = ["trade_dt", "symbol"]
-    bucket_us = _bucket_us(bucket_minutes, trades.select(*keys).unionByName(q.select(*keys)))
+    bucket_us = _bucket_us(bucket_minutes, trades.select(*keys, "event_tm")
+                           .unionByName(q.select(*keys, "event_tm")))
     joined = asof_join(q, ma, by=["trade_dt", "symbol"], time="event_tm",
                        values=["trade_pr", "mov_avg_pr"],
                        tiebreak=["event_seq_nb", "exchange"], bucket_us=bucket_us,
@@ -482,7 +489,7 @@ def trade_moving_avg(spark: SparkSession, root: str, span_minutes: float = 30) -
     sized from the landed trade rows (an upper bound of the corrected ones),
     so sizing is a plain scan rather than a second pass over corrections."""
     landed = _landed_typed(spark, root, "moving_avg").where(F.col("rec_type") == "T")
-    bucket_us = bucket_for(hottest_group_rows(landed, ["trade_dt", "symbol"]))
+    bucket_us = bucket_for(*hottest_group(landed, ["trade_dt", "symbol"]))
     bucket = None if bucket_us is None else bucket_us / 60_000_000
     trades = correct_end_of_day(landed)
     return moving_average_trades(trades, span_minutes, bucket).select(*MA_COLUMNS)

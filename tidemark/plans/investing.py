@@ -455,13 +455,17 @@ def dividend_event_panel(spark: SparkSession, root: str, width: int = 42) -> Dat
     return spark.read.parquet(out).select(*PANEL_COLUMNS)
 
 
-def _panel(spark: SparkSession, root: str) -> DataFrame:
+def _panel(spark: SparkSession, root: str, job: str) -> DataFrame:
+    """The event panel, landed by ticker for ``job`` and read back: the pair
+    join reads it twice, and a stored panel is not recomputed for each side."""
     companies, dividends, prices = _tables(spark, root, "companies", "dividends", "daily_prices")
-    return event_price_panel(companies, dividends, prices)
+    out = _dir(spark, root, job, "panel")
+    partitioned_parquet_sink(event_price_panel(companies, dividends, prices), out, ["ticker"])
+    return spark.read.parquet(out).select(*PANEL_COLUMNS)
 
 
 def dividend_holding_returns(spark: SparkSession, root: str) -> DataFrame:
-    return holding_returns(_panel(spark, root)).select(*RETURN_COLUMNS)
+    return holding_returns(_panel(spark, root, "returns")).select(*RETURN_COLUMNS)
 
 
 def _write_grains(spark: SparkSession, partials: DataFrame, out: str) -> DataFrame:
@@ -476,20 +480,20 @@ def _write_grains(spark: SparkSession, partials: DataFrame, out: str) -> DataFra
 
 def excess_by_ticker_days_job(spark: SparkSession, root: str) -> DataFrame:
     """Excess return per ticker and day offsets; all three grains are written."""
-    partials = excess_partials(holding_returns(_panel(spark, root)))
+    partials = excess_partials(holding_returns(_panel(spark, root, "ticker_days")))
     return _write_grains(spark, partials, _dir(spark, root, "grains"))
 
 
 def excess_by_days_job(spark: SparkSession, root: str) -> DataFrame:
-    return excess_by_days(excess_partials(holding_returns(_panel(spark, root))))
+    return excess_by_days(excess_partials(holding_returns(_panel(spark, root, "days"))))
 
 
 def excess_by_weeks_job(spark: SparkSession, root: str) -> DataFrame:
-    return excess_by_weeks(excess_partials(holding_returns(_panel(spark, root))))
+    return excess_by_weeks(excess_partials(holding_returns(_panel(spark, root, "weeks"))))
 
 
 def best_holding_window(spark: SparkSession, root: str, min_events: int = 1) -> DataFrame:
-    grid = excess_by_ticker_days(excess_partials(holding_returns(_panel(spark, root))))
+    grid = excess_by_ticker_days(excess_partials(holding_returns(_panel(spark, root, "best"))))
     return best_window(grid, min_events)
 
 

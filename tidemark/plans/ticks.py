@@ -394,10 +394,12 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines, spread over every core when the stored table has fewer
     splits than the cluster has cores (a large table already has many)."""
     lines = read_table(spark, root, "tick_lines").select("path", "line")
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        lines = lines.repartition(cores)
-    return lines
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return lines
+    return lines.repartition(cores) if splits < cores else lines
 
 
 def _landed_typed(spark: SparkSession, root: str, job: str) -> DataFrame:

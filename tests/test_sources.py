@@ -100,3 +100,23 @@ def test_csv_sink_and_update_matched(spark, scratch):
     changes = spark.createDataFrame([(2,), (2,), (9,)], "k int")
     out = update_matched(target, changes, ["k"], {"flag": F.lit(True)})
     assert sorted(tuple(r) for r in out.collect()) == [(1, False), (2, True), (3, True)]
+
+
+def test_index_page_staging_with_odd_cells(spark):
+    from tidemark.plans.investing import index_changes, index_members
+
+    # Made-up page rows: a short member row, an empty cell, a bad date.
+    rows = [(dt.datetime(2025, 1, 2), 0, 5, False, ["AB.C", "", "x", "Tech"]),
+            (dt.datetime(2025, 1, 2), 0, 6, False, ["XY", "Xy Co", "", "", "", "", "", "12a", ""]),
+            (dt.datetime(2025, 1, 2), 1, 7, False, ["Jan 4 2019", "", "", "QQ", "Qq Co", ""]),
+            (dt.datetime(2025, 1, 2), 1, 8, False, ["March 4, 2019", "NEW", "New Co", "", "", "r"]),
+            (dt.datetime(2025, 1, 2), 1, 0, True, ["Date", "Added"])]
+    page = spark.createDataFrame(rows, "fetched_at timestamp, table_no int, row_no long, "
+                                       "is_header boolean, cells array<string>")
+    m = {r.row_no: r for r in index_members(page).collect()}
+    assert m[5].security is None and m[5].sector == "Tech" and m[5].cik is None
+    assert m[5].founded is None and m[6].cik is None and m[6].sec_filings is None
+    c = {r.row_no: r for r in index_changes(page).collect()}
+    assert set(c) == {7, 8}
+    assert c[7].change_date is None and c[7].removed_ticker == "QQ" and c[7].reason is None
+    assert c[8].change_date == dt.date(2019, 3, 4) and c[8].added_ticker == "NEW"

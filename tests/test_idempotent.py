@@ -53,3 +53,11 @@ def test_rerunning_whole_jobs_gives_same_rows(spark):
     assert compare_rows(spark_rows(ticks.tick_daily_run(spark, root)), first) is None
     grid = spark_rows(investing.investing_full_refresh(spark, root))
     assert compare_rows(spark_rows(investing.investing_full_refresh(spark, root)), grid) is None
+
+
+def test_ticket_load_job_appends_nothing_twice(spark):
+    root = data_dir("odd")
+    first = spark_rows(reports.ticket_sales_load(spark, root))
+    again = spark_rows(reports.ticket_sales_load(spark, root))
+    assert compare_rows(again, first) is None
+    assert len({r[0] for r in first}) == len(first)

@@ -17,7 +17,7 @@ from tidemark.functions.dates import as_timestamp_literal
 from tidemark.operators.maintenance import insert_if_absent
 from tidemark.operators.temporal import latest_per_key
 from tidemark.session import stable_token, work_dir
-from tidemark.sources.sinks import read_versioned, write_versioned
+from tidemark.sources.sinks import read_or_empty
 from tidemark.sources.tables import read_table
 
 # Vehicle incidents ---------------------------------------------------------------
@@ -244,16 +244,22 @@ def _empty_sales(spark: SparkSession, like: DataFrame) -> DataFrame:
     return spark.createDataFrame([], like.select(*SALE_COLUMNS).schema)
 
 
+def unseen_sales(stored: DataFrame, batches: DataFrame) -> DataFrame:
+    """Rows of tickets the stored sales table does not hold yet."""
+    return first_sale_per_ticket(batches).join(stored.select("ticket_id"), on="ticket_id",
+                                               how="left_anti")
+
+
 def ticket_sales_load(spark: SparkSession, root: str) -> DataFrame:
-    """Append unseen tickets of all staged batches to the stored sales table
-    (a new version); reloading changes nothing."""
+    """Append the unseen tickets of all staged batches to the stored sales
+    table. Each load appends only tickets the table lacks, so reloading a
+    batch, or rerunning after a stop, adds nothing twice."""
     batches = read_table(spark, root, "ticket_sales")
-    table = _dir(spark, root, "sales")
-    stored = read_versioned(spark, table)
-    if stored is None:
-        stored = _empty_sales(spark, batches)
-    return spark.read.parquet(write_versioned(spark, load_sales(stored, batches), table)).select(
-        *SALE_COLUMNS)
+    table = _dir(spark, root, "sales_table")
+    schema = batches.select(*SALE_COLUMNS).schema
+    stored = read_or_empty(spark, table, schema)
+    unseen_sales(stored, batches).write.mode("append").parquet(table)
+    return read_or_empty(spark, table, schema).select(*SALE_COLUMNS)
 
 
 def popular_events(spark: SparkSession, root: str, k: int = 3, since: str | None = None

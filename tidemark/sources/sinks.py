@@ -34,6 +34,17 @@ def partitioned_parquet_sink(df: DataFrame, path: str, by: Sequence[str],
     writer.parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet dataset at ``path``, or an empty one of ``schema`` when
+    nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def table_sink(df: DataFrame, name: str, managed: bool = False) -> None:
     """Name an intermediate result: a temporary view, or a managed table."""
     if managed:

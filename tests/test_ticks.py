@@ -115,3 +115,23 @@ def test_land_feed_files(spark, scratch):
     rows = land_feed_files(spark, os.path.join(scratch, "landing"),
                            os.path.join(scratch, "out")).collect()
     assert sorted(r.rec_type for r in rows) == ["B", "Q", "T", "T"]
+
+
+def test_daily_summary_published_as_one_object_per_day(spark):
+    import json
+    import os
+
+    from tidemark.plans import ticks
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    summary = {(str(r.trade_dt), r.symbol): r for r in ticks.daily_bar_summary(spark, root).collect()}
+    folder = ticks._tick_dir(spark, root, "daily_summary")
+    docs = spark.read.text(folder).collect()
+    days = {str(r.trade_dt) for r in spark.read.text(folder).select("trade_dt").collect()}
+    assert len(docs) == len(days) == len({d for d, _ in summary})
+    for r in spark.read.text(folder).collect():
+        obj = json.loads(r.value)
+        for sym, vals in obj.items():
+            row = summary[(str(r.trade_dt), sym)]
+            assert set(vals) == {"Low", "High", "Volume"}
+            assert vals["Volume"] == row.volume and abs(vals["Low"] - float(row.low)) < 1e-9

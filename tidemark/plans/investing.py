@@ -11,8 +11,11 @@ ex-dividend date beat the benchmark index:
 - ``event_price_panel``: each dividend with every price day within +-42
   calendar days, the stock's mean daily price and the index's on that day;
 - ``holding_returns``: every (buy, sell) pair of one dividend's panel rows;
-- ``excess_grains``: mean excess return per ticker and day offsets, pooled
-  per day offsets, and pooled per week offsets.
+- ``excess_partials`` and ``excess_by_ticker_days`` / ``excess_by_days`` /
+  ``excess_by_weeks``: mean excess return per ticker and day offsets, pooled
+  per day offsets, and pooled per week offsets, the coarser grains
+  re-aggregated from the finest one's sums and counts;
+- ``best_window``: each ticker's best buy and sell offsets.
 """
 
 from __future__ import annotations

@@ -125,7 +125,7 @@ def test_daily_summary_published_as_one_object_per_day(spark):
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     summary = {(str(r.trade_dt), r.symbol): r for r in ticks.daily_bar_summary(spark, root).collect()}
-    folder = ticks._tick_dir(spark, root, "daily_summary")
+    folder = ticks.daily_summary_dir(spark, root)
     docs = spark.read.text(folder).collect()
     days = {str(r.trade_dt) for r in spark.read.text(folder).select("trade_dt").collect()}
     assert len(docs) == len(days) == len({d for d, _ in summary})

@@ -531,13 +531,17 @@ def quote_report(spark: SparkSession, root: str, trade_date: str | None = None)
     return report
 
 
+def daily_summary_dir(spark: SparkSession, root: str) -> str:
+    """Folder where ``daily_bar_summary`` publishes one JSON object per day."""
+    return _tick_dir(spark, root, "daily_summary")
+
+
 def daily_bar_summary(spark: SparkSession, root: str) -> DataFrame:
     """Low, high and volume per day and symbol; one keyed JSON object per day
     is published alongside."""
     trades = _corrected(spark, root, "daily_bars").where(F.col("rec_type") == "T")
     summary = summarize_daily_bars(trades)
-    keyed_json_sink(daily_summary_json(summary), _tick_dir(spark, root, "daily_summary"),
-                    "trade_dt")
+    keyed_json_sink(daily_summary_json(summary), daily_summary_dir(spark, root), "trade_dt")
     return summary
 
 

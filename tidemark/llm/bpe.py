@@ -61,7 +61,6 @@ def _position_lists(buckets: int):
         task, blocks, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def bucket_of(hashes: np.ndarray) -> np.ndarray:
-            """Rises with the hash, so that sorting by hash also sorts by bucket."""
             return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
         def block() -> pa.RecordBatch:
@@ -72,12 +71,16 @@ def _position_lists(buckets: int):
             data, hashes = np.concatenate(data), np.concatenate(hashes)
             order = np.argsort(hashes, kind="stable")
             hashes = hashes[order]
-            new = np.append(True, hashes[1:] != hashes[:-1])[:len(order)]
-            heads = np.flatnonzero(new)
-            gaps = np.diff(order, prepend=0)
-            gaps[heads] = order[heads]
+            heads = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(order)])
             repeats = np.diff(heads, append=len(order))
             bucket = bucket_of(hashes[heads])
+            # By frequency, so that gaps of similar size come together and compress well.
+            by_size = np.lexsort((repeats, bucket))
+            bucket, repeats = bucket[by_size], repeats[by_size]
+            order = order[_ranges(heads[by_size], repeats)]
+            heads = np.cumsum(repeats) - repeats
+            gaps = np.diff(order, prepend=0)
+            gaps[heads] = order[heads]
             starts, lengths = starts[order[heads]], (ends - starts)[order[heads]]
             key = (task << 24) + blocks
             rows = [(key % buckets, key, pa.concat_arrays(ids).to_pylist(),
@@ -86,7 +89,7 @@ def _position_lists(buckets: int):
             for a, b in zip(cuts, np.append(cuts[1:], len(heads))):
                 first, last = heads[a], heads[b] if b < len(heads) else len(order)
                 text = data[_ranges(starts[a:b], lengths[a:b])].tobytes()
-                rows.append((int(bucket[a]), key, None, None, zstandard.compress(text, 1),
+                rows.append((int(bucket[a]), key, None, None, zstandard.compress(text, 9),
                              pack(lengths[a:b]), pack(repeats[a:b]), pack(gaps[first:last])))
             return pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), (
@@ -183,7 +186,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = spark.sparkContext.broadcast(ranks)
     lists = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _position_lists(4 * tasks), _LISTS)
+        _position_lists(tasks), _LISTS)
     return (lists.repartition(tasks, "bucket").mapInArrow(_encode_pieces(shared), _LISTS)
             .groupBy("block").applyInArrow(_lay_out, "doc_id long, n_tokens long, ids binary"))
 

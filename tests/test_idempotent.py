@@ -35,16 +35,6 @@ def test_ticket_reload_changes_nothing(spark):
     assert _same(reports.load_sales(once, batches.where("batch_no = 1")), once)
 
 
-def test_broadcast_and_shuffled_merges_agree(spark):
-    root = data_dir("odd")
-    comp, prices, staged, divs, payloads = (read_table(spark, root, n) for n in (
-        "companies", "daily_prices", "price_batches", "dividends", "dividend_payloads"))
-    assert _same(investing.refresh_prices(prices, staged, comp, AS_OF),
-                 investing.refresh_prices(prices, staged, comp, AS_OF, broadcast_limit=0))
-    assert _same(investing.refresh_dividends(divs, payloads, comp, AS_OF),
-                 investing.refresh_dividends(divs, payloads, comp, AS_OF, broadcast_limit=0))
-
-
 def test_rerunning_whole_jobs_gives_same_rows(spark):
     from tidemark.plans import ticks
 

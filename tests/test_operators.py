@@ -85,9 +85,15 @@ def test_upsert_updates_nulls_inserts_and_is_idempotent(spark):
     want = [(1, "x", 10.0), (2, "y", None), (3, None, 30.0)]
     assert sorted(tuple(r) for r in once.collect()) == want
     assert sorted(tuple(r) for r in twice.collect()) == want
-    small_off = upsert(target, source, ["k"], ["v"], insert_when=lambda d: d["k"] != 4,
-                       broadcast_limit=0)
-    assert sorted(tuple(r) for r in small_off.collect()) == want
+
+
+def test_upsert_matches_null_keys(spark):
+    target = spark.createDataFrame([(1, "x", 1.0)], "k int, part string, v double")
+    source = spark.createDataFrame([(1, None, 2.0), (1, "x", 3.0)], "k int, part string, v double")
+    once = upsert(target, source, ["k", "part"], ["v"])
+    twice = upsert(once, source, ["k", "part"], ["v"])
+    assert {tuple(r) for r in once.collect()} == {(1, "x", 3.0), (1, None, 2.0)}
+    assert twice.count() == 2
 
 
 def test_insert_if_absent_and_delete(spark):

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tidemark.operators.relational import (broadcast_join, conditional_share,
+from tidemark.operators.relational import (conditional_share,
                                            multi_grain_mean, not_in_join, propagate_master,
                                            relational_division, rows_tied_at_top)
 from tidemark.plans.reports import running_balances
@@ -43,9 +43,6 @@ def test_division_ties_share_grains_master(spark):
     out = propagate_master(rows, "vin", F.col("t") == "I", ["make"], [F.col("id")])
     assert {(r.id, r.master_make) for r in out.collect()} == {
         (1, "audi"), (2, "audi"), (3, "audi"), (4, None)}
-    dim = spark.createDataFrame([("v1", "x")], "vin string, z string")
-    assert broadcast_join(rows, dim, ["vin"]).count() == 4
-    assert broadcast_join(rows, dim, ["vin"], max_rows=0).count() == 4
 
 
 def test_running_balance_matches_brute_force(spark):

@@ -70,12 +70,10 @@ def test_payment_fields_of_the_wrong_type_are_null(spark):
     assert rows[2].amount == 900.0 and rows[2].is_suspicious
 
 
-def test_large_batch_upsert_is_one_full_outer_join(spark):
+def test_upsert_is_one_full_outer_join(spark):
     from tidemark.operators.maintenance import upsert
 
     target = spark.range(100).selectExpr("id as k", "id * 2 as v")
     source = spark.range(50, 150).selectExpr("id as k", "id * 3 as v")
-    small = _plan(upsert(target, source, ["k"], ["v"]))
-    large = _plan(upsert(target, source, ["k"], ["v"], broadcast_limit=10))
-    assert "BroadcastHashJoin" in small and "FullOuter" not in small
-    assert large.count("FullOuter") == 1 and "BroadcastHashJoin" not in large
+    plan = _plan(upsert(target, source, ["k"], ["v"]))
+    assert plan.count("FullOuter") == 1 and "BroadcastHashJoin" not in plan

@@ -45,3 +45,12 @@ def empty_to_null(text: Column) -> Column:
 def _regex_escape(sep: str) -> str:
     special = set(".^$*+?{}[]\\|()")
     return "".join("\\" + ch if ch in special else ch for ch in sep)
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether ``text`` is one complete JSON value and nothing else.
+
+    JSON readers stop after the first value; as the element of an array, text
+    behind it or a second value shows.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))

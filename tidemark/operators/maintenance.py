@@ -13,17 +13,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A staged batch up to this many rows is broadcast to the tasks scanning the
-# target, so the target is never shuffled; a larger batch is merged with
-# shuffled joins on the key instead.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def rows_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
-
-
 def insert_if_absent(target: DataFrame, source: DataFrame, keys: Sequence[str],
                      order: Sequence[Column] | None = None) -> DataFrame:
     """Add source rows whose key the target lacks; existing rows win.
@@ -40,63 +29,40 @@ def insert_if_absent(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            update_cols: Sequence[str], stamp: dict[str, Column] | None = None,
-           insert_when: Callable[[DataFrame], Column] | None = None,
-           broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+           insert_when: Callable[[DataFrame], Column] | None = None) -> DataFrame:
     """Merge ``source`` (one row per key) into ``target``.
 
     Matched rows take every ``update_cols`` value from the source, nulls
     included, and the ``stamp`` columns; unmatched source rows are inserted
     (when ``insert_when`` holds for them) with the same values, the stamp,
-    and nulls elsewhere; other target rows are unchanged.
-
-    A source of at most ``broadcast_limit`` rows is broadcast, so the target
-    is only scanned; beyond that one full outer join on the key shuffles
-    both sides once.
+    and nulls elsewhere; other target rows are unchanged. Keys match when they
+    are equal or both null, so applying a batch twice adds nothing. One full
+    outer join reads each side once.
     """
     stamp = stamp or {}
-    cols = target.columns
     types = dict(target.dtypes)
-    src_cols = [c for c in source.columns if c in set(update_cols)]
-    src = source.select(*keys, *[F.col(c).alias(f"_up_{c}") for c in src_cols],
-                        F.lit(True).alias("_up_m"))
-    matched = F.col("_up_m").isNotNull()
-
-    def merged_value(c: str) -> Column:
+    updated = [c for c in source.columns if c in set(update_cols)]
+    src = source.select(*[F.col(k).alias(f"_up_k_{k}") for k in keys],
+                        *[F.col(c).alias(f"_up_{c}") for c in updated], F.lit(True).alias("_up_m"))
+    same = F.lit(True)
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_up_k_{k}"))
+    joined = target.withColumn("_up_t", F.lit(True)).join(src, same, "full")
+    matched, is_new = F.col("_up_m").isNotNull(), F.col("_up_t").isNull()
+
+    def value(c: str) -> Column:
+        if c in keys:
+            return F.when(is_new, F.col(f"_up_k_{c}")).otherwise(F.col(c)).cast(types[c]).alias(c)
         if c in stamp:
-            return F.when(matched, stamp[c]).otherwise(F.col(c)).alias(c)
-        if c in src_cols:
-            return F.when(matched, F.col(f"_up_{c}")).otherwise(F.col(c)).alias(c)
+            return F.when(matched, stamp[c]).otherwise(F.col(c)).cast(types[c]).alias(c)
+        if c in updated:
+            return F.when(matched, F.col(f"_up_{c}")).otherwise(F.col(c)).cast(types[c]).alias(c)
         return F.col(c)
 
-    if not rows_at_most(source, broadcast_limit):
-        joined = target.withColumn("_up_t", F.lit(True)).join(src, on=list(keys), how="full")
-        is_new = F.col("_up_t").isNull()
-
-        def value(c: str) -> Column:
-            if c in keys:
-                return F.col(c)
-            if c in stamp:
-                return F.when(matched, stamp[c]).otherwise(F.col(c)).cast(types[c]).alias(c)
-            if c in src_cols:
-                return F.when(matched, F.col(f"_up_{c}")).otherwise(F.col(c)).alias(c)
-            return F.when(is_new, F.lit(None).cast(types[c])).otherwise(F.col(c)).alias(c)
-
-        out = joined.select(*[value(c) for c in cols], is_new.alias("_up_new"))
-        if insert_when is not None:
-            out = out.where(~F.col("_up_new") | insert_when(out))
-        return out.drop("_up_new")
-
-    updated = target.join(F.broadcast(src), on=list(keys), how="left").select(
-        *[merged_value(c) for c in cols])
-    hit = target.select(*keys).join(F.broadcast(source.select(*keys)), on=list(keys),
-                                    how="left_semi")
-    new = source.join(F.broadcast(hit), on=list(keys), how="left_anti")
+    out = joined.select(*[value(c) for c in target.columns], is_new.alias("_up_new"))
     if insert_when is not None:
-        new = new.where(insert_when(new))
-    inserted = new.select(*[
-        (stamp[c] if c in stamp else (F.col(c) if c in new.columns else F.lit(None)))
-        .cast(types[c]).alias(c) for c in cols])
-    return updated.unionByName(inserted)
+        out = out.where(~F.col("_up_new") | insert_when(out))
+    return out.drop("_up_new")
 
 
 def update_matched(target: DataFrame, changes: DataFrame, keys: Sequence[str],

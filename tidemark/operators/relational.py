@@ -13,19 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.maintenance import rows_at_most
-
-# Dimension sides up to this many rows are broadcast by ``broadcast_join``.
-BROADCAST_DIM_ROWS = 1_000_000
-
-
-def broadcast_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left",
-                   max_rows: int = BROADCAST_DIM_ROWS) -> DataFrame:
-    """Join with the dimension broadcast when it has at most ``max_rows`` rows
-    (checked by reading at most max_rows + 1 of them); otherwise a shuffled join."""
-    side = F.broadcast(dim) if rows_at_most(dim, max_rows) else dim
-    return fact.join(side, on=list(on), how=how)
-
 
 def not_in_join(left: DataFrame, right: DataFrame, col: str, right_col: str | None = None
                 ) -> DataFrame:

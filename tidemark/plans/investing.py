@@ -30,12 +30,11 @@ from pyspark.sql import types as T
 from tidemark.functions.dates import as_timestamp_literal, midnight, minus_days, week_bucket
 from tidemark.functions.numeric import four_price_mean, simple_return
 from tidemark.functions.text import empty_to_null, leading_token, normalize_symbol
-from tidemark.operators.maintenance import (BROADCAST_ROW_LIMIT, assign_surrogate_keys,
-                                             delete_by_key, upsert)
+from tidemark.operators.maintenance import assign_surrogate_keys, delete_by_key, upsert
 from tidemark.operators.temporal import latest_per_key, range_join
-from tidemark.session import stable_token, work_dir
+from tidemark.session import fresh_work_dir, stable_token, work_dir
 from tidemark.sources.json_records import flatten_json_records, invalid_json_records
-from tidemark.sources.sinks import partitioned_parquet_sink, write_versioned
+from tidemark.sources.sinks import land, write_versioned
 from tidemark.sources.tables import read_table
 
 COMPANY_COLUMNS = ["company_id", "name", "description", "ticker", "sector", "industry",
@@ -225,8 +224,7 @@ def _company_of(staged: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def refresh_prices(prices: DataFrame, staged: DataFrame, companies: DataFrame,
-                   as_of: str | dt.datetime,
-                   broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                   as_of: str | dt.datetime) -> DataFrame:
     """Upsert staged bars on (company_id, date).
 
     Per key the latest fetch wins, then the greatest close. Matches take the
@@ -244,7 +242,7 @@ def refresh_prices(prices: DataFrame, staged: DataFrame, companies: DataFrame,
         prices.select(*PRICE_COLUMNS), batch, ["company_id", "date"],
         ["open", "high", "low", "close", "volume"], stamp={"updated_at": stamp},
         insert_when=lambda d: (d["date"] >= as_timestamp_literal("1980-01-01 00:00:00"))
-        & (d["date"].cast("date") < day), broadcast_limit=broadcast_limit)
+        & (d["date"].cast("date") < day))
 
 
 def flag_dividend_payers(companies: DataFrame, staged: DataFrame,
@@ -275,8 +273,7 @@ def invalid_dividend_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def refresh_dividends(dividends: DataFrame, payloads: DataFrame, companies: DataFrame,
-                      as_of: str | dt.datetime,
-                      broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                      as_of: str | dt.datetime) -> DataFrame:
     """Upsert dividend records from raw payloads on (company_id, ex_div_date,
     freq_type); the latest fetch, then the greatest id, wins per key."""
     stamp = _ts(as_of)
@@ -297,8 +294,7 @@ def refresh_dividends(dividends: DataFrame, payloads: DataFrame, companies: Data
     return upsert(dividends.select(*DIVIDEND_COLUMNS), recs.drop("fetched_at", "id"),
                   ["company_id", "ex_div_date", "freq_type"],
                   ["declare_date", "record_date", "pay_date", "amount", "adj_amount",
-                   "split_adj_factor"], stamp={"updated_at": stamp},
-                  broadcast_limit=broadcast_limit)
+                   "split_adj_factor"], stamp={"updated_at": stamp})
 
 
 # Event study -------------------------------------------------------------------
@@ -449,22 +445,24 @@ def _publish(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
     return spark.read.parquet(write_versioned(spark, df, table_dir))
 
 
+def _new_dir(spark: SparkSession, root: str, *parts: str) -> str:
+    """A new folder for what one run writes, so that runs never see each other's rows."""
+    return fresh_work_dir(spark, "investing", stable_token(root), *parts)
+
+
 def dividend_event_panel(spark: SparkSession, root: str, width: int = 42) -> DataFrame:
-    """The event panel, written by ticker (a rerun replaces each ticker)."""
+    """The event panel, written by ticker."""
     companies, dividends, prices = _tables(spark, root, "companies", "dividends", "daily_prices")
-    out = _dir(spark, root, "panel")
-    partitioned_parquet_sink(event_price_panel(companies, dividends, prices, width), out,
-                             ["ticker"])
-    return spark.read.parquet(out).select(*PANEL_COLUMNS)
+    return land(event_price_panel(companies, dividends, prices, width).select(*PANEL_COLUMNS),
+                _new_dir(spark, root, "panel"), ["ticker"])
 
 
 def _panel(spark: SparkSession, root: str, job: str) -> DataFrame:
     """The event panel, landed by ticker for ``job`` and read back: the pair
     join reads it twice, and a stored panel is not recomputed for each side."""
     companies, dividends, prices = _tables(spark, root, "companies", "dividends", "daily_prices")
-    out = _dir(spark, root, job, "panel")
-    partitioned_parquet_sink(event_price_panel(companies, dividends, prices), out, ["ticker"])
-    return spark.read.parquet(out).select(*PANEL_COLUMNS)
+    return land(event_price_panel(companies, dividends, prices).select(*PANEL_COLUMNS),
+                _new_dir(spark, root, job, "panel"), ["ticker"])
 
 
 def dividend_holding_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -473,18 +471,16 @@ def dividend_holding_returns(spark: SparkSession, root: str) -> DataFrame:
 
 def _write_grains(spark: SparkSession, partials: DataFrame, out: str) -> DataFrame:
     """Write the three grains as separate datasets from one set of partials."""
-    partitioned_parquet_sink(partials, f"{out}/partials", ["ticker"])
-    stored = spark.read.parquet(f"{out}/partials")
-    partitioned_parquet_sink(excess_by_ticker_days(stored), f"{out}/ticker_days", ["ticker"])
-    excess_by_days(stored).write.mode("overwrite").parquet(f"{out}/all_days")
-    excess_by_weeks(stored).write.mode("overwrite").parquet(f"{out}/all_weeks")
-    return spark.read.parquet(f"{out}/ticker_days").select(*GRAIN_COLUMNS)
+    stored = land(partials, f"{out}/partials", ["ticker"])
+    excess_by_days(stored).write.parquet(f"{out}/all_days")
+    excess_by_weeks(stored).write.parquet(f"{out}/all_weeks")
+    return land(excess_by_ticker_days(stored).select(*GRAIN_COLUMNS), f"{out}/ticker_days", ["ticker"])
 
 
 def excess_by_ticker_days_job(spark: SparkSession, root: str) -> DataFrame:
     """Excess return per ticker and day offsets; all three grains are written."""
     partials = excess_partials(holding_returns(_panel(spark, root, "ticker_days")))
-    return _write_grains(spark, partials, _dir(spark, root, "grains"))
+    return _write_grains(spark, partials, _new_dir(spark, root, "grains"))
 
 
 def excess_by_days_job(spark: SparkSession, root: str) -> DataFrame:
@@ -582,7 +578,7 @@ def investing_full_refresh(spark: SparkSession, root: str, as_of: str = DEFAULT_
     comp = _publish(spark, flag_dividend_payers(comp, staged, as_of), f"{base}/companies")
     new_divs = _publish(spark, refresh_dividends(dividends, payloads, comp, as_of),
                         f"{base}/dividends")
-    partitioned_parquet_sink(event_price_panel(comp, new_divs, new_prices), f"{base}/panel",
-                             ["ticker"])
-    panel = spark.read.parquet(f"{base}/panel").select(*PANEL_COLUMNS)
-    return _write_grains(spark, excess_partials(holding_returns(panel)), f"{base}/grains")
+    study = _new_dir(spark, root, "full_refresh", "study")
+    panel = land(event_price_panel(comp, new_divs, new_prices).select(*PANEL_COLUMNS),
+                 f"{study}/panel", ["ticker"])
+    return _write_grains(spark, excess_partials(holding_returns(panel)), f"{study}/grains")

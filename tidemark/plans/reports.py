@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import as_timestamp_literal
+from tidemark.functions.text import is_one_json_value
 from tidemark.operators.maintenance import insert_if_absent
 from tidemark.operators.temporal import latest_per_key
 from tidemark.session import stable_token, work_dir
@@ -120,7 +121,8 @@ def _json_field(doc: Column, name: str, kinds: tuple[str, ...], to: str) -> Colu
 def parse_payments(messages: DataFrame) -> DataFrame:
     """``messages`` with each value parsed once into ``_doc`` (a VARIANT,
     null when the text is not JSON), so later fields reuse one parse."""
-    return messages.withColumn("_doc", F.try_parse_json(F.col("value")))
+    return messages.withColumn("_doc", F.when(
+        is_one_json_value(F.col("value")), F.try_parse_json(F.col("value"))))
 
 
 def payment_fields(doc: Column) -> Column:

@@ -28,11 +28,12 @@ from pyspark.sql import types as T
 
 from tidemark.functions.dates import parse_date, parse_timestamp_fraction, to_micros
 from tidemark.functions.numeric import PRICE_TYPE, parse_decimal, parse_int
+from tidemark.functions.text import is_one_json_value
 from tidemark.operators.temporal import (asof_join, latest_per_key, time_moving_avg,
                                          trailing_mean)
-from tidemark.session import stable_token, work_dir
+from tidemark.session import fresh_work_dir, stable_token, work_dir
 from tidemark.sources.files import text_scan
-from tidemark.sources.sinks import keyed_json, keyed_json_sink, partitioned_parquet_sink
+from tidemark.sources.sinks import keyed_json, keyed_json_sink, land
 from tidemark.sources.tables import read_table
 
 EVENT_KEY = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb"]
@@ -115,7 +116,7 @@ def parse_tick_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     s2 = s1.select(
         *keep, "line", "_json",
         F.when(is_json, F.lit(None).cast("int")).otherwise(F.size(F.col("_f"))).alias("_n"),
-        (F.col("_json") & (F.col("_j").isNull()
+        (F.col("_json") & (~is_one_json_value(F.col("line")) | F.col("_j").isNull()
                            | (F.col("_j._corrupt").isNotNull()
                               & F.col("_j.event_type").isNull()))).alias("_broken"),
         pick("event_type", csv(2)).alias("_tag"),
@@ -387,19 +388,12 @@ def daily_summary_json(summary: DataFrame) -> DataFrame:
 
 
 def _tick_dir(spark: SparkSession, root: str, *parts: str) -> str:
-    return work_dir(spark, "ticks", stable_token(root), *parts)
+    """A new folder for what one run lands, so that runs never see each other's rows."""
+    return fresh_work_dir(spark, "ticks", stable_token(root), *parts)
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    """Landed lines, spread over every core when the stored table has fewer
-    splits than the cluster has cores (a large table already has many)."""
-    lines = read_table(spark, root, "tick_lines").select("path", "line")
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = lines.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext (Spark Connect)
-        return lines
-    return lines.repartition(cores) if splits < cores else lines
+    return read_table(spark, root, "tick_lines").select("path", "line")
 
 
 def _landed_typed(spark: SparkSession, root: str, job: str) -> DataFrame:
@@ -411,9 +405,8 @@ def _landed_typed(spark: SparkSession, root: str, job: str) -> DataFrame:
     whole parse inlined.
     """
     path = _tick_dir(spark, root, job, "landed")
-    land_ticks(parse_tick_lines(_lines(spark, root)), path)
-    return (spark.read.parquet(path).where(F.col("rec_type").isin("T", "Q"))
-                 .select(*TICK_COLUMNS))
+    return land_ticks(parse_tick_lines(_lines(spark, root)), path).where(
+        F.col("rec_type").isin("T", "Q"))
 
 
 def _corrected(spark: SparkSession, root: str, job: str) -> DataFrame:
@@ -422,16 +415,15 @@ def _corrected(spark: SparkSession, root: str, job: str) -> DataFrame:
     return correct_end_of_day(_landed_typed(spark, root, job))
 
 
-def land_ticks(ticks: DataFrame, path: str) -> None:
-    """Land typed rows partitioned by rec_type (T, Q, B), replacing those present."""
-    partitioned_parquet_sink(ticks.select(*TICK_COLUMNS), path, ["rec_type"])
+def land_ticks(ticks: DataFrame, path: str) -> DataFrame:
+    """Land typed rows by rec_type (T, Q, B) in a new folder and read them back."""
+    return land(ticks.select(*TICK_COLUMNS), path, ["rec_type"])
 
 
-def land_corrections(corrected: DataFrame, path: str) -> None:
-    """Land corrected trades and quotes by rec_type and trade_dt, replacing
-    only the dates present."""
-    partitioned_parquet_sink(corrected.select(*CORRECTED_COLUMNS), path,
-                             ["rec_type", "trade_dt"])
+def land_corrections(corrected: DataFrame, path: str) -> DataFrame:
+    """Land corrected trades and quotes by rec_type and trade_dt in a new
+    folder and read them back."""
+    return land(corrected.select(*CORRECTED_COLUMNS), path, ["rec_type", "trade_dt"])
 
 
 MA_COLUMNS = ["trade_dt", "symbol", "exchange", "event_tm", "event_seq_nb", "trade_pr",
@@ -444,34 +436,27 @@ def land_moving_averages(spark: SparkSession, trades: DataFrame, path: str,
     """Land the trailing averages by trade_dt and read them back."""
     if trade_date is not None:
         trades = trades.where(F.col("trade_dt") == F.lit(str(trade_date)).cast("date"))
-    partitioned_parquet_sink(
+    return land(
         moving_average_trades(trades, bucket_minutes=bucket_minutes).select(*MA_COLUMNS), path,
         ["trade_dt"])
-    return spark.read.parquet(path).select(*MA_COLUMNS)
 
 
-def land_report(report: DataFrame, path: str) -> None:
-    partitioned_parquet_sink(report.select(*REPORT_COLUMNS), path, ["trade_dt"])
-
-
-def _read_landed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def land_report(report: DataFrame, path: str) -> DataFrame:
+    return land(report.select(*REPORT_COLUMNS), path, ["trade_dt"])
 
 
 def land_feed_files(spark: SparkSession, landing_root: str, out: str,
                     glob: str = "*.txt") -> DataFrame:
     """Read every landed feed file below ``landing_root`` in one distributed
     scan (CSV or JSON told apart by each file's folder), land the typed rows
-    by rec_type under ``out``, and return them."""
-    land_ticks(parse_tick_lines(text_scan(spark, landing_root, glob)), out)
-    return _read_landed(spark, out, TICK_COLUMNS)
+    by rec_type in the new folder ``out``, and return them."""
+    return land_ticks(parse_tick_lines(text_scan(spark, landing_root, glob)), out)
 
 
 def tick_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Parse every landed line and land T, Q and B rows by rec_type."""
-    out = _tick_dir(spark, root, "ingest", "landed")
-    land_ticks(parse_tick_lines(_lines(spark, root)), out)
-    return _read_landed(spark, out, TICK_COLUMNS)
+    return land_ticks(parse_tick_lines(_lines(spark, root)),
+                      _tick_dir(spark, root, "ingest", "landed"))
 
 
 def tick_line_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -481,9 +466,8 @@ def tick_line_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def tick_eod_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Corrected trades and quotes, landed by rec_type and trade date."""
-    out = _tick_dir(spark, root, "eod", "corrected")
-    land_corrections(_corrected(spark, root, "eod"), out)
-    return _read_landed(spark, out, CORRECTED_COLUMNS)
+    return land_corrections(_corrected(spark, root, "eod"),
+                            _tick_dir(spark, root, "eod", "corrected"))
 
 
 def trade_moving_avg(spark: SparkSession, root: str, span_minutes: float = 30) -> DataFrame:
@@ -515,25 +499,20 @@ def quote_report(spark: SparkSession, root: str, trade_date: str | None = None)
     the prior close; the report is landed by trade_dt and read back from the
     corrected files."""
     fixed_path = _tick_dir(spark, root, "quote_report", "corrected")
-    land_corrections(_corrected(spark, root, "quote_report"), fixed_path)
-    fixed = spark.read.parquet(fixed_path)
+    fixed = land_corrections(_corrected(spark, root, "quote_report"), fixed_path)
     trades = fixed.where(F.col("rec_type") == "T")
     quotes = fixed.where(F.col("rec_type") == "Q")
     bucket = report_bucket_minutes(trades, quotes, trade_date)
     ma = land_moving_averages(spark, trades, _tick_dir(spark, root, "quote_report", "moving_avg"),
                               trade_date, bucket)
     out = _tick_dir(spark, root, "quote_report", "report")
-    land_report(enrich_quotes(trades, quotes, trade_date, bucket_minutes=bucket,
-                              moving_averages=ma), out)
-    report = _read_landed(spark, out, REPORT_COLUMNS)
-    if trade_date is not None:
-        report = report.where(F.col("trade_dt") == F.lit(str(trade_date)).cast("date"))
-    return report
+    return land_report(enrich_quotes(trades, quotes, trade_date, bucket_minutes=bucket,
+                                     moving_averages=ma), out)
 
 
 def daily_summary_dir(spark: SparkSession, root: str) -> str:
     """Folder where ``daily_bar_summary`` publishes one JSON object per day."""
-    return _tick_dir(spark, root, "daily_summary")
+    return work_dir(spark, "ticks", stable_token(root), "daily_summary")
 
 
 def daily_bar_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -552,18 +531,13 @@ def tick_daily_run(spark: SparkSession, root: str, trade_date: str | None = None
     landed = _tick_dir(spark, root, "run", "landed")
     corrected = _tick_dir(spark, root, "run", "corrected")
     report = _tick_dir(spark, root, "run", "report")
-    land_ticks(parse_tick_lines(_lines(spark, root)), landed)
-    typed = spark.read.parquet(landed).where(F.col("rec_type").isin("T", "Q"))
-    land_corrections(correct_end_of_day(typed.select(*TICK_COLUMNS)), corrected)
-    fixed = spark.read.parquet(corrected)
+    typed = land_ticks(parse_tick_lines(_lines(spark, root)), landed).where(
+        F.col("rec_type").isin("T", "Q"))
+    fixed = land_corrections(correct_end_of_day(typed), corrected)
     trades = fixed.where(F.col("rec_type") == "T")
     quotes = fixed.where(F.col("rec_type") == "Q")
     bucket = report_bucket_minutes(trades, quotes, trade_date)
     ma = land_moving_averages(spark, trades, _tick_dir(spark, root, "run", "moving_avg"),
                               trade_date, bucket)
-    land_report(enrich_quotes(trades, quotes, trade_date, bucket_minutes=bucket,
-                              moving_averages=ma), report)
-    out = _read_landed(spark, report, REPORT_COLUMNS)
-    if trade_date is not None:
-        out = out.where(F.col("trade_dt") == F.lit(str(trade_date)).cast("date"))
-    return out
+    return land_report(enrich_quotes(trades, quotes, trade_date, bucket_minutes=bucket,
+                                     moving_averages=ma), report)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.text import is_one_json_value
+
 _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 
@@ -20,12 +22,17 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
 def parse_json_column(df: DataFrame, column: str, schema: T.StructType,
                       out: str = "_doc") -> DataFrame:
     """``df`` with ``out`` holding ``column`` decoded by ``schema``, and a
-    boolean ``_valid``: the text is JSON of that shape (truncated or
-    mistyped documents are not valid)."""
+    boolean ``_valid``: the text is one JSON document of that shape (cut off or
+    mistyped ones, text behind the document, or a missing list of the schema are
+    not valid)."""
     doc = F.from_json(F.col(column), _with_corrupt(schema), _OPTIONS)
     parsed = df.withColumn(out, doc)
-    return parsed.withColumn("_valid", F.col(out).isNotNull()
-                             & F.col(f"{out}._corrupt").isNull())
+    valid = (F.col(out).isNotNull() & F.col(f"{out}._corrupt").isNull()
+             & is_one_json_value(F.col(column)))
+    for field in schema.fields:
+        if isinstance(field.dataType, T.ArrayType):
+            valid &= F.col(f"{out}.{field.name}").isNotNull()
+    return parsed.withColumn("_valid", valid)
 
 
 def flatten_json_records(df: DataFrame, column: str, schema: T.StructType, array_field: str,

@@ -24,7 +24,8 @@ def partitioned_parquet_sink(df: DataFrame, path: str, by: Sequence[str],
     mode "dynamic" replaces only the partitions present in ``df``;
     "append" adds files; "overwrite" replaces the whole dataset.
     """
-    writer = df.write.partitionBy(*by)
+    # Brings the rows of a partition value together, and splits large ones: few files per folder.
+    writer = df.hint("rebalance", *map(F.col, by)).write.partitionBy(*by)
     if mode == "dynamic":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     elif mode == "overwrite":
@@ -34,6 +35,16 @@ def partitioned_parquet_sink(df: DataFrame, path: str, by: Sequence[str],
     writer.parquet(path)
 
 
+def land(df: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """Write ``df`` by ``by`` to the new folder ``path`` and read it back.
+
+    The known schema is used for reading, so an empty result is an empty table
+    and text that looks like a number stays text.
+    """
+    partitioned_parquet_sink(df, path, by, mode="errorifexists")
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet dataset at ``path``, or an empty one of ``schema`` when
     nothing has been written there yet."""

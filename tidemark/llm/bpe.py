@@ -74,8 +74,13 @@ def _position_lists(buckets: int):
             heads = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(order)])
             repeats = np.diff(heads, append=len(order))
             bucket = bucket_of(hashes[heads])
-            # By frequency, so that gaps of similar size come together and compress well.
-            by_size = np.lexsort((repeats, bucket))
+            # By frequency and first letters: similar gaps and similar pieces compress well together.
+            letters = np.zeros(len(heads), np.uint64)
+            for k in range(8):
+                at = np.minimum(starts[order[heads]] + k, len(data) - 1)
+                own = starts[order[heads]] + k < ends[order[heads]]
+                letters = letters << np.uint64(8) | np.where(own, data[at], 0).astype(np.uint64)
+            by_size = np.lexsort((letters, repeats, bucket))
             bucket, repeats = bucket[by_size], repeats[by_size]
             order = order[_ranges(heads[by_size], repeats)]
             heads = np.cumsum(repeats) - repeats

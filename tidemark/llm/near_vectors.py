@@ -15,6 +15,7 @@ from math import erfc, exp, pi, sqrt
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from tidemark.llm.links import blocks, components, in_blocks, sides
 from tidemark.session import fresh_work_dir
@@ -42,6 +43,13 @@ def cap_threshold(n_vectors: int, cosine: float) -> tuple[float, int]:
     return low, int(SHARED / both) + 1
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1 in double precision; scaled first, so that no square overflows."""
+    vectors = vectors.astype(float)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+
+
 def _caps(vectors: np.ndarray, threshold: float, n_caps: int) -> list[np.ndarray]:
     """The numbers of the caps that hold each unit vector, ascending."""
     dims = vectors.shape[1]
@@ -82,6 +90,8 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
     leaves it as part of sums and of a spanning forest, never as a row.
     """
     spark = embeddings.sparkSession
+    # Vectors travel once for each cap, in the precision that they came in.
+    stored = "<f4" if embeddings.schema["embedding"].dataType == ArrayType(FloatType()) else "<f8"
     values = F.col("vector")
     usable = ((F.size(values) > 0) & F.forall(values, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))
                                               & ~F.isnan(x)) & F.exists(values, lambda x: x != 0))
@@ -99,31 +109,27 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
             for dims in np.unique(lengths):
                 own = batch.filter(pa.array(lengths == dims))
                 vectors = own["vector"].flatten().to_numpy().reshape(-1, dims)
-                vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-                vectors = vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
-                caps = _caps(vectors, threshold, n_caps)
+                caps = _caps(_unit(vectors), threshold, n_caps)
                 counts = [len(c) for c in caps]
                 rows = np.repeat(np.arange(len(caps)), counts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(caps) * 4096 + dims % 4096), own["node"].take(pa.array(rows)),
                      own["copies"].take(pa.array(rows)),
-                     pa.array([v.tobytes() for v in vectors], pa.binary()).take(pa.array(rows)),
-                     pa.array([c.tobytes() for c in caps], pa.binary()).take(pa.array(rows))],
-                    ["cap", "node", "copies", "unit", "caps"])
+                     pa.array([v.tobytes() for v in vectors.astype(stored)], pa.binary()).take(pa.array(rows)),
+                     pa.array([c[:k].tobytes() for c in caps for k in range(len(c))], pa.binary())],
+                    ["cap", "node", "copies", "values", "earlier"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "cap"):
-            cap = block["cap"][0].as_py() // 4096
             rows, columns = sides(block)
             ids, copies = block["node"].to_numpy(), block["copies"].to_numpy()
-            units = np.frombuffer(b"".join(block["unit"].to_pylist()), float).reshape(len(ids), -1)
+            units = _unit(np.frombuffer(b"".join(block["values"].to_pylist()), stored).reshape(len(ids), -1))
             linked = units[rows] @ units[columns].T >= cosine
             linked &= ids[rows][:, None] != ids[columns]
             if not linked.any():
                 continue
             # Leave out pairs that share an earlier cap: those are counted there.
-            caps = [np.frombuffer(c, np.int64) for c in block["caps"].to_pylist()]
-            earlier = [c[c < cap] for c in caps]
+            earlier = [np.frombuffer(c, np.int64) for c in block["earlier"].to_pylist()]
             owner = np.repeat(np.arange(len(ids)), [len(c) for c in earlier])
             names, place, counts = np.unique(np.concatenate(earlier), return_inverse=True, return_counts=True)
             often = counts > 1
@@ -139,7 +145,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n), pa.array(ids[tree])],
                                              ["node", "n_links", "next"])
 
-    met = in_blocks(nodes.mapInArrow(decode, "cap long, node long, copies long, unit binary, caps binary"),
+    met = in_blocks(nodes.mapInArrow(decode, "cap long, node long, copies long, values binary, earlier binary"),
                     "cap", "node")
     path = fresh_work_dir(spark, "vectors", "links")
     met.mapInArrow(compare, "node long, n_links long, next long").where(

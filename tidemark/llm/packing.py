@@ -11,7 +11,7 @@ def pack(values: np.ndarray, kind: str = "<u4") -> bytes:
 
     kind = np.dtype(kind)
     planes = np.ascontiguousarray(values, dtype=kind).view(np.uint8).reshape(-1, kind.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(planes.tobytes(), 6)
 
 
 def unpack(packed: bytes, kind: str = "<u4") -> np.ndarray:

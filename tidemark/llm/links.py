@@ -20,14 +20,20 @@ def in_blocks(members: DataFrame, key: str, member: str) -> DataFrame:
     Adds ``row_block`` and ``column_block``. A bucket of up to :data:`BLOCK`
     members is one block. A larger one is cut into k parts, and blocks compare
     each two parts, for which every member is copied k times; so no task holds a
-    whole hot bucket. Buckets with one member are dropped. Rows come sorted by
-    block.
+    whole hot bucket. Rows come sorted by block.
+
+    ``members`` is evaluated twice. The first time only finds the large buckets,
+    at most one for every :data:`BLOCK` members, which are written to the
+    cluster's shared folder; as long as they are few, Spark joins them without
+    another shuffle of the members.
     """
-    sizes = members.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("_parts"),
-                                     F.count(F.lit(1)).alias("_size")).where("_size > 1")
-    part = F.pmod(F.xxhash64(member), F.col("_parts"))
-    return (members.join(sizes.drop("_size"), key).withColumn("_part", part)
-            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+    path = fresh_work_dir(members.sparkSession, "large_buckets")
+    (members.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("_parts"))
+     .where("_parts > 1").write.parquet(path))
+    large = members.sparkSession.read.schema(f"{key} long, _parts long").parquet(path)
+    parts = F.coalesce("_parts", F.lit(1).cast("long"))
+    return (members.join(large, key, "left").withColumn("_part", F.pmod(F.xxhash64(member), parts))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
             .withColumns({"row_block": F.least("_part", "_other"),
                           "column_block": F.greatest("_part", "_other"),
                           "in_rows": F.col("_part") <= F.col("_other")})

@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                 yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))],
                                                  ["a", "b"])
 
-    second = written(in_blocks(placed.join(open_keys, "key", "left_semi"), "key", "node")
+    second = written(in_blocks(written(placed.join(open_keys, "key", "left_semi"), "open"), "key", "node")
                      .mapInArrow(across, "a long, b long").distinct()
                      .join(first, ["a", "b"], "left_anti"), "second")
     if not second.isEmpty():

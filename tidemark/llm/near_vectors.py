@@ -102,6 +102,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
     fit.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("vec_id").alias("copies")).write.parquet(path)
     nodes = spark.read.schema("vector array<double>, node long, copies long").parquet(path)
     threshold, n_caps = cap_threshold(max(nodes.count(), 2 * IN_CAP + 2), cosine)
+    number = "<u4" if n_caps < 2**31 else "<i8"
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 512) for b in batches for k in range(0, b.num_rows, 512)):
@@ -116,7 +117,8 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
                     [pa.array(np.concatenate(caps) * 4096 + dims % 4096), own["node"].take(pa.array(rows)),
                      own["copies"].take(pa.array(rows)),
                      pa.array([v.tobytes() for v in vectors.astype(stored)], pa.binary()).take(pa.array(rows)),
-                     pa.array([c[:k].tobytes() for c in caps for k in range(len(c))], pa.binary())],
+                     pa.array([c[:k].tobytes() for c in (c.astype(number) for c in caps) for k in range(len(c))],
+                              pa.binary())],
                     ["cap", "node", "copies", "values", "earlier"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +131,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
             if not linked.any():
                 continue
             # Leave out pairs that share an earlier cap: those are counted there.
-            earlier = [np.frombuffer(c, np.int64) for c in block["earlier"].to_pylist()]
+            earlier = [np.frombuffer(c, number) for c in block["earlier"].to_pylist()]
             owner = np.repeat(np.arange(len(ids)), [len(c) for c in earlier])
             names, place, counts = np.unique(np.concatenate(earlier), return_inverse=True, return_counts=True)
             often = counts > 1

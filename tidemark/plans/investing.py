@@ -450,10 +450,12 @@ def _new_dir(spark: SparkSession, root: str, *parts: str) -> str:
     return fresh_work_dir(spark, "investing", stable_token(root), *parts)
 
 
-def dividend_event_panel(spark: SparkSession, root: str, width: int = 42) -> DataFrame:
-    """The event panel, written by ticker."""
+def dividend_event_panel(spark: SparkSession, root: str, width: int = 42,
+                         benchmark: int | None = None) -> DataFrame:
+    """The event panel, written by ticker. ``benchmark`` is the company_id to
+    compare with (default: the company flagged is_index)."""
     companies, dividends, prices = _tables(spark, root, "companies", "dividends", "daily_prices")
-    return land(event_price_panel(companies, dividends, prices, width).select(*PANEL_COLUMNS),
+    return land(event_price_panel(companies, dividends, prices, width, benchmark).select(*PANEL_COLUMNS),
                 _new_dir(spark, root, "panel"), ["ticker"])
 
 

@@ -75,14 +75,18 @@ def stoppage_bookings(t: Tournament) -> DataFrame:
 
 
 def one_goal_wins(t: Tournament) -> DataFrame:
-    """Matches won by exactly one goal in normal play."""
-    w = t.match_details.alias("w")
-    lo = t.match_details.alias("l")
-    pairs = w.join(lo, (F.col("w.match_no") == F.col("l.match_no"))
-                   & (F.col("w.team_id") != F.col("l.team_id")))
-    return pairs.where((F.col("w.win_lose") == "W") & (F.col("w.decided_by") == "N")
-                       & (F.col("w.goal_score") - F.col("l.goal_score") == 1)) \
-                .agg(F.count(F.lit(1)).alias("matches"))
+    """Matches won by exactly one goal in normal play.
+
+    The two sides of a match meet in one aggregate, so the table is read once.
+    """
+    sides = (t.match_details.where(F.col("match_no").isNotNull()).groupBy("match_no")
+              .agg(F.collect_list(F.struct("team_id", "win_lose", "decided_by", "goal_score"))
+                    .alias("sides")))
+    winners = F.filter("sides", lambda w: (w["win_lose"] == "W") & (w["decided_by"] == "N"))
+    by_one = F.transform(winners, lambda w: F.size(F.filter(
+        "sides", lambda o: (o["team_id"] != w["team_id"]) & (w["goal_score"] - o["goal_score"] == 1))))
+    wins = F.aggregate(by_one, F.lit(0), lambda total, n: total + n)
+    return sides.agg(F.coalesce(F.sum(wins), F.lit(0).cast("long")).alias("matches"))
 
 
 def shootout_venues(t: Tournament) -> DataFrame:
@@ -142,14 +146,16 @@ def scoring_defenders(t: Tournament) -> DataFrame:
 
 def bookings_by_referee(t: Tournament, count_unmatched: bool = False) -> DataFrame:
     """Bookings per referee, counting booking rows; a referee without
-    bookings has 0 (1 with ``count_unmatched``, as a row count would give)."""
-    m = t.match_mast.select("match_no", "referee_id")
-    b = t.player_booked.select("match_no", F.lit(1).alias("_b"))
-    rows = (t.referee_mast.select("referee_id", "referee_name")
-             .join(m, "referee_id", "left").join(b, "match_no", "left"))
-    n = F.count(F.lit(1)) if count_unmatched else F.count("_b")
-    return (rows.groupBy("referee_id", "referee_name").agg(n.alias("bookings"))
-                .orderBy(F.col("bookings").desc(), F.col("referee_id")))
+    bookings has 0 (``count_unmatched`` counts 1 for each match without any, and
+    for a referee without matches, as a row count would give)."""
+    missing = F.lit(int(count_unmatched)).cast("long")
+    per_match = t.player_booked.groupBy("match_no").agg(F.count(F.lit(1)).alias("_n"))
+    counts = (t.match_mast.select("match_no", "referee_id").join(per_match, "match_no", "left")
+               .groupBy("referee_id").agg(F.sum(F.coalesce("_n", missing)).alias("_n")))
+    return (t.referee_mast.select("referee_id", "referee_name").join(counts, "referee_id", "left")
+             .groupBy("referee_id", "referee_name")
+             .agg(F.sum(F.coalesce("_n", missing)).alias("bookings"))
+             .orderBy(F.col("bookings").desc(), F.col("referee_id")))
 
 
 def top_booking_referees(t: Tournament) -> DataFrame:
@@ -158,9 +164,11 @@ def top_booking_referees(t: Tournament) -> DataFrame:
 
 
 def referee_venue_matches(t: Tournament) -> DataFrame:
-    return (t.match_mast.join(t.referee_mast.select("referee_id", "referee_name"), "referee_id")
-             .join(t.soccer_venue, "venue_id")
-             .groupBy("referee_name", "venue_name").agg(F.count(F.lit(1)).alias("matches")))
+    """Matches per referee and venue name, counted by id before the names are attached."""
+    counts = t.match_mast.groupBy("referee_id", "venue_id").agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.join(t.referee_mast.select("referee_id", "referee_name"), "referee_id")
+                  .join(t.soccer_venue, "venue_id")
+                  .groupBy("referee_name", "venue_name").agg(F.sum("_n").alias("matches")))
 
 
 def top_assistant_country(t: Tournament) -> DataFrame:

@@ -91,6 +91,18 @@ def test_near_vectors_match_brute_force(spark):
         assert (r.n_links, r.component_id) == (n, want[r.vec_id])
 
 
+@pytest.mark.parametrize("dims", [2, 64])
+def test_near_vectors_share_a_cap_among_a_million(dims):
+    rnd = np.random.default_rng(5)
+    a, other = rnd.normal(size=(2, 2000, dims))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    other -= (a * other).sum(axis=1, keepdims=True) * a
+    b = 0.95 * a + (1 - 0.95 ** 2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    plan = near_vectors.cap_threshold(1_000_000, 0.95)
+    missed = [not np.intersect1d(x, y).size for x, y in zip(near_vectors._caps(a, *plan), near_vectors._caps(b, *plan))]
+    assert sum(missed) <= 2
+
+
 def test_repeated_passages_stay_where_they_stand_first(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\n\nb\nc\nd\ny"), (3, "a\nb"), (4, None), (5, ""), (6, "b\nc\nd"),
             (1, "a\nb\nc\nd"), (None, "q\nr\ns"), (7, "z\nz\nz\nz")]

@@ -1,16 +1,18 @@
 """Near-duplicate embeddings: vectors meet in spherical caps around many random directions.
 
 A cap holds the vectors whose product with its direction exceeds a threshold.
-Directions are combinations of a few short random vectors, one for each section
-of the dimensions. The caps that hold a vector are listed by extending only
-those combinations that can still reach the threshold, so there may be far more
-caps than anyone could test one by one.
+Directions are the sums of two random vectors, one from each half of a code. The
+caps that hold a vector are listed from those halves that can still reach the
+threshold, so there may be far more caps than anyone could test one by one.
+Caps of one code are alike, and a pair may lie in none of them; so there are many
+codes, drawn independently.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from math import erfc, exp, pi, sqrt
+from functools import lru_cache
+from math import ceil, erfc, exp, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,9 @@ from tidemark.sources.tables import read_table
 
 #: Caps that two vectors just alike enough share on average, and vectors in a cap.
 SHARED, IN_CAP = 28, 16
-#: Random vectors for a section, at most.
-CODE_SIZE = 1024
+#: Independent codes. Two vectors just alike enough share no cap of a code up to 3 times in 4, whatever their
+#: dimensions, and so no cap at all fewer than once in 10,000 times.
+CODES = 32
 
 
 def cap_threshold(n_vectors: int, cosine: float) -> tuple[float, int]:
@@ -50,28 +53,37 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
 
 
+def _code_size(n_caps: int) -> int:
+    """Random vectors in each half of a code, so that all codes together have ``n_caps`` caps."""
+    return ceil(sqrt(n_caps / CODES))
+
+
+@lru_cache(maxsize=2)
+def _codes(dims: int, size: int) -> np.ndarray:
+    """Both halves of every code: an array of codes, halves, dimensions and random vectors."""
+    return np.random.default_rng(dims).normal(scale=sqrt(0.5), size=(CODES, 2, dims, size)).astype(np.float32)
+
+
 def _caps(vectors: np.ndarray, threshold: float, n_caps: int) -> list[np.ndarray]:
     """The numbers of the caps that hold each unit vector, ascending."""
-    dims = vectors.shape[1]
-    n_sections = 2
-    while n_caps > CODE_SIZE ** n_sections:
-        n_sections += 1
-    n_sections = min(n_sections, dims)
-    size = int(np.ceil(n_caps ** (1 / n_sections)))
-    sections = np.array_split(np.arange(dims), n_sections)
-    random = np.random.default_rng(dims)
-    scores = [vectors[:, s] @ random.normal(size=(len(s), size)) for s in sections]
-    most = [s.max(axis=1) for s in scores]
-    found = []
-    for row in range(len(vectors)):
-        sums, caps = np.zeros(1), np.zeros(1, np.int64)
-        for k, section in enumerate(scores):
-            needed = threshold - sum(m[row] for m in most[k + 1:])
-            longer = sums[:, None] + section[row]
-            i, j = np.nonzero(longer >= needed)
-            sums, caps = longer[i, j], caps[i] * size + j
-        found.append(np.sort(caps))
-    return found
+    size = _code_size(n_caps)
+    vectors = vectors.astype(np.float32)
+    owners, caps = [], []
+    for code, (left, right) in enumerate(_codes(vectors.shape[1], size)):
+        left, right = vectors @ left, vectors @ right
+        row, i = np.nonzero(left >= threshold - right.max(axis=1, keepdims=True))
+        other, j = np.nonzero(right >= threshold - left.max(axis=1, keepdims=True))
+        # Each candidate on the left meets all those on the right of its vector.
+        counts = np.bincount(other, minlength=len(vectors))
+        first, times = (np.cumsum(counts) - counts)[row], counts[row]
+        place = np.arange(times.sum()) + np.repeat(first - np.cumsum(times) + times, times)
+        row, i, j = np.repeat(row, times), np.repeat(i, times), j[place]
+        held = left[row, i] + right[row, j] >= threshold
+        owners.append(row[held])
+        caps.append((code * size + i[held]) * size + j[held])
+    owner, cap = np.concatenate(owners), np.concatenate(caps)
+    order = np.lexsort((cap, owner))
+    return np.split(cap[order], np.cumsum(np.bincount(owner, minlength=len(vectors)))[:-1])
 
 
 def near_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -85,8 +97,8 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
     aren't compared.
 
     Equal vectors are one node from the start. Pairs are found by shared caps and
-    then computed exactly: no link is false, and by :data:`SHARED` fewer than one in
-    ten thousand is missed. A pair counts in its first common cap only, and
+    then computed exactly: no link is false, and by :data:`SHARED` and :data:`CODES`
+    fewer than one in ten thousand is missed. A pair counts in its first common cap only, and
     leaves it as part of sums and of a spanning forest, never as a row.
     """
     spark = embeddings.sparkSession
@@ -102,7 +114,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
     fit.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("vec_id").alias("copies")).write.parquet(path)
     nodes = spark.read.schema("vector array<double>, node long, copies long").parquet(path)
     threshold, n_caps = cap_threshold(max(nodes.count(), 2 * IN_CAP + 2), cosine)
-    number = "<u4" if n_caps < 2**31 else "<i8"
+    number = "<u4" if CODES * _code_size(n_caps) ** 2 < 2**32 else "<i8"
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(k, 512) for b in batches for k in range(0, b.num_rows, 512)):

@@ -114,6 +114,29 @@ def test_repeated_passages_stay_where_they_stand_first(spark):
     assert got.count() == len(rows)
 
 
+def test_fifty_repeated_words_go_wherever_lines_break(spark):
+    rnd = random.Random(6)
+    word = iter(f"w{rnd.random()}" for _ in range(5000))
+    passage, short, own = [[next(word) for _ in range(n)] for n in (50, 49, 900)]
+    texts = [own[:60] + passage + own[60:90] + short, own[100:130] + passage + own[130:160] + short,
+             own[200:203] + passage, passage + short + own[300:302], own[400:460] + ["x"] * 120 + own[460:470],
+             own[20:60] + passage[:30], passage]
+    rows = [(k, " ".join(t[:20 + k]) + "\n" + " ".join(t[20 + k:])) for k, t in enumerate(texts)]
+    seen, want = set(), {}
+    for k, text in sorted(rows):
+        words, cut = text.split(), set()
+        for at in range(len(words) - 49):
+            run = tuple(words[at:at + 50])
+            if run in seen:
+                cut |= set(range(at, at + 50))
+            seen.add(run)
+        want[k, len(words)] = [w for at, w in enumerate(words) if at not in cut]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(
+        [(k, t, len(t.split())) for k, t in rows], "doc_id long, text string, n int")).collect()
+    assert {(r.doc_id, r.n): r.text.split() for r in got} == want
+    assert len(want[1, 159]) == 109 and len(want[4, 190]) == 71 and want[6, 50] == []
+
+
 def test_only_maximal_conversations_are_formatted(spark):
     # Made-up chats: 2 continues 1, 3 equals 2, 4 differs in its first turn.
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "bot", "yes"), (3, 0, "user", "hi"),

@@ -1,12 +1,22 @@
-"""Passages that repeat across documents, found by three-line windows and cut from later ones."""
+"""Passages that repeat across documents, cut from later ones: three lines or more, or 50 words or more.
+
+Lines are found by three-line windows. Words are found wherever the passage
+begins and ends: each window of 50 words is marked by the smallest hash of five
+words in it, so neighbouring windows mostly have the same mark and travel as one run.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from tidemark.session import fresh_work_dir
 from tidemark.sources.tables import read_table
 
 WINDOW = 3
+#: Words in a row that make a passage, and words that are hashed together to mark it.
+PASSAGE, GRAM = 50, 5
+#: White space between words.
+_SPACES = " \t\n\x0b\f\r"
 
 
 def _document_key() -> list[Column]:
@@ -37,16 +47,100 @@ def line_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         F.xxhash64(*[p["g"] for p in parts]).alias("g"))
 
 
+def _words(docs: DataFrame) -> DataFrame:
+    return docs.select(*_document_key(), F.split(F.rtrim("text", F.lit(_SPACES)), r"\s+").alias("words")).where(
+        F.size("words") >= PASSAGE)
+
+
+def _hashes(first: Column, n: Column | int) -> list[Column]:
+    """Two hashes that together identify ``n`` words."""
+    words = F.slice("words", first, n)
+    return [F.xxhash64(words).alias("h"), F.xxhash64(F.lit(WINDOW), words).alias("g")]
+
+
+def _later(places: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose ``keys`` an earlier ``place`` has."""
+    repeated = (places.groupBy(*keys).agg(F.min("place").alias("earliest"), F.max("place").alias("other"))
+                .where(F.col("earliest") != F.col("other")).drop("other"))
+    return places.join(repeated, keys).where(~F.col("place").eqNullSafe(F.col("earliest")))
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """The words that belong to a run of :data:`PASSAGE` words which stands at an earlier place, too.
+
+    Returns ``_doc, _version`` and ``_cuts``: first and last word of each stretch, from 1 and in order.
+
+    Runs of windows with one mark are compared as a whole first. Only where runs
+    with the same mark differ, the first of each kind is compared window by window.
+    """
+    spark = docs.sparkSession
+    span = PASSAGE - GRAM + 1
+    marked = _words(docs).withColumn("grams", F.transform(
+        F.sequence(F.lit(1), F.size("words") - GRAM + 1), lambda at: F.xxhash64(F.slice("words", at, GRAM))))
+    marked = marked.withColumn("marks", F.transform(
+        F.sequence(F.lit(1), F.size("grams") - span + 1), lambda at: F.array_min(F.slice("grams", at, span))))
+    marked = marked.withColumn("starts", F.filter(
+        F.sequence(F.lit(1), F.size("marks")),
+        lambda at: (at == 1) | (F.get("marks", at - 1) != F.get("marks", at - 2))))
+    runs = marked.select("_doc", "_version", "words", "marks", F.explode(F.transform("starts", lambda at, k: F.struct(
+        at.alias("at"), (F.coalesce(F.get("starts", k + 1), F.size("marks") + 1) - at).alias("n")))).alias("run"))
+    path = fresh_work_dir(spark, "passages", "runs")
+    runs.select(F.struct("_doc", "_version", "run.at").alias("place"), "run.n",
+                F.get("marks", F.col("run.at") - 1).alias("mark"),
+                *_hashes(F.col("run.at"), F.col("run.n") + PASSAGE - 1)).write.parquet(path)
+    runs = spark.read.parquet(path)
+
+    kinds = runs.groupBy("mark", "h", "g").agg(F.min("place").alias("place"), F.first("n").alias("n"))
+    # A mark that lasts longer than its five words stay in the window stands there twice.
+    unclear = kinds.groupBy("mark").agg(F.count("h").alias("kinds"), F.max("n").alias("longest")).where(
+        (F.col("kinds") > 1) | (F.col("longest") > span)).select("mark")
+    compared = kinds.join(unclear, "mark", "left_semi").groupBy("place._doc", "place._version").agg(
+        F.collect_list(F.struct("place.at", "n")).alias("runs")).withColumnsRenamed({"_doc": "_d", "_version": "_v"})
+    windows = (_words(docs).dropDuplicates(["_doc", "_version"])
+               .join(compared, F.col("_doc").eqNullSafe(F.col("_d")) & (F.col("_version") == F.col("_v")))
+               .select("_doc", "_version", "words", F.explode(F.flatten(F.transform(
+                   "runs", lambda r: F.sequence(r["at"], r["at"] + r["n"] - 1)))).alias("at"))
+               .select(F.struct("_doc", "_version", "at").alias("place"), F.lit(1).alias("n"),
+                       *_hashes(F.col("at"), PASSAGE)))
+    path = fresh_work_dir(spark, "passages", "windows")
+    windows.write.parquet(path)
+    found = _later(runs, ["mark", "h", "g"]).select("place", "n").union(
+        _later(spark.read.parquet(path), ["h", "g"]).select("place", "n"))
+
+    # Stretches that overlap or touch become one.
+    before = Window.partitionBy("_doc", "_version").orderBy("at", "end").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (found.select("place.*", (F.col("place.at") + F.col("n") + PASSAGE - 2).alias("end"))
+                 .withColumn("reached", F.max("end").over(before)))
+    opens = F.col("reached").isNull() | (F.col("at") > F.col("reached") + 1)
+    return (stretches.groupBy("_doc", "_version")
+            .agg(F.array_sort(F.collect_list(F.when(opens, F.struct("at", "reached")))).alias("opens"),
+                 F.max("end").alias("end"))
+            .select("_doc", "_version", F.transform("opens", lambda o, k: F.struct(
+                o["at"].alias("first"), F.coalesce(F.get("opens", k + 1)["reached"], F.col("end")).alias("last")))
+                    .alias("_cuts")))
+
+
+def _without_words(pieces: Column, cuts: Column) -> Column:
+    """The text of ``pieces`` without ``cuts``; line breaks stay, so that lines keep their numbers."""
+    def text(first: Column, last: Column) -> Column:
+        return F.array_join(F.slice(pieces, first, last - first + 1), "")
+
+    parts = F.transform(cuts, lambda cut, k: F.concat(
+        text(F.coalesce(F.get(cuts, k - 1)["last"], F.lit(0)) + 1, cut["first"] - 1),
+        F.regexp_replace(text(cut["first"], cut["last"]), r"[^\n]+", "")))
+    return F.concat(F.array_join(parts, ""), text(F.element_at(cuts, -1)["last"] + 1, F.size(pieces)))
+
+
 def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with later copies of repeated passages cut from ``text``.
 
     A run of ``window`` non-blank lines that stands at several places stays at
     the first (lowest ``doc_id``, then line) and goes everywhere else;
-    overlapping runs merge, so a longer repeated passage goes as a whole. All
-    rows and columns stay, and ``lines_removed`` counts what went (it replaces a
-    column of that name). Texts that are null, empty or have fewer than
-    ``window`` non-blank lines stay as they are; rows that repeat both id and
-    text are one document and lose nothing to each other.
+    overlapping runs merge, so a longer repeated passage goes as a whole. So does
+    a run of :data:`PASSAGE` words, wherever its lines break. All rows and columns
+    stay, and ``lines_removed`` counts the lines that went as a whole (it replaces
+    a column of that name). Texts that are null or empty stay as they are; rows
+    that repeat both id and text are one document and lose nothing to each other.
 
     Frequent passages are reduced to one row per task before they meet, and only
     hashes and line numbers are joined until the texts are cut.
@@ -60,17 +154,28 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                .select("place._doc", "place._version",
                        F.explode(F.sequence("place.line", "last_line")).alias("line"))
                .groupBy("_doc", "_version").agg(F.collect_set("line").alias("_gone")))
+    cuts = repeated_words(docs)
+    gone = covered.select("*", F.lit(None).cast(cuts.schema["_cuts"].dataType).alias("_cuts")).unionByName(
+        cuts, allowMissingColumns=True).groupBy("_doc", "_version").agg(
+        F.first("_gone", ignorenulls=True).alias("_gone"), F.first("_cuts", ignorenulls=True).alias("_cuts"))
     own = [c for c in docs.columns if c != "lines_removed"]
-    # The lines travel in place of the text, so that it is split once per document.
-    listed = docs.select(*[c for c in own if c != "text"], F.col("doc_id").alias("_id"),
-                         F.xxhash64("text").alias("_text_version"), F.split("text", "\n").alias("_lines"))
-    joined = listed.join(covered, F.col("_id").eqNullSafe(F.col("_doc"))
+    listed = docs.select(*own, F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_version"))
+    joined = listed.join(gone, F.col("_id").eqNullSafe(F.col("_doc"))
                          & (F.col("_text_version") == F.col("_version")), "left")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
-    text = F.when(F.col("_gone").isNull(), F.array_join("_lines", "\n", "")).otherwise(
-        F.array_join(F.transform(kept, lambda at: F.get("_lines", at)), "\n"))
+    # Each word with the white space after it.
+    joined = joined.withColumn("_pieces", F.when(F.col("_cuts").isNotNull(), F.split("text", r"(?<=\s)(?=\S)")))
+    joined = joined.withColumn("_lines", F.when(F.col("_version").isNotNull(), F.arrays_zip(
+        F.split("text", "\n").alias("old"), F.split(F.coalesce(
+            _without_words(F.col("_pieces"), F.col("_cuts")), "text"), "\n").alias("new"))))
+
+    def blank(line: Column) -> Column:
+        return F.trim(F.translate(line, "\t\r", "  ")) == ""
+
+    joined = joined.withColumn("_kept", F.filter("_lines", lambda line, at: ~(
+        F.coalesce(F.array_contains("_gone", at), F.lit(False)) | (blank(line["new"]) & ~blank(line["old"])))))
+    text = F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept.new", "\n"))
     return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in own],
-                         F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"))
+                         F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).alias("lines_removed"))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "tidemark", master: str | None = None,
@@ -71,6 +71,24 @@ def fresh_work_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def landed(frame: DataFrame, *parts: str) -> DataFrame:
+    """``frame``, written to a new folder below the shared checkpoint root and read again.
+
+    A lost executor then costs no earlier step. Spark removes the shuffle files behind
+    the written rows at once, so a job of many steps needs no more disk than its largest one.
+    """
+    spark = frame.sparkSession
+    path = fresh_work_dir(spark, *parts)
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def stable_token(text: str) -> str:
     """A short stable name for a path, used to key work folders by input."""
     import hashlib

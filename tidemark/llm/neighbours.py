@@ -27,7 +27,7 @@ LIST, FOLLOWED = 32, 12
 #: Rounds end when fewer than this share of the followed entries is left, or after so many.
 SETTLED, ROUNDS = 0.1, 8
 #: Links of a vector that queries can follow, length of a query's list, and links followed at once and in all.
-LINKS, FOUND, BEAM, HOPS = 24, 96, 24, 5
+LINKS, FOUND, BEAM, HOPS = 24, 128, 32, 6
 
 #: An entry of a list: a vector, how near it is, and whether it was followed.
 ENTRY = np.dtype([("id", "<i8"), ("near", "<f4"), ("old", "u1")])

@@ -25,9 +25,11 @@ TREES, BLOCK, SAMPLE = 8, 4096, 16384
 #: Length of a vector's list, and how many of a list's new entries are followed in a round.
 LIST, FOLLOWED = 32, 12
 #: Rounds end when fewer than this share of the followed entries is left, or after so many.
-SETTLED, ROUNDS = 0.1, 8
-#: Links of a vector that queries can follow, length of a query's list, and links followed at once and in all.
-LINKS, FOUND, BEAM, HOPS = 24, 128, 32, 6
+SETTLED, ROUNDS = 0.25, 8
+#: Links from a vector to the nearest in its list, and to others that have it in theirs. Queries follow both.
+LINKS, BACK = 22, 10
+#: Length of a query's list, vectors whose links are followed at once, and how often.
+FOUND, BEAM, HOPS = 128, 32, 6
 
 #: An entry of a list: a vector, how near it is, and whether it was followed.
 ENTRY = np.dtype([("id", "<i8"), ("near", "<f4"), ("old", "u1")])
@@ -276,11 +278,18 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20) ->
     def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat, counts = _flat(batch["found"], ENTRY)
-            at = np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts) < LINKS
+            place = np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch["node"].to_numpy(), counts)[at]), pa.array(flat["id"][at])], ["center", "node"])
-
-    linked = landed(graph.mapInArrow(links, "center long, node long").join(codes.select("node", "code"), "node")
+                [pa.array(np.repeat(batch["node"].to_numpy(), counts)), pa.array(flat["id"]), pa.array(place)],
+                ["center", "node", "place"])
+
+    listed = graph.mapInArrow(links, "center long, node long, place long")
+    # Vectors that are in nobody's list can be reached from those in their own.
+    some = Window.partitionBy("center").orderBy(F.xxhash64("center", "node"))
+    back = (listed.select(F.col("node").alias("center"), F.col("center").alias("node"))
+            .withColumn("place", F.row_number().over(some)).where(F.col("place") <= BACK))
+    linked = landed(listed.where(F.col("place") < LINKS).union(back).select("center", "node").distinct()
+                    .join(codes.select("node", "code"), "node")
                     .groupBy("center").agg(F.collect_list(F.struct("node", "code")).alias("links")), "graph")
     asked = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "vector").distinct().join(
         places.select("vector", "node"), "vector").select("query_id", "node")
@@ -306,7 +315,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20) ->
             follow, "node long, found binary")
         state = landed(_merged(state.drop("next").unionByName(answers, allowMissingColumns=True), FOUND, BEAM), "search")
 
-    def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def nearest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flat, counts = _flat(batch["found"], ENTRY)
             at = np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts) < 2 * k
@@ -318,7 +327,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20) ->
             products = np.einsum("nd,nd->n", padded(batch["vector"]), padded(batch["of_query"]))
             yield pa.RecordBatch.from_arrays([batch["query"], batch["ids"], pa.array(products)], ["query", "ids", "score"])
 
-    pairs = state.mapInArrow(listed, "query long, node long").union(
+    pairs = state.mapInArrow(nearest, "query long, node long").union(
         state.select("node", "node")).distinct()
     of_query = places.select(F.col("node").alias("query"), F.col("vector").alias("of_query"))
     scored = (pairs.join(places, "node").join(of_query, "query").select("query", "ids", "vector", "of_query")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.session import fresh_work_dir
+from tidemark.session import fresh_work_dir, landed
 
 #: Members of a bucket that one task compares with each other, or with as many others.
 BLOCK = 2048
@@ -69,6 +69,19 @@ def sides(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(rows), np.flatnonzero(~rows)
 
 
+def forest(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
+    """For each member another one, so that these links alone connect what ``linked`` connects."""
+    label = np.arange(size)
+    while True:
+        before = label.copy()
+        low = np.where(linked, label[columns], size).min(axis=1, initial=size)
+        np.minimum.at(label, rows, low)
+        low = np.where(linked, label[rows][:, None], size).min(axis=0, initial=size)
+        np.minimum.at(label, columns, low)
+        if (label == before).all():
+            return label
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node that can be reached over the edges ``a, b``.
 
@@ -78,13 +91,9 @@ def components(edges: DataFrame) -> DataFrame:
     number of steps grows with the logarithm of its size. Steps are written to
     the cluster's shared folder.
     """
-    spark = edges.sparkSession
-
     def written(frame: DataFrame) -> tuple[DataFrame, tuple]:
-        path = fresh_work_dir(spark, "links")
-        frame.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-                                     ).distinct().write.parquet(path)
-        frame = spark.read.schema("a long, b long").parquet(path)
+        frame = landed(frame.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+                                                    ).distinct(), "links")
         return frame, tuple(frame.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
     edges, state = written(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))

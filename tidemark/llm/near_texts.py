@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm import spans
-from tidemark.llm.links import blocks, components, in_blocks, sides
-from tidemark.session import fresh_work_dir
+from tidemark.llm.links import blocks, components, forest, in_blocks, sides
+from tidemark.session import landed
 from tidemark.sources.tables import read_table
 
 #: Bands and samples in a band: two texts alike to 0.8 share no band once in a million pairs.
@@ -90,12 +90,31 @@ def _shingle_sets(size: int):
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in spans.pieces(batches):
             hashes, at = shingles(piece["text"], size)
-            own = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(at, at[1:])]
-            yield pa.RecordBatch.from_arrays([piece["doc_id"], pa.array(own, pa.list_(pa.int64()))],
-                                             ["node", "shingles"])
+            own = [np.unique(hashes[a:b]).tobytes() for a, b in zip(at, at[1:])]
+            yield pa.RecordBatch.from_arrays([piece["family"], piece["node"], pa.array(own, pa.binary())],
+                                             ["family", "node", "shingles"])
     return sets
 
 
+def shared_shingles(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``rows`` has in common with each of ``columns``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = (np.cumsum(often > 1) - 1)[place]
+    kept = often[place] > 1
+    owner, number = owner[kept], number[kept]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    total = np.zeros((len(rows), len(columns)), np.int64)
+    width = 4096
+    for start in range(0, number[-1] + 1 if len(number) else 0, width):
+        some = slice(*np.searchsorted(number, [start, start + width]))
+        held = np.zeros((len(sets), width), np.float32)
+        held[owner[some], number[some] - start] = 1
+        total += (held[rows] @ held[columns].T).astype(np.int64)
+    return total
+
+
 def most_flips(similarity: float) -> int:
     """Bits in which the sketches of texts that are alike may differ, with six deviations to spare."""
     samples = BANDS * ROWS
@@ -117,85 +136,74 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     that share a ``doc_id`` are one document with several texts.
 
     Documents with equal sets are one node from the start. In each bucket, all
-    nodes are first compared with one of them, picked at random. Only where this
-    leaves a bucket in several components, the nodes of different components are
-    compared with each other, by their sketches first. So a large group of copies
-    costs a few comparisons for each member, and yet no link is passed over.
+    nodes are first compared with one of them, picked at random, by their sketches.
+    Only where this leaves a bucket in several families, the nodes of different
+    families are compared, too. Full sets then travel once, to the other members of
+    the family. Both comparisons return links that connect their members and
+    no others, so what is written grows with the documents, not with their pairs.
     """
-    spark = docs.sparkSession
-
-    def written(frame: DataFrame, name: str) -> DataFrame:
-        path = fresh_work_dir(spark, "near", name)
-        frame.write.parquet(path)
-        return spark.read.schema(frame.schema).parquet(path)
-
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = written(texts.mapInArrow(
+    sketches = landed(texts.mapInArrow(
         _sketches(shingle), "doc_id long, n_shingles long, digest array<long>, bands array<long>, "
-                            "sketch array<long>"), "sketches")
-    nodes = (sketches.where("doc_id is not null and n_shingles > 0").groupBy("digest")
-             .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
-                  F.first("sketch").alias("sketch")))
-    nodes = written(nodes, "nodes")
+                            "sketch array<long>"), "near", "sketches")
+    nodes = landed(sketches.where("doc_id is not null and n_shingles > 0").groupBy("digest")
+                   .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
+                        F.first("sketch").alias("sketch")), "near", "nodes")
     buckets = nodes.select("node", "sketch", F.posexplode("bands").alias("band", "key")).select(
         "node", "sketch", F.xxhash64("band", "key").alias("key"))
 
-    def alike(pairs: DataFrame, known: DataFrame) -> DataFrame:
-        """The pairs ``a, b`` whose full sets are alike enough."""
-        left = known.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-        right = known.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-        both = F.size(F.array_intersect("of_a", "of_b"))
-        return (pairs.join(left, "a").join(right, "b")
-                .where(both * 100 >= (F.size("of_a") + F.size("of_b") - both) * percent)
-                .select("a", "b").distinct())
-
-    def full_sets(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        return written(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
-            _shingle_sets(shingle), "node long, shingles array<long>"), "sets")
-
     limit = most_flips(percent / 100)
     picked = buckets.groupBy("key").agg(
         F.min_by(F.struct("node", "sketch"), F.xxhash64("key", "node")).alias("picked"),
         F.count(F.lit(1)).alias("n")).where("n > 1")
     flips = sum((F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("picked.sketch", F.lit(k))))
                  for k in range(SKETCH // 64)), F.lit(0))
-    first = written(buckets.join(picked, "key").where(F.col("node") != F.col("picked.node"))
-                    .where(flips <= limit)
-                    .select(F.greatest("node", "picked.node").alias("a"),
-                            F.least("node", "picked.node").alias("b")).distinct(), "first")
-    links = written(alike(first, full_sets(first)), "links")
-
-    found = components(links)
-    placed = (buckets.join(found, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    first = landed(buckets.join(picked, "key").where(F.col("node") != F.col("picked.node"))
+                   .where(flips <= limit).select(F.col("node").alias("a"), F.col("picked.node").alias("b"))
+                   .distinct(), "near", "first")
+
+    placed = buckets.join(components(first), "node", "left").withColumn("family", F.coalesce("component", "node"))
+    open_keys = (placed.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"))
                  .where("low < high").select("key"))
 
     def across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of different components in a bucket whose sketches are close."""
+        """Links between the families of a bucket that have members with close sketches."""
         for block in blocks(batches, "key"):
             rows, columns = sides(block)
-            ids, part = block["node"].to_numpy(), block["component"].to_numpy()
+            ids, family = block["node"].to_numpy(), block["family"].to_numpy()
             sketch = block["sketch"].flatten().to_numpy().reshape(len(ids), -1).view(np.uint64)
+            close = np.empty((len(rows), len(columns)), bool)
             for start in range(0, len(rows), 256):
                 some = rows[start:start + 256]
                 apart = sum(np.bitwise_count(sketch[some, k][:, None] ^ sketch[columns, k]).astype(np.int16)
                             for k in range(sketch.shape[1]))
-                i, j = np.nonzero((apart <= limit) & (part[some][:, None] != part[columns]))
-                a, b = ids[some[i]], ids[columns[j]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))],
+                close[start:start + 256] = (apart <= limit) & (family[some][:, None] != family[columns])
+            if close.any():
+                yield pa.RecordBatch.from_arrays([block["node"], pa.array(ids[forest(close, rows, columns, len(ids))])],
                                                  ["a", "b"])
 
-    second = written(in_blocks(written(placed.join(open_keys, "key", "left_semi"), "open"), "key", "node")
-                     .mapInArrow(across, "a long, b long").distinct()
-                     .join(first, ["a", "b"], "left_anti"), "second")
-    if not second.isEmpty():
-        found = components(links.union(alike(second, full_sets(second))))
+    opened = landed(placed.join(open_keys, "key", "left_semi").select("key", "node", "family", "sketch"), "near", "open")
+    second = in_blocks(opened, "key", "node").mapInArrow(across, "a long, b long").where("a <> b")
+    families = components(first.union(second)).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
-    members = nodes.select("digest", "node").join(found, "node", "left").select(
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between members of a family whose full sets are alike."""
+        for block in blocks(batches, "family"):
+            rows, columns = sides(block)
+            ids, sets = block["node"].to_numpy(), [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
+            sizes = np.array([len(s) for s in sets])
+            both = shared_shingles(sets, rows, columns)
+            alike = both * 100 >= (sizes[rows][:, None] + sizes[columns] - both) * percent
+            yield pa.RecordBatch.from_arrays([block["node"], pa.array(ids[forest(alike, rows, columns, len(ids))])],
+                                             ["a", "b"])
+
+    members = landed(texts.join(families, "doc_id").select("family", F.col("doc_id").alias("node"), "text")
+                     .mapInArrow(_shingle_sets(shingle), "family long, node long, shingles binary"), "near", "sets")
+    found = components(in_blocks(members, "family", "node").mapInArrow(compare, "a long, b long").where("a <> b"))
+
+    placed = nodes.select("digest", "node").join(found, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component"))
-    return sketches.join(members, "digest", "left").select(
+    return sketches.join(placed, "digest", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

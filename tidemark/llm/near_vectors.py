@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from tidemark.llm.links import blocks, components, in_blocks, sides
+from tidemark.llm.links import blocks, components, forest, in_blocks, sides
 from tidemark.session import fresh_work_dir
 from tidemark.sources.tables import read_table
 
@@ -155,7 +155,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
             n[rows] = linked @ copies[columns]
             if rows is not columns:
                 n[columns] += linked.T @ copies[rows]
-            tree = _forest(linked, rows, columns, len(ids))
+            tree = forest(linked, rows, columns, len(ids))
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n), pa.array(ids[tree])],
                                              ["node", "n_links", "next"])
 
@@ -177,19 +177,6 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.95) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
 
 
-def _forest(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
-    """For each member another one, so that these links alone connect what ``linked`` connects."""
-    label = np.arange(size)
-    while True:
-        before = label.copy()
-        low = np.where(linked, label[columns], size).min(axis=1, initial=size)
-        np.minimum.at(label, rows, low)
-        low = np.where(linked, label[rows][:, None], size).min(axis=0, initial=size)
-        np.minimum.at(label, columns, low)
-        if (label == before).all():
-            return label
-
-
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Embeddings with a cosine of 0.95 or more, linked and grouped."""
     return near_vectors(read_table(spark, sf_dir, "embeddings"))

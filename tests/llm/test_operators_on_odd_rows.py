@@ -137,6 +137,17 @@ def test_fifty_repeated_words_go_wherever_lines_break(spark):
     assert len(want[1, 159]) == 109 and len(want[4, 190]) == 71 and want[6, 50] == []
 
 
+def test_white_space_before_a_passage_and_clashing_columns(spark):
+    rnd = random.Random(8)
+    words = [f"v{rnd.random()}" for _ in range(50)]
+    rows = [(1, "  " + " ".join(words) + " end"), (2, " \t" + " ".join(words) + " other"), (3, " " + " ".join(words[1:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
+        "*", "1 as _doc", "2 as _id", "3 as _lines", "4 as _text", "5 as at")
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert [got[k].text for k in (1, 2, 3)] == [rows[0][1], "other", rows[2][1]]
+    assert got[2][2:7] == (1, 2, 3, 4, 5)
+
+
 def test_only_maximal_conversations_are_formatted(spark):
     # Made-up chats: 2 continues 1, 3 equals 2, 4 differs in its first turn.
     rows = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "bot", "yes"), (3, 0, "user", "hi"),

@@ -1,68 +1,124 @@
 """Passages that repeat across documents, cut from later ones: three lines or more, or 50 words or more.
 
 Lines are found by three-line windows. Words are found wherever the passage
-begins and ends: each window of 50 words is marked by the smallest hash of five
+begins and ends: each window of 50 words is marked by the smallest hash of 25
 words in it, so neighbouring windows mostly have the same mark and travel as one run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from tidemark.session import fresh_work_dir
+from tidemark.llm import spans
+from tidemark.session import landed
 from tidemark.sources.tables import read_table
 
 WINDOW = 3
 #: Words in a row that make a passage, and words that are hashed together to mark it.
-PASSAGE, GRAM = 50, 5
-#: White space between words.
-_SPACES = " \t\n\x0b\f\r"
+PASSAGE, GRAM = 50, 25
+#: Odd factors of the two hashes that together identify a run of lines or words.
+_FACTORS = 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
+_PLACES = "_doc long, _version long, at int, n int, h long, g long"
 
 
-def _document_key() -> list[Column]:
+def _with_version(docs: DataFrame) -> DataFrame:
     """Rows that agree in id and text are one document."""
-    return [F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_version")]
+    return docs.select(F.col("doc_id").cast("long").alias("_doc"), F.xxhash64("text").alias("_version"), "text")
+
+
+def _rows(piece: pa.RecordBatch, text: np.ndarray, first: np.ndarray, n: np.ndarray, hashes: Iterable[np.ndarray],
+          *more: tuple[str, np.ndarray]) -> pa.RecordBatch:
+    text = pa.array(text)
+    columns = {"_doc": piece["_doc"].take(text), "_version": piece["_version"].take(text),
+               "at": pa.array(first.astype(np.int32)), "n": pa.array(n.astype(np.int32)),
+               **{name: pa.array(values.view(np.int64)) for name, values in (*zip("hg", hashes), *more)}}
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
 def line_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every run of ``window`` consecutive lines that are not blank.
 
-    Returns ``place`` (document and first line, in reading order), ``last_line``
-    and two 64-bit hashes, which together identify the run's lines.
+    Returns the document, ``at`` and ``n`` (the first line, from 0, and how many up to the
+    last) and two 64-bit hashes, which together identify the run's lines.
     """
-    lines = F.filter(
-        F.transform(F.split("text", "\n"), lambda line, at: F.struct(
-            at.alias("at"), F.xxhash64(line).alias("h"), F.xxhash64(F.lit(WINDOW), line).alias("g"),
-            (F.trim(F.translate(line, "\t\r", "  ")) == "").alias("blank"))),
-        lambda line: ~line["blank"])
-    listed = docs.select(*_document_key(), lines.alias("lines")).where(F.size("lines") >= window)
-    zipped = F.arrays_zip(*[F.slice("lines", k + 1, F.size("lines")).alias(f"l{k}")
-                            for k in range(window)])
-    runs = listed.select("_doc", "_version", F.explode(zipped).alias("run"))
-    parts = [F.col("run").getField(f"l{k}") for k in range(window)]
-    return runs.where(parts[-1].isNotNull()).select(
-        F.struct("_doc", "_version", parts[0]["at"].alias("line")).alias("place"),
-        parts[-1]["at"].alias("last_line"),
-        F.xxhash64(*[p["h"] for p in parts]).alias("h"),
-        F.xxhash64(*[p["g"] for p in parts]).alias("g"))
-
-
-def _words(docs: DataFrame) -> DataFrame:
-    return docs.select(*_document_key(), F.split(F.rtrim("text", F.lit(_SPACES)), r"\s+").alias("words")).where(
-        F.size("words") >= PASSAGE)
-
-
-def _hashes(first: Column, n: Column | int) -> list[Column]:
-    """Two hashes that together identify ``n`` words."""
-    words = F.slice("words", first, n)
-    return [F.xxhash64(words).alias("h"), F.xxhash64(F.lit(WINDOW), words).alias("g")]
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in spans.pieces(batches):
+            data, offsets = spans.text_bytes(piece["text"])
+            breaks = np.flatnonzero(data == 0x0A)
+            text = np.concatenate([np.arange(piece.num_rows), np.searchsorted(offsets, breaks, "right") - 1])
+            starts = np.concatenate([offsets[:-1], breaks + 1])
+            order = np.lexsort((starts, text))
+            text, starts = text[order], starts[order]
+            last = np.append(text[1:] != text[:-1], True)[:len(text)]
+            ends = np.where(last, offsets[text + 1], np.append(starts[1:], 0)[:len(text)] - 1)
+            number = np.arange(len(text)) - np.searchsorted(text, text)
+            inked = np.append(0, np.cumsum(~np.isin(data, [0x20, 0x09, 0x0D, 0x0A])))
+            filled = np.flatnonzero(inked[ends] > inked[starts])
+            text, number = text[filled], number[filled]
+            hashes = spans.span_hashes(data, starts[filled], ends[filled])
+            at = np.arange(max(len(text) - window + 1, 0))
+            at = at[text[at] == text[at + window - 1]]
+            yield _rows(piece, text[at], number[at], number[at + window - 1] - number[at] + 1,
+                        [spans.run_hashes(hashes, at, at + window, f) for f in _FACTORS])
+
+    return _with_version(docs).mapInArrow(find, _PLACES)
+
+
+def _least(values: np.ndarray, span: int) -> np.ndarray:
+    """The smallest of each ``span`` values in a row, in steps that double."""
+    width = 1
+    while width < span:
+        step = min(width, span - width)
+        values = np.minimum(values[:len(values) - step], values[step:])
+        width += step
+    return values
+
+
+def _marked_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with one mark: first window, number of windows, and hashes of all their words."""
+    for piece in spans.pieces(batches):
+        data, offsets = spans.text_bytes(piece["text"])
+        starts, ends, first = spans.words(data, offsets)
+        if len(starts) < PASSAGE:
+            continue
+        hashes = spans.span_hashes(data, starts, ends)
+        at = np.arange(len(hashes) - GRAM + 1)
+        marks = _least(spans.run_hashes(hashes, at, at + GRAM, _FACTORS[0]), PASSAGE - GRAM + 1)
+        text = np.repeat(np.arange(piece.num_rows), np.diff(first))
+        windows = np.flatnonzero(text[:len(marks)] == text[PASSAGE - 1:])
+        if not len(windows):
+            continue
+        opens = np.append(True, (marks[windows[1:]] != marks[windows[:-1]]) | (text[windows[1:]] != text[windows[:-1]]))
+        heads = windows[opens]
+        n = np.diff(np.append(np.flatnonzero(opens), len(windows)))
+        yield _rows(piece, text[heads], heads - first[text[heads]] + 1, n,
+                    [spans.run_hashes(hashes, heads, heads + n + PASSAGE - 1, f) for f in _FACTORS],
+                    ("mark", marks[heads]))
+
+
+def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of the ``runs`` of a text."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            piece = batch.slice(row, 1)
+            data, offsets = spans.text_bytes(piece["text"])
+            starts, ends, _ = spans.words(data, offsets)
+            hashes = spans.span_hashes(data, starts, ends)
+            at = np.concatenate([np.arange(r["at"], r["at"] + r["n"]) for r in piece["runs"][0].as_py()])
+            yield _rows(piece, np.zeros(len(at), np.int64), at, np.ones(len(at)),
+                        [spans.run_hashes(hashes, at - 1, at - 1 + PASSAGE, f) for f in _FACTORS])
 
 
 def _later(places: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose ``keys`` an earlier ``place`` has."""
-    repeated = (places.groupBy(*keys).agg(F.min("place").alias("earliest"), F.max("place").alias("other"))
+    """The rows whose ``keys`` an earlier place has."""
+    place = F.struct("_doc", "_version", "at")
+    repeated = (places.groupBy(*keys).agg(F.min(place).alias("earliest"), F.max(place).alias("other"))
                 .where(F.col("earliest") != F.col("other")).drop("other"))
-    return places.join(repeated, keys).where(~F.col("place").eqNullSafe(F.col("earliest")))
+    return places.join(repeated, keys).where(~place.eqNullSafe(F.col("earliest"))).select("_doc", "_version", "at", "n")
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:
@@ -73,43 +129,27 @@ def repeated_words(docs: DataFrame) -> DataFrame:
     Runs of windows with one mark are compared as a whole first. Only where runs
     with the same mark differ, the first of each kind is compared window by window.
     """
-    spark = docs.sparkSession
-    span = PASSAGE - GRAM + 1
-    marked = _words(docs).withColumn("grams", F.transform(
-        F.sequence(F.lit(1), F.size("words") - GRAM + 1), lambda at: F.xxhash64(F.slice("words", at, GRAM))))
-    marked = marked.withColumn("marks", F.transform(
-        F.sequence(F.lit(1), F.size("grams") - span + 1), lambda at: F.array_min(F.slice("grams", at, span))))
-    marked = marked.withColumn("starts", F.filter(
-        F.sequence(F.lit(1), F.size("marks")),
-        lambda at: (at == 1) | (F.get("marks", at - 1) != F.get("marks", at - 2))))
-    runs = marked.select("_doc", "_version", "words", "marks", F.explode(F.transform("starts", lambda at, k: F.struct(
-        at.alias("at"), (F.coalesce(F.get("starts", k + 1), F.size("marks") + 1) - at).alias("n")))).alias("run"))
-    path = fresh_work_dir(spark, "passages", "runs")
-    runs.select(F.struct("_doc", "_version", "run.at").alias("place"), "run.n",
-                F.get("marks", F.col("run.at") - 1).alias("mark"),
-                *_hashes(F.col("run.at"), F.col("run.n") + PASSAGE - 1)).write.parquet(path)
-    runs = spark.read.parquet(path)
-
-    kinds = runs.groupBy("mark", "h", "g").agg(F.min("place").alias("place"), F.first("n").alias("n"))
-    # A mark that lasts longer than its five words stay in the window stands there twice.
+    texts = _with_version(docs)
+    runs = landed(texts.mapInArrow(_marked_runs, _PLACES + ", mark long"), "passages", "runs")
+    often = runs.groupBy("mark").agg(F.count(F.lit(1)).alias("places"), F.max("n").alias("longest")).where(
+        (F.col("places") > 1) | (F.col("longest") > PASSAGE - GRAM + 1)).select("mark")
+    runs = landed(runs.join(often, "mark", "left_semi"), "passages", "runs")
+
+    kinds = runs.groupBy("mark", "h", "g").agg(F.min(F.struct("_doc", "_version", "at")).alias("place"),
+                                               F.first("n").alias("n"))
+    # A mark that lasts longer than its words stay in the window stands there twice.
     unclear = kinds.groupBy("mark").agg(F.count("h").alias("kinds"), F.max("n").alias("longest")).where(
-        (F.col("kinds") > 1) | (F.col("longest") > span)).select("mark")
+        (F.col("kinds") > 1) | (F.col("longest") > PASSAGE - GRAM + 1)).select("mark")
     compared = kinds.join(unclear, "mark", "left_semi").groupBy("place._doc", "place._version").agg(
         F.collect_list(F.struct("place.at", "n")).alias("runs")).withColumnsRenamed({"_doc": "_d", "_version": "_v"})
-    windows = (_words(docs).dropDuplicates(["_doc", "_version"])
-               .join(compared, F.col("_doc").eqNullSafe(F.col("_d")) & (F.col("_version") == F.col("_v")))
-               .select("_doc", "_version", "words", F.explode(F.flatten(F.transform(
-                   "runs", lambda r: F.sequence(r["at"], r["at"] + r["n"] - 1)))).alias("at"))
-               .select(F.struct("_doc", "_version", "at").alias("place"), F.lit(1).alias("n"),
-                       *_hashes(F.col("at"), PASSAGE)))
-    path = fresh_work_dir(spark, "passages", "windows")
-    windows.write.parquet(path)
-    found = _later(runs, ["mark", "h", "g"]).select("place", "n").union(
-        _later(spark.read.parquet(path), ["h", "g"]).select("place", "n"))
+    compared = landed(compared, "passages", "compared")
+    windows = landed(texts.join(compared, F.col("_doc").eqNullSafe(F.col("_d")) & (F.col("_version") == F.col("_v")))
+                     .select("_doc", "_version", "text", "runs").mapInArrow(_windows, _PLACES), "passages", "windows")
+    found = _later(runs, ["mark", "h", "g"]).union(_later(windows, ["h", "g"]))
 
     # Stretches that overlap or touch become one.
     before = Window.partitionBy("_doc", "_version").orderBy("at", "end").rowsBetween(Window.unboundedPreceding, -1)
-    stretches = (found.select("place.*", (F.col("place.at") + F.col("n") + PASSAGE - 2).alias("end"))
+    stretches = (found.select("_doc", "_version", "at", (F.col("at") + F.col("n") + PASSAGE - 2).alias("end"))
                  .withColumn("reached", F.max("end").over(before)))
     opens = F.col("reached").isNull() | (F.col("at") > F.col("reached") + 1)
     return (stretches.groupBy("_doc", "_version")
@@ -145,36 +185,36 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Frequent passages are reduced to one row per task before they meet, and only
     hashes and line numbers are joined until the texts are cut.
     """
-    windows = line_windows(docs, window)
-    repeated = (windows.groupBy("h", "g")
-                .agg(F.min("place").alias("first"), F.max("place").alias("other"))
-                .where(F.col("first") != F.col("other")).drop("other"))
-    covered = (windows.join(repeated, ["h", "g"])
-               .where(~F.col("place").eqNullSafe(F.col("first")))
-               .select("place._doc", "place._version",
-                       F.explode(F.sequence("place.line", "last_line")).alias("line"))
+    covered = (_later(landed(line_windows(docs, window), "passages", "lines"), ["h", "g"])
+               .select("_doc", "_version", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("line"))
                .groupBy("_doc", "_version").agg(F.collect_set("line").alias("_gone")))
     cuts = repeated_words(docs)
     gone = covered.select("*", F.lit(None).cast(cuts.schema["_cuts"].dataType).alias("_cuts")).unionByName(
         cuts, allowMissingColumns=True).groupBy("_doc", "_version").agg(
         F.first("_gone", ignorenulls=True).alias("_gone"), F.first("_cuts", ignorenulls=True).alias("_cuts"))
-    own = [c for c in docs.columns if c != "lines_removed"]
-    listed = docs.select(*own, F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_version"))
+    gone = landed(gone, "passages", "gone")
+    # The caller's columns travel as one, so that their names can't clash with these.
+    listed = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"),
+                         F.xxhash64("text").alias("_text_version"))
     joined = listed.join(gone, F.col("_id").eqNullSafe(F.col("_doc"))
                          & (F.col("_text_version") == F.col("_version")), "left")
-    # Each word with the white space after it.
-    joined = joined.withColumn("_pieces", F.when(F.col("_cuts").isNotNull(), F.split("text", r"(?<=\s)(?=\S)")))
+    # Each word with the white space after it; white space before the first one belongs to that.
+    joined = joined.withColumn("_pieces", F.when(F.col("_cuts").isNotNull(), F.split("_text", r"(?<=\s)(?=\S)")))
+    joined = joined.withColumn("_pieces", F.when(F.rlike("_text", F.lit(r"^\s")), F.concat(
+        F.array(F.concat(F.get("_pieces", F.lit(0)), F.get("_pieces", F.lit(1)))),
+        F.slice("_pieces", 3, F.size("_pieces")))).otherwise(F.col("_pieces")))
     joined = joined.withColumn("_lines", F.when(F.col("_version").isNotNull(), F.arrays_zip(
-        F.split("text", "\n").alias("old"), F.split(F.coalesce(
-            _without_words(F.col("_pieces"), F.col("_cuts")), "text"), "\n").alias("new"))))
+        F.split("_text", "\n").alias("old"), F.split(F.coalesce(
+            _without_words(F.col("_pieces"), F.col("_cuts")), "_text"), "\n").alias("new"))))
 
     def blank(line: Column) -> Column:
         return F.trim(F.translate(line, "\t\r", "  ")) == ""
 
     joined = joined.withColumn("_kept", F.filter("_lines", lambda line, at: ~(
         F.coalesce(F.array_contains("_gone", at), F.lit(False)) | (blank(line["new"]) & ~blank(line["old"])))))
-    text = F.when(F.col("_kept").isNull(), F.col("text")).otherwise(F.array_join("_kept.new", "\n"))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in own],
+    text = F.when(F.col("_kept").isNull(), F.col("_text")).otherwise(F.array_join("_kept.new", "\n"))
+    return joined.select(*[text.alias("text") if c == "text" else F.col("_row").getField(c).alias(c)
+                           for c in docs.columns if c != "lines_removed"],
                          F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).alias("lines_removed"))
 
 

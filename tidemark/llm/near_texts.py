@@ -149,20 +149,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     nodes = landed(sketches.where("doc_id is not null and n_shingles > 0").groupBy("digest")
                    .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
                         F.first("sketch").alias("sketch")), "near", "nodes")
-    buckets = nodes.select("node", "sketch", F.posexplode("bands").alias("band", "key")).select(
-        "node", "sketch", F.xxhash64("band", "key").alias("key"))
+    sketch = nodes.select("node", "sketch")
 
+    def buckets(members: DataFrame, *columns: str) -> DataFrame:
+        return members.select("node", *columns, F.posexplode("bands").alias("band", "key")).select(
+            "node", *columns, F.xxhash64("band", "key").alias("key"))
+
+    # Sides of these joins grow with the documents, so none is broadcast. Sketches follow once pairs are known.
     limit = most_flips(percent / 100)
-    picked = buckets.groupBy("key").agg(
-        F.min_by(F.struct("node", "sketch"), F.xxhash64("key", "node")).alias("picked"),
-        F.count(F.lit(1)).alias("n")).where("n > 1")
-    flips = sum((F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("picked.sketch", F.lit(k))))
+    picked = buckets(nodes).groupBy("key").agg(
+        F.min_by("node", F.xxhash64("key", "node")).alias("picked"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = (buckets(nodes).join(picked.hint("merge"), "key").where("node <> picked")
+             .select("node", "picked").distinct())
+    flips = sum((F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("of_picked", F.lit(k))))
                  for k in range(SKETCH // 64)), F.lit(0))
-    first = landed(buckets.join(picked, "key").where(F.col("node") != F.col("picked.node"))
-                   .where(flips <= limit).select(F.col("node").alias("a"), F.col("picked.node").alias("b"))
-                   .distinct(), "near", "first")
+    first = landed(pairs.join(sketch.hint("merge"), "node")
+                   .join(sketch.toDF("picked", "of_picked").hint("merge"), "picked").where(flips <= limit)
+                   .select(F.col("node").alias("a"), F.col("picked").alias("b")), "near", "first")
 
-    placed = buckets.join(components(first), "node", "left").withColumn("family", F.coalesce("component", "node"))
+    placed = nodes.join(components(first), "node", "left").withColumn("family", F.coalesce("component", "node"))
+    placed = buckets(landed(placed.select("node", "family", "bands"), "near", "placed"), "family")
     open_keys = (placed.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"))
                  .where("low < high").select("key"))
 
@@ -182,7 +188,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                 yield pa.RecordBatch.from_arrays([block["node"], pa.array(ids[forest(close, rows, columns, len(ids))])],
                                                  ["a", "b"])
 
-    opened = landed(placed.join(open_keys, "key", "left_semi").select("key", "node", "family", "sketch"), "near", "open")
+    opened = landed(placed.join(open_keys.hint("merge"), "key", "left_semi").join(sketch.hint("merge"), "node")
+                    .select("key", "node", "family", "sketch"), "near", "open")
     second = in_blocks(opened, "key", "node").mapInArrow(across, "a long, b long").where("a <> b")
     families = components(first.union(second)).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 

@@ -150,3 +150,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     np.cumsum(_BYTE_VALUES[data] * _power_table(_FACTOR, len(data))[:len(data)], out=sums[1:])
     shift = _power_table(pow(_FACTOR, -1, 2**64), len(data))
     return mix((sums[ends] - sums[starts]) * shift[starts] + (ends - starts).astype(np.uint64))
+
+
+def run_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray, factor: int) -> np.ndarray:
+    """A 64-bit hash of the ``hashes`` from each ``first`` up to its ``end``, the same wherever they stand.
+
+    ``factor`` is odd; those of different factors are independent.
+    """
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _power_table(factor, len(hashes))[:len(hashes)], out=sums[1:])
+    shift = _power_table(pow(factor, -1, 2**64), len(hashes) + 1)
+    return mix((sums[end] - sums[first]) * shift[first] + (end - first).astype(np.uint64))

@@ -5,8 +5,8 @@ import pytest
 
 from compare import compare_rows, duckdb_over, spark_rows, sql_rows
 from conftest import data_dir
-from tidemark.plans import (bars, bars_sql, investing, investing_sql, reports, reports_sql,
-                            ticks, ticks_sql)
+from tidemark.plans import (bars, bars_sql, investing, investing_sql, minute_bars, reports, reports_sql,
+                            returns, returns_sql, ticks, ticks_sql, tournament, tournament_sql)
 from tidemark.streaming import payments
 
 CASES = {
@@ -61,6 +61,11 @@ CASES = {
     "answers_per_question_month": (reports.answers_per_question_month,
                                    reports_sql.ANSWERS_PER_QUESTION_MONTH_SQL),
     "payment_flags_batch": (reports.payment_flags_batch, reports_sql.PAYMENT_FLAGS_BATCH_SQL),
+    "task_error_signatures": (reports.task_error_signatures, reports_sql.TASK_ERROR_SIGNATURES_SQL),
+    "tournament_match_sheet": (tournament.tournament_match_sheet, tournament_sql.TOURNAMENT_MATCH_SHEET_SQL),
+    "minute_bar_load": (minute_bars.minute_bar_load, minute_bars.MINUTE_BAR_LOAD_SQL),
+    "dividend_capture_backtest": (returns.dividend_capture_backtest, returns_sql.DIVIDEND_CAPTURE_BACKTEST_SQL),
+    "portfolio_total_return": (returns.portfolio_total_return, returns_sql.PORTFOLIO_TOTAL_RETURN_SQL),
     "payment_fraud_routing": (payments.payment_fraud_routing, reports_sql.PAYMENT_FRAUD_ROUTING_SQL),
 }
 

@@ -51,6 +51,9 @@ def is_one_json_value(text: Column) -> Column:
     """Whether ``text`` is one complete JSON value and nothing else.
 
     JSON readers stop after the first value; as the element of an array, text
-    behind it or a second value shows.
+    behind it or a second value shows. A ``]`` in the text may end that array early,
+    so another element must still follow the text.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = ~F.contains(text, F.lit("]")) | (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
+    return F.coalesce(alone & followed, F.lit(False))

@@ -158,6 +158,29 @@ def log_lines(spark: SparkSession, root: str, glob: str = "*.log") -> DataFrame:
                      F.col("value").alias("line"))
 
 
+def error_signature(line: Column) -> Column:
+    """The message after the first ERROR, with numbers as ``#``, so that repeats of one fault are equal."""
+    message = F.substring(line, F.instr(line, "ERROR") + 5, F.length(line))
+    return F.btrim(F.regexp_replace(message, "[0-9]+", "#"), F.lit(" -"))
+
+
+def error_signatures(logs: DataFrame, as_of: str | dt.datetime | None = None, hours: int = 120) -> DataFrame:
+    """Recurring messages among the error lines of recent files.
+
+    Per signature: lines, distinct files and the latest of their times. A file counts if
+    its time is at or after ``as_of`` (default: the latest file's) minus ``hours``.
+    Lines are counted per file first, so a frequent message never meets in one task.
+    """
+    files = logs.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
+    latest = files.agg(F.max("modified_at")).scalar() if as_of is None else as_timestamp_literal(as_of)
+    recent = files.where(F.col("modified_at") >= latest - F.make_dt_interval(F.lit(0), F.lit(hours)))
+    per_file = (logs.where(F.contains("line", F.lit("ERROR")))
+                .groupBy(error_signature(F.col("line")).alias("signature"), "path").agg(F.count(F.lit(1)).alias("n")))
+    return (per_file.join(recent, "path").groupBy("signature")
+            .agg(F.sum("n").alias("error_lines"), F.count("path").alias("files"),
+                 F.max("modified_at").alias("last_modified")))
+
+
 def recent_error_lines(logs: DataFrame, as_of: str | dt.datetime, hours: int = 120) -> DataFrame:
     """Lines containing 'ERROR' (case-sensitive) of files modified at or
     after as_of minus ``hours``. The window tests the file's time."""
@@ -252,15 +275,18 @@ def unseen_sales(stored: DataFrame, batches: DataFrame) -> DataFrame:
                                                how="left_anti")
 
 
-def ticket_sales_load(spark: SparkSession, root: str) -> DataFrame:
-    """Append the unseen tickets of all staged batches to the stored sales
-    table. Each load appends only tickets the table lacks, so reloading a
-    batch, or rerunning after a stop, adds nothing twice."""
+def ticket_sales_load(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The sales table after loading all staged batches.
+
+    It starts empty, unless ``table`` names the folder of a stored one: then only
+    tickets that it lacks are appended, so reloading a batch, or rerunning after a
+    stop, adds nothing twice. One load at a time may append to a table.
+    """
     batches = read_table(spark, root, "ticket_sales")
-    table = _dir(spark, root, "sales_table")
+    if table is None:
+        return first_sale_per_ticket(batches)
     schema = batches.select(*SALE_COLUMNS).schema
-    stored = read_or_empty(spark, table, schema)
-    unseen_sales(stored, batches).write.mode("append").parquet(table)
+    unseen_sales(read_or_empty(spark, table, schema), batches).write.mode("append").parquet(table)
     return read_or_empty(spark, table, schema).select(*SALE_COLUMNS)
 
 
@@ -278,3 +304,9 @@ def answers_per_question_month(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_flags_batch(spark: SparkSession, root: str) -> DataFrame:
     return flag_payments(read_table(spark, root, "payment_messages"))
+
+
+def task_error_signatures(spark: SparkSession, root: str, as_of: str | dt.datetime | None = None,
+                          hours: int = 120) -> DataFrame:
+    """Messages that recur in the error lines of recent task logs."""
+    return error_signatures(read_table(spark, root, "task_log_lines"), as_of, hours)

@@ -87,3 +87,13 @@ SELECT msg_offset,
   value
 FROM d
 """
+
+TASK_ERROR_SIGNATURES_SQL = """
+WITH files AS (SELECT path, max(modified_at) AS modified_at FROM task_log_lines GROUP BY path),
+recent AS (SELECT * FROM files WHERE modified_at >= (SELECT max(modified_at) FROM files) - INTERVAL 120 HOUR)
+SELECT trim(regexp_replace(substr(line, strpos(line, 'ERROR') + 5), '[0-9]+', '#', 'g'), ' -') AS signature,
+       count(*) AS error_lines, count(DISTINCT path) AS files, max(recent.modified_at) AS last_modified
+FROM task_log_lines JOIN recent USING (path)
+WHERE line LIKE '%ERROR%'
+GROUP BY 1
+"""

@@ -494,20 +494,52 @@ def prior_close_trading_day(spark: SparkSession, root: str) -> DataFrame:
     return prior_day_close(trades, "trading")
 
 
-def quote_report(spark: SparkSession, root: str, trade_date: str | None = None) -> DataFrame:
-    """Corrected quotes enriched with last trade, its average and moves from
-    the prior close; the report is landed by trade_dt and read back from the
-    corrected files."""
-    fixed_path = _tick_dir(spark, root, "quote_report", "corrected")
-    fixed = land_corrections(_corrected(spark, root, "quote_report"), fixed_path)
+def _report_over(spark: SparkSession, root: str, job: str, ticks: DataFrame,
+                 trade_date: str | None = None) -> DataFrame:
+    """The quote report over typed rows: corrections, trailing averages and the
+    report are landed in turn, each read back by the next."""
+    fixed = land_corrections(correct_end_of_day(ticks), _tick_dir(spark, root, job, "corrected"))
     trades = fixed.where(F.col("rec_type") == "T")
     quotes = fixed.where(F.col("rec_type") == "Q")
     bucket = report_bucket_minutes(trades, quotes, trade_date)
-    ma = land_moving_averages(spark, trades, _tick_dir(spark, root, "quote_report", "moving_avg"),
-                              trade_date, bucket)
-    out = _tick_dir(spark, root, "quote_report", "report")
-    return land_report(enrich_quotes(trades, quotes, trade_date, bucket_minutes=bucket,
-                                     moving_averages=ma), out)
+    ma = land_moving_averages(spark, trades, _tick_dir(spark, root, job, "moving_avg"), trade_date, bucket)
+    return land_report(enrich_quotes(trades, quotes, trade_date, bucket_minutes=bucket, moving_averages=ma),
+                       _tick_dir(spark, root, job, "report"))
+
+
+def quote_report(spark: SparkSession, root: str, trade_date: str | None = None) -> DataFrame:
+    """Corrected quotes enriched with last trade, its average and moves from
+    the prior close; the report is landed by trade_dt."""
+    return _report_over(spark, root, "quote_report", _landed_typed(spark, root, "quote_report"), trade_date)
+
+
+def restated_quotes(first: DataFrame, final: DataFrame) -> DataFrame:
+    """Quotes of ``final`` that ``first`` lacks (``late``) or has with other values.
+
+    Averages differ only beyond rounding; null differs from any value.
+    """
+    values = ["bid_pr", "ask_pr", "last_trade_pr", "last_mov_avg_pr", "bid_pr_mv", "ask_pr_mv"]
+    before = first.select(*EVENT_KEY, F.lit(True).alias("_known"), *[F.col(c).alias(f"first_{c}") for c in values])
+    both = final.select(*EVENT_KEY, *[F.col(c).alias(f"final_{c}") for c in values]).join(before, EVENT_KEY, "left")
+    changed = F.lit(False)
+    for c in values:
+        old, new = F.col(f"first_{c}"), F.col(f"final_{c}")
+        if c == "last_mov_avg_pr":
+            near = F.abs(old - new) <= 1e-9 * F.greatest(F.abs(old), F.abs(new))
+            changed |= (old.isNull() != new.isNull()) | F.coalesce(~near, F.lit(False))
+        else:
+            changed |= ~old.eqNullSafe(new)
+    late = F.col("_known").isNull()
+    return both.where(late | changed).select(*EVENT_KEY, late.alias("late"),
+                                             *[f"{when}_{c}" for when in ("first", "final") for c in values])
+
+
+def quote_report_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows that ticks arriving after their trade date have added or changed."""
+    ticks = _landed_typed(spark, root, "restatement")
+    in_time = F.col("arrival_tm") < F.date_add("trade_dt", 1).cast("timestamp_ntz")
+    return restated_quotes(_report_over(spark, root, "restatement_first", ticks.where(in_time)),
+                           _report_over(spark, root, "restatement_final", ticks))
 
 
 def daily_summary_dir(spark: SparkSession, root: str) -> str:

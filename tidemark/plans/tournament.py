@@ -27,10 +27,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.relational import rows_tied_at_top
+from tidemark.sources.tables import read_table
 
 
 @dataclass
@@ -194,3 +195,46 @@ def first_half_substitutes(t: Tournament) -> DataFrame:
                                  & (F.col("play_schedule") == "NT"))
     return (subs.join(t.player_mast.select("player_id", "player_name", "jersey_no"), "player_id")
                 .select("match_no", "team_id", "player_name", "jersey_no"))
+
+
+def match_sheets(records: DataFrame) -> DataFrame:
+    """One row per match from the mixed ``records`` of tournaments: venue, referee, sides, score and counts.
+
+    All records of a match meet once, whatever their type; names are looked up afterwards.
+    """
+    kind = F.col("record_type")
+    counted = ["match_details", "player_booked", "player_in_out", "penalty_shootout"]
+    events = records.where(kind.isin("match_mast", *counted)).select(
+        F.when(kind == "match_mast", F.col("record_id")).otherwise(F.col("match_no")).alias("match_no"),
+        "record_type", "record_id", "play_stage", "play_date", "decided_by", "venue_id", "referee_id", "team_id",
+        "goal_score", "win_lose", "in_out").where(F.col("match_no").isNotNull())
+    sides_first = Window.partitionBy("match_no").orderBy(kind != "match_details", "record_id")
+    events = events.withColumn("side", F.row_number().over(sides_first))
+
+    def of_mast(name: str) -> Column:
+        return F.max(F.when(kind == "match_mast", F.col(name))).alias(name)
+
+    def of_side(name: str, side: int) -> Column:
+        return F.max(F.when((kind == "match_details") & (F.col("side") == side), F.col(name))).alias(f"{name}_{side}")
+
+    sheets = events.groupBy("match_no").agg(
+        F.count_if(kind == "match_mast").alias("known"),
+        *[of_mast(c) for c in ("play_stage", "play_date", "decided_by", "venue_id", "referee_id")],
+        *[of_side(c, side) for side in (1, 2) for c in ("team_id", "goal_score", "win_lose")],
+        F.count_if(kind == "player_booked").alias("bookings"),
+        F.count_if((kind == "player_in_out") & (F.col("in_out") == "I")).alias("substitutions"),
+        F.count_if(kind == "penalty_shootout").alias("shootout_kicks")).where("known > 0")
+    for column, record_type, name in (("venue_id", "soccer_venue", "venue_name"),
+                                      ("referee_id", "referee_mast", "referee_name"),
+                                      ("team_id_1", "soccer_country", "team_1"), ("team_id_2", "soccer_country", "team_2")):
+        names = records.where(kind == record_type).select(F.col("record_id").alias(column), F.col("name").alias(name))
+        sheets = sheets.join(names, column, "left")
+    winner = F.when(F.col("win_lose_1") == "W", F.col("team_1")).when(F.col("win_lose_2") == "W", F.col("team_2"))
+    return sheets.select("match_no", "play_stage", "play_date", "decided_by", "venue_name", "referee_name", "team_1",
+                         "team_2", F.col("goal_score_1").alias("goals_1"), F.col("goal_score_2").alias("goals_2"),
+                         winner.alias("winner"), "bookings", "substitutions", "shootout_kicks")
+
+
+def tournament_match_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """The sheet of every tournament match."""
+    return match_sheets(read_table(spark, root, "tournament_records"))

@@ -222,13 +222,16 @@ def encoded_documents(spark: SparkSession, sf_dir: str, ranks_file: str | None =
 
 
 def encoded_corpus(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The last step of a corpus run: ids of every text that the steps before kept."""
-    return _digests(docs, None)
+    """The last step of a corpus run: ids of every text that the steps before kept.
+
+    ``ids`` holds them as little-endian unsigned 32-bit integers.
+    """
+    return _digests(docs, None, "ids")
 
 
-def _digests(docs: DataFrame, ranks_file: str | None) -> DataFrame:
+def _digests(docs: DataFrame, ranks_file: str | None, *more: str) -> DataFrame:
     ranks = read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"],
                                                   "byte_bpe_50k.tiktoken"))
     return decode(encode(docs, ranks), ranks).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), *more)

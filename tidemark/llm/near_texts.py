@@ -204,7 +204,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
             yield pa.RecordBatch.from_arrays([block["node"], pa.array(ids[forest(alike, rows, columns, len(ids))])],
                                              ["a", "b"])
 
-    members = landed(texts.join(families, "doc_id").select("family", F.col("doc_id").alias("node"), "text")
+    members = landed(texts.join(families.hint("merge"), "doc_id").select("family", F.col("doc_id").alias("node"), "text")
                      .mapInArrow(_shingle_sets(shingle), "family long, node long, shingles binary"), "near", "sets")
     found = components(in_blocks(members, "family", "node").mapInArrow(compare, "a long, b long").where("a <> b"))
 

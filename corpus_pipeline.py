@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, as digests that can be compared between runs."""
+    """Token ids of every text, with digests that can be compared between runs."""
     return bpe.encoded_corpus(spark, docs, sf_dir)
 
 

@@ -121,11 +121,11 @@ _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256).astype(np.uint6
 _powers: dict[int, np.ndarray] = {}
 
 
-def _power_table(factor: int, length: int) -> np.ndarray:
+def _power_table(factor: int, length: int, least: int = 1 << 21) -> np.ndarray:
     """``factor ** 0, 1, 2 ...`` modulo 2**64, kept and extended as longer texts come."""
     known = _powers.get(factor)
     if known is None or len(known) < length:
-        known = np.full(max(length, 1 << 21), factor, np.uint64)
+        known = np.full(max(1 << length.bit_length(), least), factor, np.uint64)
         known[0] = 1
         known = _powers[factor] = np.multiply.accumulate(known)
     return known
@@ -158,6 +158,6 @@ def run_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray, factor: i
     ``factor`` is odd; those of different factors are independent.
     """
     sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * _power_table(factor, len(hashes))[:len(hashes)], out=sums[1:])
-    shift = _power_table(pow(factor, -1, 2**64), len(hashes) + 1)
+    np.cumsum(hashes * _power_table(factor, len(hashes), 1 << 17)[:len(hashes)], out=sums[1:])
+    shift = _power_table(pow(factor, -1, 2**64), len(hashes) + 1, 1 << 17)
     return mix((sums[end] - sums[first]) * shift[first] + (end - first).astype(np.uint64))

@@ -97,3 +97,26 @@ FROM task_log_lines JOIN recent USING (path)
 WHERE line LIKE '%ERROR%'
 GROUP BY 1
 """
+
+EVENT_RECOMMENDATIONS_SQL = "WITH " + _FIRST_SALES.rstrip() + """,
+bought AS (SELECT DISTINCT customer_id, event_id FROM sales WHERE customer_id IS NOT NULL AND event_id IS NOT NULL),
+upcoming AS (SELECT DISTINCT event_id FROM sales WHERE event_date > (SELECT max(trans_date) FROM sales)),
+buyers AS (SELECT event_id, count(*) AS n FROM bought GROUP BY ALL),
+likeness AS (
+  SELECT a.event_id, b.event_id AS neighbour, count(*) / sqrt(any_value(x.n) * any_value(y.n)) AS likeness
+  FROM bought a JOIN bought b USING (customer_id) JOIN buyers x ON x.event_id = a.event_id
+  JOIN buyers y ON y.event_id = b.event_id
+  WHERE a.event_id <> b.event_id AND b.event_id IN (FROM upcoming) GROUP BY ALL
+),
+neighbours AS (
+  FROM likeness
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY round(likeness, 9) DESC, neighbour) <= 10
+),
+scores AS (
+  SELECT customer_id, neighbour AS event_id, sum(likeness) AS score
+  FROM bought JOIN neighbours USING (event_id) GROUP BY ALL
+)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 9) DESC, event_id) AS INTEGER)
+  AS rank, event_id, score
+FROM scores ANTI JOIN bought USING (customer_id, event_id) QUALIFY rank <= 3
+"""

@@ -174,6 +174,19 @@ def test_mix_reaches_targets_and_is_repeatable(spark):
     assert mixing.mix(docs).count() == sum(r.copies for r in plan)
 
 
+def test_repeated_rows_count_each_time_in_the_mix(spark):
+    docs = spark.createDataFrame([(k, "w w w", "a" if k < 20 else "b") for k in [*range(40), *range(20)]],
+                                 "doc_id long, text string, source string")
+    plan = mixing.mix_plan(docs).collect()
+    # 120 words of a, 60 of b: a weighs more, but stops at twice its words.
+    assert {(r.source, r.source_size, round(r.target, 6)) for r in plan} == {
+        ("a", 120, round(270 * 5 / 7, 6)), ("b", 60, round(270 * 2 / 7, 6))}
+    taken = Counter()
+    for r in plan:
+        taken[r.source] += r.size * r.rows * r.copies
+    assert abs(taken["a"] - 270 * 5 / 7) <= 12 and abs(taken["b"] - 270 * 2 / 7) <= 12
+
+
 def test_language_and_quality_learn_and_handle_odd_texts(spark, docs):
     train = spark.createDataFrame([(k, t, lang) for k in range(40) for t, lang in (
         ("the thing that is there and then", "en"), ("der die das und nicht ein", "de"))],

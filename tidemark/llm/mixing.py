@@ -23,7 +23,7 @@ SECTIONS = 1024
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5,
                    repeats: int = 2) -> DataFrame:
-    """``source, source_size, target``: the words that each source should send.
+    """``source, source_size, target``: the words that each source should send, from ``source, words``.
 
     Together the sources send ``share`` times all words, split by weight. The
     weights go to the sources in code point order, null last, and repeat. No
@@ -33,7 +33,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     listed = Window.orderBy(F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*map(F.lit, weights)),
                           ((F.row_number().over(listed) - 1) % len(weights) + 1).cast("int"))
-    sources = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = (sizes.groupBy("source").agg(F.sum("words").alias("source_size"))
                .withColumn("weight", weight)
                .withColumn("most", F.col("source_size") * float(repeats))
                .withColumn("full_at", F.col("most") / F.col("weight")))
@@ -102,7 +102,8 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
     in_order = F.sum("words").over(
         Window.partitionBy("moment", F.when(F.col("taken").isNotNull(), F.col("section")))
         .orderBy("finish", "place"))
-    return (copies.join(moments, "moment")
+    # At most one row for each of the 2 * 16 * SECTIONS + 1 moments, whatever the input.
+    return (copies.join(F.broadcast(moments), "moment")
             .withColumn("in_order", in_order)
             .withColumn("is_taken", F.when(F.col("taken").isNotNull(), F.col("taken") == "all")
                         .otherwise(F.col("by_now") + F.col("in_order") <= budget))
@@ -131,7 +132,10 @@ def mix(docs: DataFrame, **options) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many words of every document the mix takes, and what its source was to send."""
+    """How many words of every document the mix takes, and what its source was to send.
+
+    Equal rows are one row here; ``rows`` says how many, and ``taken`` holds for each.
+    """
     return mix_plan(read_table(spark, sf_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
-        "source", "finish")
+        "source", "finish", "rows")

@@ -178,7 +178,7 @@ def test_repeated_rows_count_each_time_in_the_mix(spark):
     docs = spark.createDataFrame([(k, "w w w", "a" if k < 20 else "b") for k in [*range(40), *range(20)]],
                                  "doc_id long, text string, source string")
     plan = mixing.mix_plan(docs).collect()
-    # 120 words of a, 60 of b: a weighs more, but stops at twice its words.
+    # 120 words of a and 60 of b; 150 % of them, by weights 5 and 2.
     assert {(r.source, r.source_size, round(r.target, 6)) for r in plan} == {
         ("a", 120, round(270 * 5 / 7, 6)), ("b", 60, round(270 * 2 / 7, 6))}
     taken = Counter()

@@ -15,7 +15,8 @@ Flow of the daily job:
    that trade's moving average) plus bid and ask moves from the prior close.
 
 Every step is a DataFrame expression (no Python workers). Each step of the
-daily job reads the previous step's files, so reruns resume from disk.
+daily job reads the previous step's files, so a lost executor costs no earlier
+step. ``report_runs`` keeps a published report and goes on after a stop.
 """
 
 from __future__ import annotations

@@ -34,6 +34,7 @@ from tidemark.operators.maintenance import assign_surrogate_keys, delete_by_key,
 from tidemark.operators.temporal import latest_per_key, range_join
 from tidemark.session import fresh_work_dir, stable_token, work_dir
 from tidemark.sources.json_records import flatten_json_records, invalid_json_records
+from tidemark.sources.published import publish
 from tidemark.sources.sinks import land, write_versioned
 from tidemark.sources.tables import read_table
 
@@ -306,8 +307,8 @@ def event_price_panel(companies: DataFrame, dividends: DataFrame, prices: DataFr
 
     A payer without dividends gives one row with null dividend and price
     columns; a dividend without a price in range gives one row with null
-    price columns. The benchmark (default: the company flagged is_index) is
-    matched on the same date; it holds at most one row per day, which bounds
+    price columns. The benchmark (default: the company flagged is_index, of
+    several the one with the smallest id) is matched on the same date; it holds at most one row per day, which bounds
     the broadcast.
     """
     payers = companies.where(F.col("has_dividend") == F.lit(True)).select("company_id", "ticker")
@@ -321,7 +322,7 @@ def event_price_panel(companies: DataFrame, dividends: DataFrame, prices: DataFr
     no_divs = payers.join(divs.select("company_id").distinct(), on="company_id", how="left_anti")
     joined = joined.unionByName(no_divs, allowMissingColumns=True)
     if benchmark_id is None:
-        bench_ids = companies.where(F.col("is_index") == F.lit(True)).select("company_id")
+        bench_ids = companies.where(F.col("is_index") == F.lit(True)).agg(F.min("company_id").alias("company_id"))
     else:
         bench_ids = companies.where(F.col("company_id") == F.lit(benchmark_id)).select("company_id")
     bench = (prices.join(bench_ids, on="company_id", how="left_semi")
@@ -452,11 +453,12 @@ def _new_dir(spark: SparkSession, root: str, *parts: str) -> str:
 
 def dividend_event_panel(spark: SparkSession, root: str, width: int = 42,
                          benchmark: int | None = None) -> DataFrame:
-    """The event panel, written by ticker. ``benchmark`` is the company_id to
-    compare with (default: the company flagged is_index)."""
+    """The event panel, published by ticker: a rerun replaces the tickers that it
+    finds. ``benchmark`` is the company_id to compare with (default: the company
+    flagged is_index); panels of other parameters have their own folders."""
     companies, dividends, prices = _tables(spark, root, "companies", "dividends", "daily_prices")
-    return land(event_price_panel(companies, dividends, prices, width, benchmark).select(*PANEL_COLUMNS),
-                _new_dir(spark, root, "panel"), ["ticker"])
+    return publish(event_price_panel(companies, dividends, prices, width, benchmark).select(*PANEL_COLUMNS),
+                   _dir(spark, root, "event_panel", f"{width}-days-against-{benchmark or 'index'}"), ["ticker"])
 
 
 def _panel(spark: SparkSession, root: str, job: str) -> DataFrame:

@@ -16,7 +16,8 @@ Flow of the daily job:
 
 Every step is a DataFrame expression (no Python workers). Each step of the
 daily job reads the previous step's files, so a lost executor costs no earlier
-step. ``report_runs`` keeps a published report and goes on after a stop.
+step. Corrections and reports are published by trade date in lasting folders; a
+run that stopped before its report goes on from its corrections.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from tidemark.operators.temporal import (asof_join, latest_per_key, time_moving_
                                          trailing_mean)
 from tidemark.session import fresh_work_dir, stable_token, work_dir
 from tidemark.sources.files import text_scan
+from tidemark.sources.published import last_run, publish, rows_of, stored_version
 from tidemark.sources.sinks import keyed_json, keyed_json_sink, land
 from tidemark.sources.tables import read_table
 
@@ -465,10 +467,15 @@ def tick_line_counts(spark: SparkSession, root: str) -> DataFrame:
     return count_lines_per_file(_lines(spark, root))
 
 
+def published_dir(spark: SparkSession, root: str, job: str, what: str) -> str:
+    """The lasting folder with the ``corrected`` ticks or the ``report`` that ``job`` publishes."""
+    return work_dir(spark, "ticks", stable_token(root), job, what)
+
+
 def tick_eod_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """Corrected trades and quotes, landed by rec_type and trade date."""
-    return land_corrections(_corrected(spark, root, "eod"),
-                            _tick_dir(spark, root, "eod", "corrected"))
+    """Corrected trades and quotes; published by trade date, other dates stay as they are."""
+    return publish(_corrected(spark, root, "eod"), published_dir(spark, root, "eod", "corrected"),
+                   ["trade_dt", "rec_type"])
 
 
 def trade_moving_avg(spark: SparkSession, root: str, span_minutes: float = 30) -> DataFrame:
@@ -495,23 +502,41 @@ def prior_close_trading_day(spark: SparkSession, root: str) -> DataFrame:
     return prior_day_close(trades, "trading")
 
 
-def _report_over(spark: SparkSession, root: str, job: str, ticks: DataFrame,
+def _report_from(spark: SparkSession, root: str, job: str, fixed: DataFrame,
                  trade_date: str | None = None) -> DataFrame:
-    """The quote report over typed rows: corrections, trailing averages and the
-    report are landed in turn, each read back by the next."""
-    fixed = land_corrections(correct_end_of_day(ticks), _tick_dir(spark, root, job, "corrected"))
+    """The quote report over stored corrections; the trailing averages are landed on the way."""
     trades = fixed.where(F.col("rec_type") == "T")
     quotes = fixed.where(F.col("rec_type") == "Q")
     bucket = report_bucket_minutes(trades, quotes, trade_date)
     ma = land_moving_averages(spark, trades, _tick_dir(spark, root, job, "moving_avg"), trade_date, bucket)
-    return land_report(enrich_quotes(trades, quotes, trade_date, bucket_minutes=bucket, moving_averages=ma),
-                       _tick_dir(spark, root, job, "report"))
+    return enrich_quotes(trades, quotes, trade_date, bucket_minutes=bucket,
+                         moving_averages=ma).select(*REPORT_COLUMNS)
+
+
+def _publish_report(spark: SparkSession, root: str, job: str, trade_date: str | None) -> DataFrame:
+    """Publish corrections, then the report over them, both by trade date.
+
+    After a stop between the two, the next run over the same lines starts from the
+    published corrections. One day's report needs that day and the closes before it.
+    """
+    corrected, report = (published_dir(spark, root, job, what) for what in ("corrected", "report"))
+    source = f"{stored_version(read_table(spark, root, 'tick_lines'))} {trade_date}"
+    done, reported = last_run(spark, corrected), last_run(spark, report)
+    if done and done.source == source and (reported is None or reported.written_at < done.written_at):
+        fixed = rows_of(spark, corrected, done)
+    else:
+        ticks = _landed_typed(spark, root, job)
+        if trade_date is not None:
+            day = F.lit(str(trade_date)).cast("date")
+            ticks = ticks.where(F.col("trade_dt").between(F.date_sub(day, 1), day))
+        fixed = publish(correct_end_of_day(ticks), corrected, ["trade_dt", "rec_type"], source)
+    return publish(_report_from(spark, root, job, fixed, trade_date), report, ["trade_dt"], source)
 
 
 def quote_report(spark: SparkSession, root: str, trade_date: str | None = None) -> DataFrame:
     """Corrected quotes enriched with last trade, its average and moves from
-    the prior close; the report is landed by trade_dt."""
-    return _report_over(spark, root, "quote_report", _landed_typed(spark, root, "quote_report"), trade_date)
+    the prior close; the report is published by trade_dt."""
+    return _publish_report(spark, root, "quote_report", trade_date)
 
 
 def restated_quotes(first: DataFrame, final: DataFrame) -> DataFrame:
@@ -539,8 +564,12 @@ def quote_report_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Report rows that ticks arriving after their trade date have added or changed."""
     ticks = _landed_typed(spark, root, "restatement")
     in_time = F.col("arrival_tm") < F.date_add("trade_dt", 1).cast("timestamp_ntz")
-    return restated_quotes(_report_over(spark, root, "restatement_first", ticks.where(in_time)),
-                           _report_over(spark, root, "restatement_final", ticks))
+
+    def report(job: str, known: DataFrame) -> DataFrame:
+        fixed = land_corrections(correct_end_of_day(known), _tick_dir(spark, root, job, "corrected"))
+        return land_report(_report_from(spark, root, job, fixed), _tick_dir(spark, root, job, "report"))
+
+    return restated_quotes(report("restatement_first", ticks.where(in_time)), report("restatement_final", ticks))
 
 
 def daily_summary_dir(spark: SparkSession, root: str) -> str:
@@ -552,25 +581,13 @@ def daily_bar_summary(spark: SparkSession, root: str) -> DataFrame:
     """Low, high and volume per day and symbol; one keyed JSON object per day
     is published alongside."""
     trades = _corrected(spark, root, "daily_bars").where(F.col("rec_type") == "T")
-    summary = summarize_daily_bars(trades)
+    summary = land(summarize_daily_bars(trades), _tick_dir(spark, root, "daily_bars", "summary"), ["trade_dt"])
     keyed_json_sink(daily_summary_json(summary), daily_summary_dir(spark, root), "trade_dt")
     return summary
 
 
 def tick_daily_run(spark: SparkSession, root: str, trade_date: str | None = None) -> DataFrame:
     """The whole daily job, each step reading the files the previous one wrote:
-    land typed lines, land corrections, land trailing averages, land the
+    land typed lines, publish corrections, land trailing averages, publish the
     report, return the report."""
-    landed = _tick_dir(spark, root, "run", "landed")
-    corrected = _tick_dir(spark, root, "run", "corrected")
-    report = _tick_dir(spark, root, "run", "report")
-    typed = land_ticks(parse_tick_lines(_lines(spark, root)), landed).where(
-        F.col("rec_type").isin("T", "Q"))
-    fixed = land_corrections(correct_end_of_day(typed), corrected)
-    trades = fixed.where(F.col("rec_type") == "T")
-    quotes = fixed.where(F.col("rec_type") == "Q")
-    bucket = report_bucket_minutes(trades, quotes, trade_date)
-    ma = land_moving_averages(spark, trades, _tick_dir(spark, root, "run", "moving_avg"),
-                              trade_date, bucket)
-    return land_report(enrich_quotes(trades, quotes, trade_date, bucket_minutes=bucket,
-                                     moving_averages=ma), report)
+    return _publish_report(spark, root, "run", trade_date)

@@ -4,10 +4,11 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.maintenance import delete_by_key, insert_if_absent, upsert
-from tidemark.operators.temporal import asof_join, latest_per_key, range_join, time_moving_avg
+from tidemark.operators.temporal import asof_join, forward_fill, latest_per_key, range_join, time_moving_avg
 
 T0 = dt.datetime(2024, 3, 4, 9, 30)
 
@@ -131,3 +132,19 @@ def test_timestamp_literals_ignore_zones(spark):
     assert got.a == dt.datetime(2025, 1, 8)
     assert got.b == dt.datetime(1980, 1, 1, 12, 30)
     assert got.c == dt.datetime(2024, 2, 29)
+
+
+@pytest.mark.parametrize("bucket_us", [None, 1_000_000, 7_000_000, 10**12])
+def test_forward_fill_equals_a_loop(spark, bucket_us):
+    rnd = random.Random(5)
+    start = dt.datetime(2024, 3, 4)
+    rows = [(rnd.choice(["a", "b", None]), None if n % 40 == 0 else start + dt.timedelta(seconds=rnd.randint(0, 60)), n,
+             rnd.choice([None, None, n]), rnd.choice([None, None, None, str(n)])) for n in range(300)]
+    filled = forward_fill(spark.createDataFrame(rows, "k string, at timestamp_ntz, n int, x int, y string"),
+                          ["k"], "at", ["x", "y"], ["n"], bucket_us)
+    want, last = set(), {}
+    for k, at, n, x, y in sorted(rows, key=lambda r: (r[1] or dt.datetime.min, r[2])):
+        before = last.get(k, (None, None))
+        last[k] = (before[0] if x is None else x, before[1] if y is None else y)
+        want.add((k, at, n, *last[k]))
+    assert {tuple(r) for r in filled.collect()} == want

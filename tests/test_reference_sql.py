@@ -6,8 +6,8 @@ import pytest
 from compare import compare_rows, duckdb_over, spark_rows, sql_rows
 from conftest import data_dir
 from tidemark.plans import (adjusted_prices, bars, bars_sql, executions, investing, investing_sql, minute_bars,
-                            recommendations, reports, reports_sql, returns, returns_sql, ticks, ticks_sql, tournament,
-                            tournament_sql)
+                            recommendations, reports, reports_sql, returns, returns_sql, tape, ticks, ticks_sql,
+                            tournament, tournament_sql)
 from tidemark.streaming import payments
 
 CASES = {
@@ -69,6 +69,7 @@ CASES = {
     "portfolio_total_return": (returns.portfolio_total_return, returns_sql.PORTFOLIO_TOTAL_RETURN_SQL),
     "adjusted_price_history": (adjusted_prices.adjusted_price_history, adjusted_prices.ADJUSTED_PRICE_HISTORY_SQL),
     "trade_execution_quality": (executions.trade_execution_quality, executions.TRADE_EXECUTION_QUALITY_SQL),
+    "filled_tick_tape": (tape.filled_tick_tape, tape.FILLED_TICK_TAPE_SQL),
     "event_recommendations": (recommendations.event_recommendations, reports_sql.EVENT_RECOMMENDATIONS_SQL),
     "payment_fraud_routing": (payments.payment_fraud_routing, reports_sql.PAYMENT_FRAUD_ROUTING_SQL),
 }

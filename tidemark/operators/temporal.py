@@ -80,12 +80,31 @@ def time_moving_avg(df: DataFrame, by: Sequence[str], time: str, value: str,
     return data.drop("_ma_us")
 
 
-def forward_fill(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
-                 cols: Sequence[str]) -> DataFrame:
-    """Each column's last non-null value so far within ``by``, independently."""
-    w = (Window.partitionBy(*by).orderBy(*_cols(order))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(w) for c in cols})
+def forward_fill(df: DataFrame, by: Sequence[str], time: str, cols: Sequence[str],
+                 tiebreak: Sequence[str] = (), bucket_us: int | None = None) -> DataFrame:
+    """Each column's last non-null value so far within ``by``, independently.
+
+    Rows are ordered by (time, *tiebreak), nulls first. With ``bucket_us`` each
+    group is split into time buckets, so a hot group runs in many tasks: rows are
+    filled within their bucket, then from a summary with the last values of each
+    earlier bucket. The result is the same for every bucket length. ``df`` is read
+    twice then, so pass stored rows.
+    """
+    order = [time, *tiebreak]
+    if not bucket_us:
+        so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({c: F.last(F.col(c), ignorenulls=True).over(so_far) for c in cols})
+    keys = [*by, "_ff_bucket"]
+    data = df.withColumn("_ff_bucket", F.floor(to_micros(F.col(time)) / F.lit(bucket_us)))
+    last = data.groupBy(*keys).agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(*order))).alias(f"_ff_{i}") for i, c in enumerate(cols)])
+    earlier = Window.partitionBy(*by).orderBy("_ff_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(*[F.col(k).alias(f"_ff_key_{k}") for k in keys],
+                          *[F.last(f"_ff_{i}", ignorenulls=True).over(earlier).alias(f"_ff_{i}") for i in range(len(cols))])
+    filled = forward_fill(data, keys, time, cols, tiebreak)
+    same = [F.col(k).eqNullSafe(F.col(f"_ff_key_{k}")) for k in keys]
+    return filled.join(carried, same, "left").withColumns(
+        {c: F.coalesce(F.col(c), F.col(f"_ff_{i}")) for i, c in enumerate(cols)}).select(*df.columns)
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], time: str,

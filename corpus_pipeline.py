@@ -13,8 +13,19 @@ from tidemark.session import fresh_work_dir
 from tidemark.sources.tables import read_table
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send at most 8 MB of texts to a Python worker at once, unless the session sets a size.
+
+    Spark's own limit, 64 MB, is held several times over in each of a worker's tasks.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(8 << 20))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, learned from all labels, rejects."""
+    small_batches(spark)
     model = quality.fit_quality(docs, read_table(spark, sf_dir, "labels"))
     scored = quality.score_quality(docs, model)
     return scored.where(F.col("quality_score") >= quality.GOOD).select(docs.columns)
@@ -22,6 +33,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
+    small_batches(spark)
     cut = line_dedup.remove_repeated_lines(docs)
     return (cut.where((F.col("lines_removed") == 0) | (F.trim("text") != ""))
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
@@ -29,6 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are alike, keep the one with the lowest id."""
+    small_batches(spark)
     others = near_texts.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
@@ -40,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with digests that can be compared between runs."""
+    small_batches(spark)
     return bpe.encoded_corpus(spark, docs, sf_dir)
 
 

@@ -83,3 +83,18 @@ def test_a_changed_past_is_published_anew(spark, scratch):
 def test_without_ticks_the_log_and_the_report_are_empty(spark, scratch):
     assert report_runs.publish_runs(typed(spark, ["bad"]), scratch).count() == 0
     assert report_runs.published_report(spark, scratch).count() == 0
+
+
+def test_a_report_deals_its_rows_once(spark, scratch):
+    typed(spark, FIRST + LATER).write.parquet(f"{scratch}/ticks")
+    report = ticks.report_of_ticks(spark.read.parquet(f"{scratch}/ticks"), scratch)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_a_report_is_the_same_if_symbol_days_are_split(spark, scratch, monkeypatch):
+    typed(spark, FIRST + LATER).write.parquet(f"{scratch}/ticks")
+    stored = spark.read.parquet(f"{scratch}/ticks")
+    whole = spark_rows(ticks.report_of_ticks(stored, scratch))
+    monkeypatch.setattr(ticks, "report_bucket_minutes", lambda trades, quotes: 45.0)
+    assert len(whole) == 3 and compare_rows(spark_rows(ticks.report_of_ticks(stored, scratch)), whole) is None

@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.plans import ticks as tick_jobs
-from tidemark.session import fresh_work_dir, stable_token, work_dir
+from tidemark.session import fresh_work_dir, landed, stable_token, work_dir
 from tidemark.sources.sinks import land, read_or_empty
 from tidemark.sources.tables import read_table
 
@@ -33,6 +33,8 @@ REPORT_SCHEMA = ("trade_dt date, symbol string, event_tm timestamp_ntz, event_se
                  "last_trade_pr decimal(30,15), last_mov_avg_pr double, bid_pr_mv decimal(31,15), "
                  "ask_pr_mv decimal(31,15)")
 ONE_DAY = dt.timedelta(days=1)
+#: So many trade dates are written by the tasks that made their reports, a file for each date and task.
+FEW_DATES = 10
 
 
 class Run(NamedTuple):
@@ -72,16 +74,11 @@ def write_run(ticks: DataFrame, run: Run, place: str) -> None:
     day_before = F.col("trade_dt").isin([day - ONE_DAY for day in run.trade_dates])
     known = ticks.where((today | (day_before & (F.col("rec_type") == "T")))
                         & (F.col("arrival_tm").cast("date") <= F.lit(run.run_dt)))
-    scratch = fresh_work_dir(spark, "report_runs")
-    fixed = tick_jobs.land_corrections(tick_jobs.correct_end_of_day(known), f"{scratch}/corrected")
-    trades, quotes = fixed.where("rec_type = 'T'"), fixed.where(today & (F.col("rec_type") == "Q"))
-    bucket = tick_jobs.report_bucket_minutes(trades, quotes)
-    averages = tick_jobs.land_moving_averages(spark, trades.where(today), f"{scratch}/averages",
-                                              bucket_minutes=bucket)
     name = uuid.uuid4().hex
-    report = tick_jobs.land_report(
-        tick_jobs.enrich_quotes(trades, quotes, bucket_minutes=bucket, moving_averages=averages),
-        f"{place}/report/run={name}")
+    report = tick_jobs.report_of_ticks(known, fresh_work_dir(spark, "report_runs"), today)
+    if len(run.trade_dates) > FEW_DATES:
+        report = report.hint("rebalance", "trade_dt")
+    report = tick_jobs.land_report(report, f"{place}/report/run={name}")
     totals = report.groupBy("trade_dt").agg(
         F.count(F.lit(1)).alias("quotes"), F.sum("last_trade_pr").cast("decimal(38,15)").alias("last_trade_total"),
         F.sum("bid_pr_mv").cast("decimal(38,15)").alias("bid_move_total"))
@@ -101,6 +98,8 @@ def publish_runs(ticks: DataFrame, place: str) -> DataFrame:
     done again, since each knew those ticks.
     """
     spark = ticks.sparkSession
+    if not ticks.inputFiles():  # Every run reads them several times.
+        ticks = landed(ticks, "report_runs", "ticks")
     runs = arrival_runs(ticks)
     log = _current_log(spark, place)
     finished = {(row.run_dt, row.known) for row in log.select("run_dt", "known").distinct().collect()}

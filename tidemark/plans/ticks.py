@@ -324,7 +324,7 @@ def prior_day_close(trades: DataFrame, next_day: str = "calendar") -> DataFrame:
 def enrich_quotes(trades: DataFrame, quotes: DataFrame, trade_date: dt.date | str | None = None,
                   span_minutes: float = 30, bucket_minutes: float | str | None = "auto",
                   moving_averages: DataFrame | None = None,
-                  close_day: str = "calendar") -> DataFrame:
+                  close_day: str = "calendar", tasks: int | None = None) -> DataFrame:
     """The quote report: each corrected quote with the last trade at or before it
     (same day and symbol, any exchange), that trade's moving average, and bid
     and ask minus the prior day's close on the quote's exchange.
@@ -333,7 +333,8 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, trade_date: dt.date | st
     per-bucket summary); pass ``moving_averages`` read from storage (as the
     jobs do) so the trailing-average window is not computed twice.
     ``close_day`` chooses the prior close: the previous calendar day
-    ("calendar") or the previous day with trades ("trading").
+    ("calendar") or the previous day with trades ("trading"). If trades and quotes
+    are dealt by trade_dt and symbol over a number of ``tasks``, closes come to them.
     """
     if trade_date is not None:
         day = F.lit(str(trade_date)).cast("date")
@@ -360,7 +361,12 @@ def enrich_quotes(trades: DataFrame, quotes: DataFrame, trade_date: dt.date | st
                        values=["trade_pr", "mov_avg_pr"],
                        tiebreak=["event_seq_nb", "exchange"], bucket_us=bucket_us,
                        prefix="last_")
-    out = joined.join(closes, on=["trade_dt", "symbol", "exchange"], how="left")
+    # One row per symbol-day, so that quotes stay where the as-of join has put them.
+    if tasks:
+        closes = closes.repartition(tasks, *keys)
+    by_exchange = closes.where(F.col("exchange").isNotNull()).groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("exchange", "close_pr"))).alias("closes"))
+    out = joined.join(by_exchange, on=keys, how="left").withColumn("close_pr", F.col("closes")[F.col("exchange")])
     return out.select(
         "trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
         "bid_pr", "bid_size", "ask_pr", "ask_size",
@@ -445,7 +451,38 @@ def land_moving_averages(spark: SparkSession, trades: DataFrame, path: str,
 
 
 def land_report(report: DataFrame, path: str) -> DataFrame:
-    return land(report.select(*REPORT_COLUMNS), path, ["trade_dt"])
+    """Land a report by trade_dt from the tasks that made it, and read it back."""
+    return land(report.select(*REPORT_COLUMNS), path, ["trade_dt"], gather=False)
+
+
+def _tasks_for(ticks: DataFrame) -> int:
+    """Tasks that share stored rows: two for each core if there is enough to do, more only for large tables."""
+    rows = ticks.count()
+    return max(min(2 * ticks.sparkSession.sparkContext.defaultParallelism, rows // 20_000 + 1), rows // 500_000 + 1)
+
+
+def report_of_ticks(ticks: DataFrame, scratch: str, today: Column | None = None) -> DataFrame:
+    """The quote report over stored T and Q rows that aren't corrected yet.
+
+    ``today`` tells the rows of the dates to report from those of days before them,
+    of which only the closes count. Rows are dealt by day and symbol once; they are
+    corrected, averaged and joined where they lie. If a symbol-day is too large for
+    one task, rows are split by time. That reads corrections and averages several
+    times, so both are landed in ``scratch`` then.
+    """
+    today = F.lit(True) if today is None else today
+    is_trade = F.col("rec_type") == "T"
+    bucket = report_bucket_minutes(ticks.where(is_trade), ticks.where(today & ~is_trade))
+    tasks = _tasks_for(ticks) if bucket is None else None
+    if tasks:
+        fixed = correct_end_of_day(ticks.repartition(tasks, "trade_dt", "symbol"))
+        averages = moving_average_trades(fixed.where(today & is_trade), bucket_minutes=None)
+    else:
+        fixed = land_corrections(correct_end_of_day(ticks), f"{scratch}/corrected")
+        averages = land_moving_averages(ticks.sparkSession, fixed.where(today & is_trade), f"{scratch}/averages",
+                                        bucket_minutes=bucket)
+    return enrich_quotes(fixed.where(is_trade), fixed.where(today & ~is_trade), bucket_minutes=bucket,
+                         moving_averages=averages, tasks=tasks).select(*REPORT_COLUMNS)
 
 
 def land_feed_files(spark: SparkSession, landing_root: str, out: str,

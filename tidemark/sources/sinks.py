@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 
 def partitioned_parquet_sink(df: DataFrame, path: str, by: Sequence[str],
-                             mode: str = "dynamic") -> None:
+                             mode: str = "dynamic", gather: bool = True) -> None:
     """Write ``df`` partitioned by ``by``.
 
     mode "dynamic" replaces only the partitions present in ``df``;
-    "append" adds files; "overwrite" replaces the whole dataset.
+    "append" adds files; "overwrite" replaces the whole dataset. ``gather``
+    brings the rows of a partition value together first, and splits large ones:
+    few files per folder. Without it no row is shuffled, but each task may write
+    a file for every value, so use that where values are few.
     """
-    # Brings the rows of a partition value together, and splits large ones: few files per folder.
-    writer = df.hint("rebalance", *map(F.col, by)).write.partitionBy(*by)
+    writer = (df.hint("rebalance", *map(F.col, by)) if gather else df).write.partitionBy(*by)
     if mode == "dynamic":
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     elif mode == "overwrite":
@@ -35,13 +37,13 @@ def partitioned_parquet_sink(df: DataFrame, path: str, by: Sequence[str],
     writer.parquet(path)
 
 
-def land(df: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+def land(df: DataFrame, path: str, by: Sequence[str], gather: bool = True) -> DataFrame:
     """Write ``df`` by ``by`` to the new folder ``path`` and read it back.
 
     The known schema is used for reading, so an empty result is an empty table
     and text that looks like a number stays text.
     """
-    partitioned_parquet_sink(df, path, by, mode="errorifexists")
+    partitioned_parquet_sink(df, path, by, mode="errorifexists", gather=gather)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

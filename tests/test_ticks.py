@@ -3,7 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
-from tidemark.plans.ticks import correct_end_of_day, parse_tick_lines
+from tidemark.plans.ticks import correct_end_of_day, land_ticks, parse_tick_lines
+from tidemark.sources import sinks
 
 CSV = "landing/ticks/csv/2024-03-04/feed.txt"
 JSON = "landing/ticks/json/2024-03-04/feed.txt"
@@ -135,3 +136,17 @@ def test_daily_summary_published_as_one_object_per_day(spark):
             row = summary[(str(r.trade_dt), sym)]
             assert set(vals) == {"Low", "High", "Volume"}
             assert vals["Volume"] == row.volume and abs(vals["Low"] - float(row.low)) < 1e-9
+
+
+def test_ticks_are_landed_without_a_shuffle(spark, scratch, monkeypatch):
+    written = []
+    sink = sinks.partitioned_parquet_sink
+
+    def spy(frame, *args, gather=True, **options):
+        written.append(gather)
+        sink(frame, *args, gather=gather, **options)
+
+    monkeypatch.setattr(sinks, "partitioned_parquet_sink", spy)
+    lines = spark.createDataFrame(LINES, "path string, line string")
+    assert land_ticks(parse_tick_lines(lines), f"{scratch}/ticks").count() == len(LINES)
+    assert written == [False]

@@ -33,7 +33,7 @@ from tidemark.functions.numeric import PRICE_TYPE, parse_decimal, parse_int
 from tidemark.functions.text import is_one_json_value
 from tidemark.operators.temporal import (asof_join, latest_per_key, time_moving_avg,
                                          trailing_mean)
-from tidemark.session import fresh_work_dir, stable_token, work_dir
+from tidemark.session import fresh_work_dir, landed, stable_token, work_dir
 from tidemark.sources.files import text_scan
 from tidemark.sources.published import last_run, publish, rows_of, stored_version
 from tidemark.sources.sinks import keyed_json, keyed_json_sink, land
@@ -426,7 +426,7 @@ def _corrected(spark: SparkSession, root: str, job: str) -> DataFrame:
 
 def land_ticks(ticks: DataFrame, path: str) -> DataFrame:
     """Land typed rows by rec_type (T, Q, B) in a new folder and read them back."""
-    return land(ticks.select(*TICK_COLUMNS), path, ["rec_type"])
+    return land(ticks.select(*TICK_COLUMNS), path, ["rec_type"], gather=False)
 
 
 def land_corrections(corrected: DataFrame, path: str) -> DataFrame:
@@ -603,8 +603,7 @@ def quote_report_restatement(spark: SparkSession, root: str) -> DataFrame:
     in_time = F.col("arrival_tm") < F.date_add("trade_dt", 1).cast("timestamp_ntz")
 
     def report(job: str, known: DataFrame) -> DataFrame:
-        fixed = land_corrections(correct_end_of_day(known), _tick_dir(spark, root, job, "corrected"))
-        return land_report(_report_from(spark, root, job, fixed), _tick_dir(spark, root, job, "report"))
+        return landed(report_of_ticks(known, _tick_dir(spark, root, job)), "ticks", stable_token(root), job, "report")
 
     return restated_quotes(report("restatement_first", ticks.where(in_time)), report("restatement_final", ticks))
 

@@ -12,6 +12,7 @@ import pytest
 
 from tidemark.llm import (bpe, chat, fingerprints, language, line_dedup, mixing, near_texts,
                           near_vectors, ngram_model, quality)
+from tidemark.session import checkpoint_root
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 SCHEMA = "doc_id long, text string, lang string, source string, score double, ids string"
@@ -137,6 +138,31 @@ def test_fifty_repeated_words_go_wherever_lines_break(spark):
     assert len(want[1, 159]) == 109 and len(want[4, 190]) == 71 and want[6, 50] == []
 
 
+def test_passages_of_few_different_words_go_and_only_one_step_stays_stored(spark):
+    rnd = random.Random(9)
+    words = [f"u{k}" for k in range(12)]
+    texts = [[rnd.choice(words) for _ in range(150)], ["u1"] * 170, ["u1", "u2"] * 90]
+    texts += [texts[0][30:90] + texts[1][:49], texts[2][5:120] + texts[0][100:149] + texts[1][:60], texts[0]]
+    seen, want = set(), {}
+    for k, t in enumerate(texts):
+        cut = set()
+        for at in range(len(t) - 49):
+            run = tuple(t[at:at + 50])
+            if run in seen:
+                cut |= set(range(at, at + 50))
+            seen.add(run)
+        want[k] = [w for at, w in enumerate(t) if at not in cut]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+
+    def stored():
+        return {d for d, _, files in os.walk(checkpoint_root(spark)) if any(f.endswith(".parquet") for f in files)}
+
+    before = stored()
+    cut = line_dedup.remove_repeated_lines(docs)
+    assert {r.doc_id: r.text.split() for r in cut.collect()} == want
+    assert len(stored() - before) == 1
+
+
 def test_white_space_before_a_passage_and_clashing_columns(spark):
     rnd = random.Random(8)
     words = [f"v{rnd.random()}" for _ in range(50)]

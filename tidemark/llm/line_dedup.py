@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tidemark.llm import spans
-from tidemark.session import landed
+from tidemark.session import landed, scratch
 from tidemark.sources.tables import read_table
 
 WINDOW = 3
@@ -121,19 +121,20 @@ def _later(places: DataFrame, keys: list[str]) -> DataFrame:
     return places.join(repeated, keys).where(~place.eqNullSafe(F.col("earliest"))).select("_doc", "_version", "at", "n")
 
 
-def repeated_words(docs: DataFrame) -> DataFrame:
+def repeated_words(docs: DataFrame, *folder: str) -> DataFrame:
     """The words that belong to a run of :data:`PASSAGE` words which stands at an earlier place, too.
 
     Returns ``_doc, _version`` and ``_cuts``: first and last word of each stretch, from 1 and in order.
 
     Runs of windows with one mark are compared as a whole first. Only where runs
     with the same mark differ, the first of each kind is compared window by window.
+    Steps are stored in ``folder`` below the shared work folder; the result reads them.
     """
     texts = _with_version(docs)
-    runs = landed(texts.mapInArrow(_marked_runs, _PLACES + ", mark long"), "passages", "runs")
+    runs = landed(texts.mapInArrow(_marked_runs, _PLACES + ", mark long"), *folder)
     often = runs.groupBy("mark").agg(F.count(F.lit(1)).alias("places"), F.max("n").alias("longest")).where(
         (F.col("places") > 1) | (F.col("longest") > PASSAGE - GRAM + 1)).select("mark")
-    runs = landed(runs.join(often, "mark", "left_semi"), "passages", "runs")
+    runs = landed(runs.join(often, "mark", "left_semi"), *folder)
 
     kinds = runs.groupBy("mark", "h", "g").agg(F.min(F.struct("_doc", "_version", "at")).alias("place"),
                                                F.first("n").alias("n"))
@@ -142,9 +143,9 @@ def repeated_words(docs: DataFrame) -> DataFrame:
         (F.col("kinds") > 1) | (F.col("longest") > PASSAGE - GRAM + 1)).select("mark")
     compared = kinds.join(unclear, "mark", "left_semi").groupBy("place._doc", "place._version").agg(
         F.collect_list(F.struct("place.at", "n")).alias("runs")).withColumnsRenamed({"_doc": "_d", "_version": "_v"})
-    compared = landed(compared, "passages", "compared")
+    compared = landed(compared, *folder)
     windows = landed(texts.join(compared, F.col("_doc").eqNullSafe(F.col("_d")) & (F.col("_version") == F.col("_v")))
-                     .select("_doc", "_version", "text", "runs").mapInArrow(_windows, _PLACES), "passages", "windows")
+                     .select("_doc", "_version", "text", "runs").mapInArrow(_windows, _PLACES), *folder)
     found = _later(runs, ["mark", "h", "g"]).union(_later(windows, ["h", "g"]))
 
     # Stretches that overlap or touch become one.
@@ -185,14 +186,15 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Frequent passages are reduced to one row per task before they meet, and only
     hashes and line numbers are joined until the texts are cut.
     """
-    covered = (_later(landed(line_windows(docs, window), "passages", "lines"), ["h", "g"])
-               .select("_doc", "_version", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("line"))
-               .groupBy("_doc", "_version").agg(F.collect_set("line").alias("_gone")))
-    cuts = repeated_words(docs)
-    gone = covered.select("*", F.lit(None).cast(cuts.schema["_cuts"].dataType).alias("_cuts")).unionByName(
-        cuts, allowMissingColumns=True).groupBy("_doc", "_version").agg(
-        F.first("_gone", ignorenulls=True).alias("_gone"), F.first("_cuts", ignorenulls=True).alias("_cuts"))
-    gone = landed(gone, "passages", "gone")
+    with scratch(docs.sparkSession, "passages") as folder:
+        covered = (_later(landed(line_windows(docs, window), *folder), ["h", "g"])
+                   .select("_doc", "_version", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("line"))
+                   .groupBy("_doc", "_version").agg(F.collect_set("line").alias("_gone")))
+        cuts = repeated_words(docs, *folder)
+        gone = covered.select("*", F.lit(None).cast(cuts.schema["_cuts"].dataType).alias("_cuts")).unionByName(
+            cuts, allowMissingColumns=True).groupBy("_doc", "_version").agg(
+            F.first("_gone", ignorenulls=True).alias("_gone"), F.first("_cuts", ignorenulls=True).alias("_cuts"))
+        gone = landed(gone, "passages", "gone")
     # The caller's columns travel as one, so that their names can't clash with these.
     listed = docs.select(F.struct("*").alias("_row"), F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"),
                          F.xxhash64("text").alias("_text_version"))

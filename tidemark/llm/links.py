@@ -71,7 +71,7 @@ def sides(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 def forest(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray, size: int) -> np.ndarray:
     """For each member another one, so that these links alone connect what ``linked`` connects."""
-    label = np.arange(size)
+    label = np.arange(size, dtype=np.int32)
     while True:
         before = label.copy()
         low = np.where(linked, label[columns], size).min(axis=1, initial=size)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm import spans
 from tidemark.llm.links import blocks, components, forest, in_blocks, sides
-from tidemark.session import landed
+from tidemark.session import landed, scratch
 from tidemark.sources.tables import read_table
 
 #: Bands and samples in a band: two texts alike to 0.8 share no band once in a million pairs.
@@ -105,13 +105,13 @@ def shared_shingles(sets: list[np.ndarray], rows: np.ndarray, columns: np.ndarra
     owner, number = owner[kept], number[kept]
     order = np.argsort(number, kind="stable")
     owner, number = owner[order], number[order]
-    total = np.zeros((len(rows), len(columns)), np.int64)
-    width = 4096
+    total = np.zeros((len(rows), len(columns)), np.int32)
+    width = 1024
     for start in range(0, number[-1] + 1 if len(number) else 0, width):
         some = slice(*np.searchsorted(number, [start, start + width]))
         held = np.zeros((len(sets), width), np.float32)
         held[owner[some], number[some] - start] = 1
-        total += (held[rows] @ held[columns].T).astype(np.int64)
+        total += (held[rows] @ held[columns].T).astype(np.int32)
     return total
 
 
@@ -155,58 +155,66 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         return members.select("node", *columns, F.posexplode("bands").alias("band", "key")).select(
             "node", *columns, F.xxhash64("band", "key").alias("key"))
 
-    # Sides of these joins grow with the documents, so none is broadcast. Sketches follow once pairs are known.
-    limit = most_flips(percent / 100)
-    picked = buckets(nodes).groupBy("key").agg(
-        F.min_by("node", F.xxhash64("key", "node")).alias("picked"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = (buckets(nodes).join(picked.hint("merge"), "key").where("node <> picked")
-             .select("node", "picked").distinct())
-    flips = sum((F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("of_picked", F.lit(k))))
-                 for k in range(SKETCH // 64)), F.lit(0))
-    first = landed(pairs.join(sketch.hint("merge"), "node")
-                   .join(sketch.toDF("picked", "of_picked").hint("merge"), "picked").where(flips <= limit)
-                   .select(F.col("node").alias("a"), F.col("picked").alias("b")), "near", "first")
-
-    placed = nodes.join(components(first), "node", "left").withColumn("family", F.coalesce("component", "node"))
-    placed = buckets(landed(placed.select("node", "family", "bands"), "near", "placed"), "family")
-    open_keys = (placed.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"))
-                 .where("low < high").select("key"))
-
-    def across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links between the families of a bucket that have members with close sketches."""
-        for block in blocks(batches, "key"):
-            rows, columns = sides(block)
-            ids, family = block["node"].to_numpy(), block["family"].to_numpy()
-            sketch = block["sketch"].flatten().to_numpy().reshape(len(ids), -1).view(np.uint64)
-            close = np.empty((len(rows), len(columns)), bool)
-            for start in range(0, len(rows), 256):
-                some = rows[start:start + 256]
-                apart = sum(np.bitwise_count(sketch[some, k][:, None] ^ sketch[columns, k]).astype(np.int16)
-                            for k in range(sketch.shape[1]))
-                close[start:start + 256] = (apart <= limit) & (family[some][:, None] != family[columns])
-            if close.any():
-                yield pa.RecordBatch.from_arrays([block["node"], pa.array(ids[forest(close, rows, columns, len(ids))])],
-                                                 ["a", "b"])
-
-    opened = landed(placed.join(open_keys.hint("merge"), "key", "left_semi").join(sketch.hint("merge"), "node")
-                    .select("key", "node", "family", "sketch"), "near", "open")
-    second = in_blocks(opened, "key", "node").mapInArrow(across, "a long, b long").where("a <> b")
-    families = components(first.union(second)).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links between members of a family whose full sets are alike."""
-        for block in blocks(batches, "family"):
-            rows, columns = sides(block)
-            ids, sets = block["node"].to_numpy(), [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
-            sizes = np.array([len(s) for s in sets])
-            both = shared_shingles(sets, rows, columns)
-            alike = both * 100 >= (sizes[rows][:, None] + sizes[columns] - both) * percent
-            yield pa.RecordBatch.from_arrays([block["node"], pa.array(ids[forest(alike, rows, columns, len(ids))])],
-                                             ["a", "b"])
-
-    members = landed(texts.join(families.hint("merge"), "doc_id").select("family", F.col("doc_id").alias("node"), "text")
-                     .mapInArrow(_shingle_sets(shingle), "family long, node long, shingles binary"), "near", "sets")
-    found = components(in_blocks(members, "family", "node").mapInArrow(compare, "a long, b long").where("a <> b"))
+    with scratch(docs.sparkSession, "near") as folder:
+        # Sides of these joins grow with the documents, so none is broadcast. Sketches follow once pairs are known.
+        limit = most_flips(percent / 100)
+        picked = buckets(nodes).groupBy("key").agg(
+            F.min_by("node", F.xxhash64("key", "node")).alias("picked"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        pairs = (buckets(nodes).join(picked.hint("merge"), "key").where("node <> picked")
+                 .select("node", "picked").distinct())
+        flips = sum((F.bit_count(F.get("sketch", F.lit(k)).bitwiseXOR(F.get("of_picked", F.lit(k))))
+                     for k in range(SKETCH // 64)), F.lit(0))
+        first = landed(pairs.join(sketch.hint("merge"), "node")
+                       .join(sketch.toDF("picked", "of_picked").hint("merge"), "picked").where(flips <= limit)
+                       .select(F.col("node").alias("a"), F.col("picked").alias("b")), *folder)
+
+        placed = nodes.join(components(first), "node", "left").withColumn("family", F.coalesce("component", "node"))
+        placed = buckets(landed(placed.select("node", "family", "bands"), *folder), "family")
+        open_keys = (placed.groupBy("key").agg(F.min("family").alias("low"), F.max("family").alias("high"))
+                     .where("low < high").select("key"))
+
+        def across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Links between the families of a bucket that have members with close sketches."""
+            for block in blocks(batches, "key"):
+                rows, columns = sides(block)
+                ids, family = block["node"].to_numpy(), block["family"].to_numpy()
+                sketch = block["sketch"].flatten().to_numpy().reshape(len(ids), -1).view(np.uint64)
+                close = np.empty((len(rows), len(columns)), bool)
+                for start in range(0, len(rows), 256):
+                    some = rows[start:start + 256]
+                    apart = sum(np.bitwise_count(sketch[some, k][:, None] ^ sketch[columns, k]).astype(np.int16)
+                                for k in range(sketch.shape[1]))
+                    close[start:start + 256] = (apart <= limit) & (family[some][:, None] != family[columns])
+                if close.any():
+                    tree = forest(close, rows, columns, len(ids))
+                    yield pa.RecordBatch.from_arrays([block["node"], pa.array(ids[tree])], ["a", "b"])
+
+        opened = landed(placed.join(open_keys.hint("merge"), "key", "left_semi").join(sketch.hint("merge"), "node")
+                        .select("key", "node", "family", "sketch"), *folder)
+        second = in_blocks(opened, "key", "node").mapInArrow(across, "a long, b long").where("a <> b")
+        families = components(first.union(second)).select(
+            F.col("node").alias("doc_id"), F.col("component").alias("family"))
+
+        def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Links between members of a family whose full sets are alike."""
+            for block in blocks(batches, "family"):
+                rows, columns = sides(block)
+                ids = block["node"].to_numpy()
+                sets = [np.frombuffer(s, np.uint64) for s in block["shingles"].to_pylist()]
+                sizes = np.array([len(s) for s in sets])
+                both = shared_shingles(sets, rows, columns)
+                alike = np.empty(both.shape, bool)
+                for start in range(0, len(rows), 256):
+                    some = slice(start, start + 256)
+                    shared = both[some].astype(np.int64)
+                    alike[some] = shared * 100 >= (sizes[rows[some]][:, None] + sizes[columns] - shared) * percent
+                tree = forest(alike, rows, columns, len(ids))
+                yield pa.RecordBatch.from_arrays([block["node"], pa.array(ids[tree])], ["a", "b"])
+
+        members = landed(texts.join(families.hint("merge"), "doc_id")
+                         .select("family", F.col("doc_id").alias("node"), "text")
+                         .mapInArrow(_shingle_sets(shingle), "family long, node long, shingles binary"), *folder)
+        found = components(in_blocks(members, "family", "node").mapInArrow(compare, "a long, b long").where("a <> b"))
 
     placed = nodes.select("digest", "node").join(found, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component"))

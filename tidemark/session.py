@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +91,17 @@ def landed(frame: DataFrame, *parts: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession, *parts: str) -> Iterator[tuple[str, ...]]:
+    """The parts of a new folder's path, for steps that nothing reads once the block ends; then the folder goes."""
+    own = (*parts, uuid.uuid4().hex)
+    try:
+        yield own
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(work_dir(spark, *own))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stable_token(text: str) -> str:
     """A short stable name for a path, used to key work folders by input."""
     import hashlib
